@@ -25,30 +25,57 @@ def _as_col(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda over a bound variable).
+
+    Keeps expressions that reuse an intermediate many times from growing
+    exponentially when Spark inlines them into later projections.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def round_to(x: Column | str, scale_power: float) -> Column:
     """Round ``x`` to ``1/scale_power`` units, ties to even on the exact binary value."""
-    x = _as_col(x).cast("double")
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    lo = x - hi
-    a = hi * F.lit(scale_power)  # exact: hi has at most 26 significant bits
-    b = lo * F.lit(scale_power)  # exact: lo has at most 27 significant bits
-    s = a + b
-    bv = s - a
-    err = (a - (s - bv)) + (b - bv)  # a + b == s + err exactly
-    r = F.rint(s)
-    d = s - r
-    fixed = (
-        F.when((d == F.lit(0.5)) & (err > 0), r + 1)
-        .when((d == F.lit(-0.5)) & (err < 0), r - 1)
-        .otherwise(r)
-    )
-    return (
-        F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x)
-        .when(F.abs(x) >= F.lit(_EXACT_LIMIT), x)
-        .otherwise(fixed / F.lit(scale_power))
-    )
+    sp = F.lit(scale_power)
+
+    def split(v: Column) -> Column:
+        # Veltkamp split: hi has at most 26 significant bits, lo = v - hi the rest,
+        # so hi * sp and lo * sp are exact products.
+        return let(
+            v * F.lit(_SPLITTER),
+            lambda c: let(
+                c - (c - v),
+                lambda hi: F.struct((hi * sp).alias("a"), ((v - hi) * sp).alias("b")),
+            ),
+        )
+
+    def rounded(p: Column) -> Column:
+        a, b = p["a"], p["b"]
+        return let(
+            a + b,
+            lambda s: let(
+                s - a,
+                lambda bv: let(
+                    F.struct(((a - (s - bv)) + (b - bv)).alias("err"), F.rint(s).alias("r")),
+                    lambda q: let(
+                        s - q["r"],
+                        lambda d: F.when((d == F.lit(0.5)) & (q["err"] > 0), q["r"] + 1)
+                        .when((d == F.lit(-0.5)) & (q["err"] < 0), q["r"] - 1)
+                        .otherwise(q["r"]),
+                    ),
+                ),
+            ),
+        )
+
+    def body(v: Column) -> Column:
+        return (
+            F.when(v.isNull(), F.lit(None).cast("double"))
+            .when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), v)
+            .when(F.abs(v) >= F.lit(_EXACT_LIMIT), v)
+            .otherwise(let(split(v), rounded) / sp)
+        )
+
+    return let(_as_col(x).cast("double"), body)
 
 
 def round4(x: Column | str) -> Column:

@@ -342,8 +342,12 @@ def profile_table(
     if sample is None:
         base = cols.withColumn("sample_rows", F.col("row_count")).withColumn("table_rows", F.col("row_count"))
     else:
-        total = df.agg(F.count(F.lit(1)).alias("table_rows"))
-        base = cols.withColumn("sample_rows", F.col("row_count")).crossJoin(F.broadcast(total))
+        total = df.agg(F.count(F.lit(1)).alias("table_rows")).withColumn("__table", F.lit(table_name))
+        base = (
+            cols.withColumn("sample_rows", F.col("row_count"))
+            .withColumn("__table", F.lit(table_name))
+            .join(F.broadcast(total), "__table")
+        )
     return base.select(
         F.lit(dataset).alias("dataset"),
         F.lit(table_name).alias("table_name"),
@@ -354,6 +358,41 @@ def profile_table(
     )
 
 
+def scan_statistics(df: DataFrame) -> DataFrame:
+    """Missing share, minimum and maximum of every column from one global aggregation.
+
+    The cheap path when no distinct counts or quartiles are needed: partial
+    aggregates per task, one row per column after ``inline``.
+    """
+    from ..functions.values import missing, numeric_value
+
+    columns = columns_of(df)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c in columns:
+        col = quoted(c.name)
+        aggs.append(F.count_if(missing(col, c.dtype)).alias(f"__m{c.ordinal}"))
+        x = numeric_value(col, c.dtype)
+        aggs += [F.min(x).alias(f"__lo{c.ordinal}"), F.max(x).alias(f"__hi{c.ordinal}")]
+    one = df.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(c.ordinal).alias("ordinal"),
+            F.lit(c.name).alias("column_name"),
+            F.col(f"__m{c.ordinal}").alias("missing_rows"),
+            F.col(f"__lo{c.ordinal}").alias("min_x"),
+            F.col(f"__hi{c.ordinal}").alias("max_x"),
+        )
+        for c in columns
+    ]
+    return one.select(F.col("__rows").alias("rows"), F.inline(F.array(*entries))).select(
+        "ordinal",
+        "column_name",
+        round4(F.try_divide(F.col("missing_rows"), F.col("rows").cast("double"))).alias("null_rate"),
+        round4("min_x").alias("min_val"),
+        round4("max_x").alias("max_val"),
+    )
+
+
 def column_null_rates_by(df: DataFrame, group: Column, group_name: str) -> DataFrame:
     """Missing share of every column within each group (e.g. a day or a load hour).
 
