@@ -1,9 +1,10 @@
 """Column profiling: missing share, distinct count, frequent values, moments, quartiles.
 
-Plan shape, whatever the width of the table:
+Plan shape, whatever the width or number of the tables:
 
-1. One scan. Every row is unpivoted into ``(ordinal, num, txt)`` keys (see
-   ``functions.values``) and counted with ``groupBy``. Spark combines map-side
+1. One scan per table. Every row is unpivoted into ``(cid, num, txt)`` keys,
+   where ``cid`` numbers the columns of all profiled tables (see
+   ``functions.values`` for the keys), and counted with one ``groupBy``. Spark combines map-side
    before the shuffle, so a value holding a third of all rows ships as one row
    per input partition. The result, the *frequency table*, has one row per
    distinct value per column plus one row for the missing values.
@@ -65,9 +66,14 @@ TABLE_PROFILE_COLUMNS = [
 
 @dataclass(frozen=True)
 class ColumnInfo:
+    """A profiled column: its position in its table and its id across the whole job."""
+
     ordinal: int
     name: str
     dtype: T.DataType
+    cid: int = 0
+    dataset: str = ""
+    table_name: str = ""
 
     @property
     def numeric(self) -> bool:
@@ -78,27 +84,38 @@ class ColumnInfo:
         return key_plan(self.dtype).kind
 
 
-def columns_of(df: DataFrame) -> list[ColumnInfo]:
-    """Top-level columns in schema order, 1-based."""
-    return [ColumnInfo(i + 1, f.name, f.dataType) for i, f in enumerate(df.schema.fields)]
+def columns_of(df: DataFrame, dataset: str = "", table_name: str = "", first_cid: int = 1) -> list[ColumnInfo]:
+    """Top-level columns in schema order (1-based ordinals), numbered from ``first_cid``."""
+    return [
+        ColumnInfo(i + 1, f.name, f.dataType, first_cid + i, dataset, table_name)
+        for i, f in enumerate(df.schema.fields)
+    ]
 
 
 def column_catalog(spark: SparkSession, columns: Sequence[ColumnInfo]) -> DataFrame:
-    """One row per profiled column: the driver-side schema as a small relation."""
-    schema = "ordinal int, column_name string, data_type string, is_numeric boolean, kind string"
-    rows = [(c.ordinal, c.name, type_label(c.dtype), c.numeric, c.kind) for c in columns]
+    """One row per profiled column: the driver-side schemas as a small relation."""
+    schema = (
+        "cid int, dataset string, table_name string, ordinal int, column_name string, "
+        "data_type string, is_numeric boolean, kind string"
+    )
+    rows = [
+        (c.cid, c.dataset, c.table_name, c.ordinal, c.name, type_label(c.dtype), c.numeric, c.kind) for c in columns
+    ]
     return spark.createDataFrame(rows, schema)
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[ColumnInfo] | None = None) -> DataFrame:
-    """Frequency table ``(ordinal, num, txt, cnt)`` of every column, missing values as NULL keys."""
-    columns = list(columns) if columns is not None else columns_of(df)
+def value_keys(df: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
+    """Every value of every listed column as a ``(cid, num, txt)`` key row (unpivot)."""
     entries = []
     for c in columns:
         num, txt = key_columns(quoted(c.name), c.dtype)
-        entries.append(F.struct(F.lit(c.ordinal).alias("ordinal"), num.alias("num"), txt.alias("txt")))
-    long_rows = df.select(F.inline(F.array(*entries)))
-    return long_rows.groupBy("ordinal", "num", "txt").agg(F.count(F.lit(1)).alias("cnt"))
+        entries.append(F.struct(F.lit(c.cid).alias("cid"), num.alias("num"), txt.alias("txt")))
+    return df.select(F.inline(F.array(*entries)))
+
+
+def value_frequencies(keyed: DataFrame) -> DataFrame:
+    """Frequency table ``(cid, num, txt, cnt)``; missing values are the NULL key."""
+    return keyed.groupBy("cid", "num", "txt").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
@@ -111,7 +128,7 @@ def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoin
     spark = freq.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = freq.repartitionByRange(
-        n, F.col("ordinal"), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()
+        n, F.col("cid"), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()
     ).withColumn("part", F.spark_partition_id())
     if checkpoint:
         from ..session import shared_dir
@@ -128,7 +145,7 @@ def _present(num: str = "num", txt: str = "txt") -> Column:
 def column_totals(freq: DataFrame) -> DataFrame:
     """Per column: rows, missing rows, distinct values, numeric count, sum, min and max."""
     present = _present()
-    return freq.groupBy("ordinal").agg(
+    return freq.groupBy("cid").agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(~present, F.col("cnt")).otherwise(F.lit(0))).alias("missing_rows"),
         F.count_if(present).alias("cardinality"),
@@ -145,22 +162,20 @@ def column_moments(freq: DataFrame, totals: DataFrame) -> DataFrame:
     Corrected two-pass: the first-pass mean ``m0`` is refined by the mean of
     the deviations, which removes the rounding error of a large plain sum.
     """
-    means = totals.select(
-        "ordinal", "n", F.try_divide(F.col("sum_x"), F.col("n")).alias("m0")
-    ).where(F.col("n") > 0)
+    means = totals.select("cid", "n", F.try_divide(F.col("sum_x"), F.col("n")).alias("m0")).where(F.col("n") > 0)
     dev = F.col("num") - F.col("m0")
     sq = (
         freq.where(F.col("num").isNotNull())
-        .join(F.broadcast(means), "ordinal")
-        .groupBy("ordinal")
+        .join(F.broadcast(means), "cid")
+        .groupBy("cid")
         .agg(
             F.sum(F.col("cnt") * dev).alias("sum_d"),
             F.sum(F.col("cnt") * dev * dev).alias("sum_d2"),
         )
     )
     n = F.col("n").cast("double")
-    return means.join(sq, "ordinal", "left").select(
-        "ordinal",
+    return means.join(sq, "cid", "left").select(
+        "cid",
         (F.col("m0") + F.col("sum_d") / n).alias("mean_x"),
         F.sqrt(
             F.try_divide(F.greatest(F.col("sum_d2") - F.col("sum_d") * F.col("sum_d") / n, F.lit(0.0)), n - 1)
@@ -171,20 +186,21 @@ def column_moments(freq: DataFrame, totals: DataFrame) -> DataFrame:
 def top_value_keys(freq: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The ``k`` most frequent present keys per column with their rank.
 
-    Ties are broken on the key, so the result is deterministic.
+    Ties are broken on the key, so the result is deterministic. Spark applies
+    the ``rank <= k`` limit per task before the shuffle (partial group limit).
     """
-    w = Window.partitionBy("ordinal").orderBy(
+    w = Window.partitionBy("cid").orderBy(
         F.desc("cnt"), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()
     )
     return (
         freq.where(_present())
-        .select("ordinal", "num", "txt", "cnt", F.row_number().over(w).alias("rank"))
+        .select("cid", "num", "txt", "cnt", F.row_number().over(w).alias("rank"))
         .where(F.col("rank") <= k)
     )
 
 
 def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
-    """``(ordinal, top_values array<string>)`` with values shown as readable text."""
+    """``(cid, top_values array<string>)`` with values shown as readable text."""
     kinds = {}
     for c in columns:
         kinds.setdefault(c.kind, c.dtype)
@@ -192,10 +208,10 @@ def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[Colu
     for kind, dtype in kinds.items():
         shown = F.when(F.col("kind") == kind, show_value(F.col("num"), F.col("txt"), dtype)).otherwise(shown)
     return (
-        top.join(F.broadcast(catalog.select("ordinal", "kind")), "ordinal")
-        .groupBy("ordinal")
+        top.join(F.broadcast(catalog.select("cid", "kind")), "cid")
+        .groupBy("cid")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("rank"), shown.alias("value")))).alias("ranked"))
-        .select("ordinal", F.transform("ranked", lambda e: e["value"]).alias("top_values"))
+        .select("cid", F.transform("ranked", lambda e: e["value"]).alias("top_values"))
     )
 
 
@@ -211,85 +227,80 @@ def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[s
     ``ranged`` is the output of ``ranged_frequencies``. For ``n`` values the
     q-quantile sits at 1-based rank ``h = 1 + q(n-1)`` between the values of
     ranks ``floor(h)`` and ``ceil(h)``. Ranks come from running counts within
-    each range plus the counts of all earlier ranges of the same column.
+    each range plus the counts of all earlier ranges of the same column; the
+    per-range totals and the wanted ranks are small tables (ranges x columns),
+    joined back by broadcast.
     """
-    nums = ranged.where(F.col("num").isNotNull()).select("part", "ordinal", "num", "txt", "cnt")
+    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "txt", "cnt")
     run_w = (
-        Window.partitionBy("part", "ordinal")
+        Window.partitionBy("part", "cid")
         .orderBy("num", "txt")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = nums.withColumn("run", F.sum("cnt").over(run_w))
-    part_totals = running.groupBy("part", "ordinal").agg(F.max("run").alias("part_rows"))
-    before_w = Window.partitionBy("ordinal").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    part_totals = running.groupBy("part", "cid").agg(F.max("run").alias("part_rows"))
+    before_w = Window.partitionBy("cid").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         "part",
-        "ordinal",
+        "cid",
         F.coalesce(F.sum("part_rows").over(before_w), F.lit(0)).alias("offset"),
+        F.sum("part_rows").over(Window.partitionBy("cid")).alias("n"),
     )
-    counts = part_totals.groupBy("ordinal").agg(F.sum("part_rows").alias("n"))
-    targets = counts.select(
-        "ordinal",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("q_idx"),
-                        (F.lit(1.0) + F.lit(float(q)) * (F.col("n") - 1)).alias("h"),
-                    )
-                    for i, q in enumerate(probs)
-                ]
-            )
-        ),
-    ).select(
-        "ordinal",
-        "q_idx",
-        "h",
-        F.explode(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long"))).alias("rank_wanted"),
-    ).distinct()
-    spans = running.join(F.broadcast(offsets), ["part", "ordinal"]).select(
-        "ordinal",
+    targets = (
+        offsets.select("cid", "n")
+        .distinct()
+        .select(
+            "cid",
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(i).alias("q_idx"),
+                            (F.lit(1.0) + F.lit(float(q)) * (F.col("n") - 1)).alias("h"),
+                        )
+                        for i, q in enumerate(probs)
+                    ]
+                )
+            ),
+        )
+        .select(
+            "cid",
+            "q_idx",
+            "h",
+            F.explode(F.array_distinct(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias(
+                "rank_wanted"
+            ),
+        )
+    )
+    spans = running.join(F.broadcast(offsets.drop("n")), ["part", "cid"]).select(
+        "cid",
         "num",
         (F.col("offset") + F.col("run") - F.col("cnt") + 1).alias("first_rank"),
         (F.col("offset") + F.col("run")).alias("last_rank"),
     )
     hits = spans.join(
         F.broadcast(targets),
-        (spans["ordinal"] == targets["ordinal"])
+        (spans["cid"] == targets["cid"])
         & (targets["rank_wanted"] >= spans["first_rank"])
         & (targets["rank_wanted"] <= spans["last_rank"]),
-    ).select(spans["ordinal"], "q_idx", "h", "rank_wanted", "num")
-    picked = hits.groupBy("ordinal", "q_idx", "h").agg(
+    ).select(spans["cid"], "q_idx", "h", "rank_wanted", "num")
+    value = _lerp(F.col("lo_x"), F.col("hi_x"), F.col("h") - F.floor("h"))
+    picked = hits.groupBy("cid", "q_idx", "h").agg(
         F.min_by("num", "rank_wanted").alias("lo_x"), F.max_by("num", "rank_wanted").alias("hi_x")
     )
-    value = _lerp(F.col("lo_x"), F.col("hi_x"), F.col("h") - F.floor("h"))
-    return picked.groupBy("ordinal").agg(
+    return picked.groupBy("cid").agg(
         *[F.max(F.when(F.col("q_idx") == i, value)).alias(name) for i, name in enumerate(names)]
     )
 
 
-def profile_columns(
-    df: DataFrame,
-    columns: Sequence[ColumnInfo] | None = None,
-    top_k: int = TOP_VALUES,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Full profile of every column: one row per column, in schema order.
-
-    Statistics are rounded to 4 decimals as the anomaly rules compare them.
-    Columns with no present values keep their row: rate 1, cardinality 0, an
-    empty list and NULL statistics.
-    """
-    spark = df.sparkSession
-    columns = list(columns) if columns is not None else columns_of(df)
-    catalog = column_catalog(spark, columns)
-    ranged = ranged_frequencies(value_frequencies(df, columns), partitions)
-    return assemble_profile(catalog, columns, ranged, top_k)
-
-
 def assemble_profile(
     catalog: DataFrame, columns: Sequence[ColumnInfo], ranged: DataFrame, top_k: int = TOP_VALUES
 ) -> DataFrame:
+    """Join the per-column statistics onto the column catalog and round them.
+
+    Every input here has one row per column, so all joins are broadcast joins
+    of small relations.
+    """
     totals = column_totals(ranged)
     moments = column_moments(ranged, totals)
     tops = render_top_values(top_value_keys(ranged, top_k), catalog, columns)
@@ -300,15 +311,18 @@ def assemble_profile(
         return F.when(numeric, round4(F.col(c)))
 
     return (
-        catalog.join(totals, "ordinal", "left")
-        .join(moments, "ordinal", "left")
-        .join(tops, "ordinal", "left")
-        .join(quart, "ordinal", "left")
+        catalog.join(F.broadcast(totals), "cid", "left")
+        .join(F.broadcast(moments), "cid", "left")
+        .join(F.broadcast(tops), "cid", "left")
+        .join(F.broadcast(quart), "cid", "left")
         .select(
+            "cid",
+            "dataset",
+            "table_name",
             "ordinal",
             "column_name",
             "data_type",
-            F.coalesce("rows", F.lit(0)).alias("row_count"),
+            F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"),
             round4(F.try_divide(F.col("missing_rows"), F.col("rows").cast("double"))).alias("null_rate"),
             F.coalesce("cardinality", F.lit(0)).cast("long").alias("cardinality"),
             F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values"),
@@ -322,42 +336,102 @@ def assemble_profile(
     )
 
 
-def profile_table(
-    df: DataFrame,
-    dataset: str,
-    table_name: str,
+def profile_many(
+    tables: Sequence[tuple[str, str, DataFrame]], top_k: int = TOP_VALUES, partitions: int | None = None
+) -> DataFrame:
+    """Profile the columns of several tables in one job.
+
+    Each table's columns get ids that are unique across the job; the unpivoted
+    rows of all tables share one aggregation, one range partitioning and one
+    checkpoint, so a sweep costs one scan per table and one shuffle in all.
+    Tables with different schemas sit side by side in the result.
+    """
+    if not tables:
+        raise ValueError("no tables to profile")
+    spark = tables[0][2].sparkSession
+    columns: list[ColumnInfo] = []
+    keyed = []
+    for dataset, table_name, df in tables:
+        cols = columns_of(df, dataset, table_name, first_cid=len(columns) + 1)
+        columns.extend(cols)
+        if cols:
+            keyed.append(value_keys(df, cols))
+    union = keyed[0]
+    for k in keyed[1:]:
+        union = union.unionByName(k)
+    ranged = ranged_frequencies(value_frequencies(union), partitions)
+    return assemble_profile(column_catalog(spark, columns), columns, ranged, top_k)
+
+
+def profile_columns(df: DataFrame, top_k: int = TOP_VALUES, partitions: int | None = None) -> DataFrame:
+    """Full profile of every column: one row per column, in schema order.
+
+    Statistics are rounded to 4 decimals as the anomaly rules compare them.
+    Columns with no present values keep their row: rate 1, cardinality 0, an
+    empty list and NULL statistics.
+    """
+    return profile_many([("", "", df)], top_k, partitions).select(*PROFILE_COLUMNS)
+
+
+def profile_tables(
+    tables: Sequence[tuple[str, str, DataFrame]],
     profiled_at: datetime,
-    sample: DataFrame | None = None,
+    samples: dict[tuple[str, str], DataFrame] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Profile of a whole table with table fields on every column row.
+    """Whole-table profiles with table fields on every column row (``TABLE_PROFILE_COLUMNS``).
 
-    ``row_count`` counts every stored row. When ``sample`` is given the column
-    statistics describe it and ``sample_rows`` says how many rows it held;
-    otherwise the whole table is profiled and ``sample_rows`` equals
-    ``row_count``.
+    ``row_count`` counts every stored row. For a table listed in ``samples``
+    the statistics describe the sample and ``sample_rows`` says how many rows
+    it held; otherwise ``sample_rows`` equals ``row_count``.
     """
-    profiled = sample if sample is not None else df
-    cols = profile_columns(profiled, partitions=partitions)
-    if sample is None:
-        base = cols.withColumn("sample_rows", F.col("row_count")).withColumn("table_rows", F.col("row_count"))
+    samples = samples or {}
+    profiled = [(ds, t, samples.get((ds, t), df)) for ds, t, df in tables]
+    prof = profile_many(profiled, partitions=partitions)
+    if samples:
+        spark = tables[0][2].sparkSession
+        totals = union_counts(spark, [(ds, t, df) for ds, t, df in tables if (ds, t) in samples])
+        prof = prof.join(F.broadcast(totals), ["dataset", "table_name"], "left")
+        table_rows = F.coalesce(F.col("table_rows"), F.col("row_count"))
     else:
-        total = df.agg(F.count(F.lit(1)).alias("table_rows")).withColumn("__table", F.lit(table_name))
-        base = (
-            cols.withColumn("sample_rows", F.col("row_count"))
-            .withColumn("__table", F.lit(table_name))
-            .join(F.broadcast(total), "__table")
-        )
-    return base.select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(table_name).alias("table_name"),
-        F.col("table_rows").cast("long").alias("row_count"),
-        F.col("sample_rows").cast("long").alias("sample_rows"),
+        table_rows = F.col("row_count")
+    return prof.select(
+        "dataset",
+        "table_name",
+        table_rows.cast("long").alias("row_count"),
+        F.col("row_count").cast("long").alias("sample_rows"),
         instant_literal(profiled_at).alias("profiled_at"),
         *PROFILE_COLUMNS,
     )
 
 
+def union_counts(spark: SparkSession, tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+    """``(dataset, table_name, table_rows)`` for each table: one global count each."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            F.lit(ds).alias("dataset"), F.lit(t).alias("table_name"), "table_rows"
+        )
+        for ds, t, df in tables
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def profile_table(
+    df: DataFrame,
+    dataset: str,
+    table_name: str,
+    profiled_at: datetime,
+    sample: DataFrame | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Profile of one whole table (or of ``sample``, with ``row_count`` of the whole table)."""
+    samples = {(dataset, table_name): sample} if sample is not None else None
+    return profile_tables([(dataset, table_name, df)], profiled_at, samples, partitions)
+
+
 def scan_statistics(df: DataFrame) -> DataFrame:
     """Missing share, minimum and maximum of every column from one global aggregation.
 

@@ -28,7 +28,7 @@ from ..operators.findings import (
     number_findings,
     run_rows,
 )
-from ..operators.profile import profile_table
+from ..operators.profile import profile_tables as profile_tables_together
 from ..operators.schema_diff import schema_added, schema_removed
 from ..operators.volume import daily_row_counts, volume_drift, volume_ratio
 from ..session import shared_dir
@@ -92,8 +92,8 @@ class MonitorState:
 
 
 def profile_tables(tables: Sequence[CheckedTable], cfg: CheckConfig) -> DataFrame:
-    """Whole-table profiles of every table, side by side in one relation."""
-    return union_all(profile_table(t.df, t.dataset, t.table_name, cfg.run_time) for t in tables)
+    """Whole-table profiles of every table, side by side in one relation, from one job."""
+    return profile_tables_together([(t.dataset, t.table_name, t.df) for t in tables], cfg.run_time)
 
 
 def current_schemas(spark: SparkSession, tables: Sequence[CheckedTable]) -> DataFrame:

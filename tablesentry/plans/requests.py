@@ -26,7 +26,7 @@ from ..config import (
 from ..functions.times import iso_text, run_id_of, utc_date
 from ..operators.checks import iqr_anomalies, null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
-from ..operators.profile import profile_table
+from ..operators.profile import profile_tables
 from ..operators.volume import day_counts
 from ..sources.warehouse import union_all
 from .monitor import CheckedTable, explain_runs
@@ -129,7 +129,7 @@ def serve_requests(
         utc_date("received_at").alias("as_of"),
         run_id_of("received_at").alias("run_id"),
     )
-    profiles = union_all(profile_table(t.df, t.dataset, t.table_name, profiled_at) for t in tables)
+    profiles = profile_tables([(t.dataset, t.table_name, t.df) for t in tables], profiled_at)
     nulls = null_rate_anomalies(
         reqs.join(F.broadcast(profiles), TABLE_KEYS),
         warning=F.col("null_rate_threshold"),
