@@ -73,62 +73,96 @@ def numeric_value(col: Column, dtype: T.DataType) -> Column:
 
 @dataclass(frozen=True)
 class KeyPlan:
-    """Which of the two key slots a column uses and how to show its values."""
+    """Which key slots a column fills and how its values are shown.
+
+    ``num`` (double) carries numeric values; ``lng`` (bigint) carries an exact
+    integer identity where a double is not exact or the type is not numeric
+    (64-bit integers, decimals up to 18 digits, dates, timestamps, booleans);
+    ``txt`` carries text, hex bytes and JSON of nested values.
+    """
 
     uses_num: bool
-    kind: str  # integral | floating | float32 | decimal | long | text | timestamp | other
+    uses_lng: bool
+    kind: str
 
 
 def key_plan(dtype: T.DataType) -> KeyPlan:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-        return KeyPlan(True, "integral")
+        return KeyPlan(True, False, "integral")
     if isinstance(dtype, T.FloatType):
-        return KeyPlan(True, "float32")
+        return KeyPlan(True, False, "float32")
     if isinstance(dtype, T.DoubleType):
-        return KeyPlan(True, "floating")
+        return KeyPlan(True, False, "floating")
     if isinstance(dtype, T.LongType):
-        return KeyPlan(False, "long")
+        return KeyPlan(True, True, "long")
     if isinstance(dtype, T.DecimalType):
-        return KeyPlan(False, "decimal")
+        if dtype.precision <= 18:
+            return KeyPlan(True, True, f"decimal:{dtype.precision}:{dtype.scale}")
+        return KeyPlan(True, False, "wide_decimal")
     if isinstance(dtype, T.TimestampType):
-        return KeyPlan(False, "timestamp")
-    return KeyPlan(False, "text")
-
-
-def key_columns(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """``(num, txt)`` key of a value; both NULL when the value is missing.
-
-    ``num`` is also filled for 64-bit integers and decimals, where ``txt`` keeps
-    the exact identity and ``num`` feeds the numeric statistics.
-    """
+        return KeyPlan(False, True, "timestamp")
+    if isinstance(dtype, T.TimestampNTZType):
+        return KeyPlan(False, True, "timestamp_ntz")
+    if isinstance(dtype, T.DateType):
+        return KeyPlan(False, True, "date")
+    if isinstance(dtype, T.BooleanType):
+        return KeyPlan(False, True, "boolean")
+    return KeyPlan(False, False, "text")
+
+
+def key_columns(col: Column, dtype: T.DataType) -> tuple[Column, Column, Column]:
+    """``(num, lng, txt)`` key of a value; all three NULL exactly when the value is missing."""
     plan = key_plan(dtype)
     present = ~missing(col, dtype)
-    null_txt = F.lit(None).cast("string")
-    null_num = F.lit(None).cast("double")
-    if plan.uses_num:
-        return F.when(present, col.cast("double")), null_txt
-    if plan.kind in ("long", "decimal"):
-        return F.when(present, col.cast("double")), F.when(present, col.cast("string"))
-    if plan.kind == "timestamp":
-        txt = F.unix_micros(col).cast("string")
+    num = F.when(present, col.cast("double")) if plan.uses_num else F.lit(None).cast("double")
+    lng = F.lit(None).cast("long")
+    txt = F.lit(None).cast("string")
+    kind = plan.kind
+    if kind == "long":
+        lng = col
+    elif kind.startswith("decimal:"):
+        # Unscaled value: exact for up to 18 digits.
+        lng = (col * F.lit(10**dtype.scale)).cast("long")
+    elif kind == "wide_decimal":
+        txt = F.when(present, col.cast("string"))
+    elif kind == "timestamp":
+        lng = F.unix_micros(col)
+    elif kind == "timestamp_ntz":
+        lng = F.unix_micros(col.cast("timestamp"))
+    elif kind == "date":
+        lng = F.unix_date(col).cast("long")
+    elif kind == "boolean":
+        lng = col.cast("long")
     elif isinstance(dtype, T.BinaryType):
         txt = F.hex(col)
     elif isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
         txt = F.to_json(col)
-    else:
+    elif not plan.uses_num:
         txt = col.cast("string")
-    return null_num, F.when(present, txt)
+    return num, lng, txt
 
 
-def show_value(num: Column, txt: Column, dtype: T.DataType) -> Column:
+def show_value(num: Column, lng: Column, txt: Column, dtype: T.DataType) -> Column:
     """Readable text of a keyed value: plain numbers, ISO timestamps, JSON for nested values."""
-    plan = key_plan(dtype)
-    if plan.kind == "integral":
+    kind = key_plan(dtype).kind
+    if kind == "integral":
         return num.cast("long").cast("string")
-    if plan.kind == "float32":
+    if kind == "float32":
         return num.cast("float").cast("string")
-    if plan.kind == "floating":
+    if kind == "floating":
         return plain_number(num)
-    if plan.kind == "timestamp":
-        return iso_text(F.timestamp_micros(txt.cast("long")))
+    if kind == "long":
+        return lng.cast("string")
+    if kind.startswith("decimal:"):
+        return (lng.cast(f"decimal({dtype.precision},0)") / F.lit(10**dtype.scale)).cast(
+            f"decimal({dtype.precision},{dtype.scale})"
+        ).cast("string")
+    if kind == "timestamp":
+        return iso_text(F.timestamp_micros(lng))
+    if kind == "timestamp_ntz":
+        return F.timestamp_micros(lng).cast("timestamp_ntz").cast("string")
+    if kind == "date":
+        return F.date_from_unix_date(lng.cast("int")).cast("string")
+    if kind == "boolean":
+        return F.when(lng == 1, F.lit("true")).otherwise(F.lit("false"))
     return txt

@@ -475,7 +475,8 @@ def _runs(spark: SparkSession, root: str) -> DataFrame:
     return audit_log.audit_runs(warehouse(root).read_named(spark, "dq_audit_log"))
 
 
-RUN_KEYS = ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
+def _run_keys() -> list:
+    return ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
 
 
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -501,11 +502,11 @@ def finding_counts_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_rules(spark: SparkSession, root: str) -> DataFrame:
-    return explain.explain_rules(_runs(spark, root), RUN_KEYS)
+    return explain.explain_rules(_runs(spark, root), _run_keys())
 
 
 def explain_prompt(spark: SparkSession, root: str) -> DataFrame:
-    return explain.explain_prompt(_runs(spark, root), RUN_KEYS)
+    return explain.explain_prompt(_runs(spark, root), _run_keys())
 
 
 def explain_batch(spark: SparkSession, root: str, model=None) -> DataFrame:
@@ -518,11 +519,11 @@ def explain_batch(spark: SparkSession, root: str, model=None) -> DataFrame:
 
 
 def alert_chat_payload(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.alert_chat_payload(_runs(spark, root), RUN_KEYS)
+    return alerts.alert_chat_payload(_runs(spark, root), _run_keys())
 
 
 def alert_email_message(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.alert_email_message(_runs(spark, root), RUN_KEYS)
+    return alerts.alert_email_message(_runs(spark, root), _run_keys())
 
 
 def alert_outbox(spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:

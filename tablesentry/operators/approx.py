@@ -24,8 +24,13 @@ TOP_K_TRACKED = 10_000
 
 
 def _key(col: Column, dtype) -> Column:
-    num, txt = key_columns(col, dtype)
-    if key_plan(dtype).uses_num:
+    num, lng, txt = key_columns(col, dtype)
+    plan = key_plan(dtype)
+    if plan.uses_lng:
+        return lng
+    if plan.kind == "wide_decimal":
+        return txt
+    if plan.uses_num:
         # Fold -0.0 into 0.0 so both hash alike.
         return F.when(num == 0, F.lit(0.0)).otherwise(num)
     return txt
@@ -79,13 +84,16 @@ def top_values_approx(df: DataFrame, k: int = TOP_VALUES, tracked: int = TOP_K_T
         *[F.expr(f"approx_top_k(__k{c.ordinal}, {int(k)}, {int(tracked)})").alias(f"__t{c.ordinal}") for c in columns]
     )
     def renderer(dtype):
-        uses_num = key_plan(dtype).uses_num
+        plan = key_plan(dtype)
+        none_num, none_lng, none_txt = F.lit(None).cast("double"), F.lit(None).cast("long"), F.lit(None).cast("string")
 
         def shown(e):
             item = e["item"]
-            if uses_num:
-                return show_value(item, F.lit(None).cast("string"), dtype)
-            return show_value(F.lit(None).cast("double"), item, dtype)
+            if plan.uses_lng:
+                return show_value(none_num, item, none_txt, dtype)
+            if plan.uses_num:
+                return show_value(item, none_lng, none_txt, dtype)
+            return show_value(none_num, none_lng, item, dtype)
 
         return shown
 

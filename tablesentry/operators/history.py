@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_date
 from ..sources.audit_log import AUDIT_COLUMNS, audit_findings
 
-RUN_OUT = ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
+def _run_out() -> list:
+    return ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
 
 
 def _critical(findings: str = "findings"):
@@ -25,7 +26,7 @@ def report_summary(runs: DataFrame) -> DataFrame:
     """Per run: findings counted from the details, criticals, and whether any were found."""
     n = F.size("findings").cast("long")
     return runs.select(
-        *RUN_OUT,
+        *_run_out(),
         n.alias("anomaly_count"),
         F.size(_critical()).cast("long").alias("critical_count"),
         (n > 0).alias("has_anomalies"),

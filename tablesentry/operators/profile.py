@@ -2,7 +2,7 @@
 
 Plan shape, whatever the width or number of the tables:
 
-1. One scan per table. Every row is unpivoted into ``(cid, num, txt)`` keys,
+1. One scan per table. Every row is unpivoted into ``(cid, num, lng, txt)`` keys,
    where ``cid`` numbers the columns of all profiled tables (see
    ``functions.values`` for the keys), and counted with one ``groupBy``. Spark combines map-side
    before the shuffle, so a value holding a third of all rows ships as one row
@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,17 +106,26 @@ def column_catalog(spark: SparkSession, columns: Sequence[ColumnInfo]) -> DataFr
 
 
 def value_keys(df: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
-    """Every value of every listed column as a ``(cid, num, txt)`` key row (unpivot)."""
-    entries = []
+    """Every value of every listed column as a ``(cid, num, lng, txt)`` key row (unpivot).
+
+    Built as a union of one-column projections: with a columnar source each
+    branch reads only its own column, so the table is still read once in
+    total, every branch stays inside generated code, and the work spreads over
+    ``columns x splits`` tasks.
+    """
+    parts = []
     for c in columns:
-        num, txt = key_columns(quoted(c.name), c.dtype)
-        entries.append(F.struct(F.lit(c.cid).alias("cid"), num.alias("num"), txt.alias("txt")))
-    return df.select(F.inline(F.array(*entries)))
+        num, lng, txt = key_columns(quoted(c.name), c.dtype)
+        parts.append(df.select(F.lit(c.cid).alias("cid"), num.alias("num"), lng.alias("lng"), txt.alias("txt")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def value_frequencies(keyed: DataFrame) -> DataFrame:
-    """Frequency table ``(cid, num, txt, cnt)``; missing values are the NULL key."""
-    return keyed.groupBy("cid", "num", "txt").agg(F.count(F.lit(1)).alias("cnt"))
+    """Frequency table ``(cid, num, lng, txt, cnt)``; missing values are the NULL key."""
+    return keyed.groupBy("cid", "num", "lng", "txt").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
@@ -128,18 +138,22 @@ def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoin
     spark = freq.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = freq.repartitionByRange(
-        n, F.col("cid"), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()
+        n, F.col("cid"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()
     ).withColumn("part", F.spark_partition_id())
     if checkpoint:
         from ..session import shared_dir
 
         shared_dir(spark)
-        return ranged.checkpoint(eager=True)
+        # Cache first so the checkpoint write reads the computed ranges instead of recomputing them.
+        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = ranged.checkpoint(eager=True)
+        ranged.unpersist()
+        return saved
     return ranged
 
 
-def _present(num: str = "num", txt: str = "txt") -> Column:
-    return F.col(num).isNotNull() | F.col(txt).isNotNull()
+def _present() -> Column:
+    return F.col("num").isNotNull() | F.col("lng").isNotNull() | F.col("txt").isNotNull()
 
 
 def column_totals(freq: DataFrame) -> DataFrame:
@@ -190,11 +204,11 @@ def top_value_keys(freq: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     the ``rank <= k`` limit per task before the shuffle (partial group limit).
     """
     w = Window.partitionBy("cid").orderBy(
-        F.desc("cnt"), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()
+        F.desc("cnt"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()
     )
     return (
         freq.where(_present())
-        .select("cid", "num", "txt", "cnt", F.row_number().over(w).alias("rank"))
+        .select("cid", "num", "lng", "txt", "cnt", F.row_number().over(w).alias("rank"))
         .where(F.col("rank") <= k)
     )
 
@@ -206,7 +220,7 @@ def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[Colu
         kinds.setdefault(c.kind, c.dtype)
     shown = F.lit(None).cast("string")
     for kind, dtype in kinds.items():
-        shown = F.when(F.col("kind") == kind, show_value(F.col("num"), F.col("txt"), dtype)).otherwise(shown)
+        shown = F.when(F.col("kind") == kind, show_value(F.col("num"), F.col("lng"), F.col("txt"), dtype)).otherwise(shown)
     return (
         top.join(F.broadcast(catalog.select("cid", "kind")), "cid")
         .groupBy("cid")
@@ -231,10 +245,10 @@ def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[s
     per-range totals and the wanted ranks are small tables (ranges x columns),
     joined back by broadcast.
     """
-    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "txt", "cnt")
+    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "lng", "txt", "cnt")
     run_w = (
         Window.partitionBy("part", "cid")
-        .orderBy("num", "txt")
+        .orderBy("num", "lng", "txt")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = nums.withColumn("run", F.sum("cnt").over(run_w))
