@@ -1,9 +1,19 @@
 """DuckDB SQL that states the result of jobs whose output is fully determined.
 
-Each statement runs over the stored tables registered as views under their
-names. Tests compare the jobs with these statements.
+Each statement lives in ``sql/<job name>.sql`` and runs over the stored
+tables registered as views under their own names, with the job's default
+parameters written into it. Tests compare each job with its statement.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load_oracle_sql() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLE_SQL: dict[str, str] = load_oracle_sql()
