@@ -1,7 +1,7 @@
 """Bounded-memory estimates for very large tables: distinct counts, quartiles, frequent values.
 
 Each is one global aggregation over the table with a mergeable sketch per
-column (HyperLogLog++, a quantile summary, a frequent-items sketch). Tasks
+column (an HLL sketch, a quantile summary, a frequent-items sketch). Tasks
 build partial sketches and only the sketches are shuffled, so cost grows with
 the number of columns, not with the number of distinct values.
 """
@@ -15,8 +15,8 @@ from ..config import TOP_VALUES
 from ..functions.values import key_columns, key_plan, numeric_value, quoted, show_value
 from .profile import columns_of
 
-# Relative standard deviation of the distinct-count sketch (2%: well inside a 10% error budget).
-DISTINCT_RSD = 0.02
+# Log2 of the HLL sketch size: 4096 registers, about 1.6% relative error (well inside a 10% budget).
+DISTINCT_LG_K = 12
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; count error about n / TOP_K_TRACKED.
@@ -36,17 +36,42 @@ def _key(col: Column, dtype) -> Column:
     return txt
 
 
-def cardinality_approx(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct present values per column (exactly 0 when none are present)."""
+def _sketch_input(col: Column, dtype) -> Column:
+    """The key as a long or a string, the input types of the HLL sketch."""
+    plan = key_plan(dtype)
+    key = _key(col, dtype)
+    if plan.uses_num and not plan.uses_lng and plan.kind != "wide_decimal":
+        return F.when(key.isNotNull(), F.xxhash64(key))
+    return key
+
+
+def cardinality_approx(df: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct present values per column (exactly 0 when none are present).
+
+    One pass with a DataSketches HLL sketch per column (object buffers, so a
+    row update touches one register, not the whole buffer).
+    """
     columns = columns_of(df)
     one = df.agg(
-        *[F.approx_count_distinct(_key(quoted(c.name), c.dtype), rsd).alias(f"__d{c.ordinal}") for c in columns]
+        *[
+            F.count(_key(quoted(c.name), c.dtype)).alias(f"__n{c.ordinal}")
+            for c in columns
+        ],
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(quoted(c.name), c.dtype), lg_k)).alias(
+                f"__d{c.ordinal}"
+            )
+            for c in columns
+        ],
     )
     entries = [
         F.struct(
             F.lit(c.ordinal).alias("ordinal"),
             F.lit(c.name).alias("column_name"),
-            F.col(f"__d{c.ordinal}").cast("long").alias("cardinality_est"),
+            F.when(F.col(f"__n{c.ordinal}") == 0, F.lit(0))
+            .otherwise(F.col(f"__d{c.ordinal}"))
+            .cast("long")
+            .alias("cardinality_est"),
         )
         for c in columns
     ]

@@ -17,19 +17,22 @@ Plan shape, whatever the width or number of the tables:
 4. The five most frequent values are a ``row_number() <= 5`` filter, which
    Spark turns into a partial group limit before the shuffle, so at most
    ``5 x partitions`` rows per column move.
-5. Exact quartiles are found by rank: running counts inside each range, range
-   offsets from a small per-range total table, and a broadcast lookup of the
-   wanted ranks. No task ever holds all values of a column.
+5. Exact quartiles are found by rank: each range is stored sorted, so running
+   counts are one scan per range (``mapInPandas``, no shuffle); range offsets
+   come from a small per-range total table, and the wanted ranks are a
+   broadcast lookup. No task ever holds all values of a column.
 
 Everything that is joined at the end has one row per column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,9 +140,12 @@ def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoin
     """
     spark = freq.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = freq.repartitionByRange(
-        n, F.col("cid"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()
-    ).withColumn("part", F.spark_partition_id())
+    key = [F.col("cid"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()]
+    ranged = (
+        freq.repartitionByRange(n, *key)
+        .sortWithinPartitions(*key)
+        .withColumn("part", F.spark_partition_id())
+    )
     if checkpoint:
         from ..session import shared_dir
 
@@ -235,6 +241,35 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t)
 
 
+def _running_counts_fn():
+    """The per-partition running-count function for ``mapInPandas``.
+
+    Built inside a factory so that it is shipped to the executors by value
+    and needs only NumPy and pandas there.
+    """
+
+    def running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows of one column id are contiguous in a sorted range, so the running
+        # count is a cumulative sum that restarts at each new id and carries
+        # over between Arrow batches of the same partition.
+        carry_cid, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cnt = pdf["cnt"].to_numpy(dtype="int64")
+            cid = pdf["cid"].to_numpy()
+            total = np.cumsum(cnt)
+            starts = np.r_[True, cid[1:] != cid[:-1]]
+            segment = np.cumsum(starts) - 1
+            run = total - (total - cnt)[starts][segment]
+            if carry_cid is not None and cid[0] == carry_cid:
+                run[segment == 0] += carry
+            carry_cid, carry = cid[-1], int(run[-1])
+            yield pdf.assign(run=run)
+
+    return running_counts
+
+
 def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact linear-interpolated quantiles of every numeric column.
 
@@ -245,13 +280,8 @@ def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[s
     per-range totals and the wanted ranks are small tables (ranges x columns),
     joined back by broadcast.
     """
-    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "lng", "txt", "cnt")
-    run_w = (
-        Window.partitionBy("part", "cid")
-        .orderBy("num", "lng", "txt")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = nums.withColumn("run", F.sum("cnt").over(run_w))
+    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "cnt")
+    running = nums.mapInPandas(_running_counts_fn(), "part int, cid int, num double, cnt long, run long")
     part_totals = running.groupBy("part", "cid").agg(F.max("run").alias("part_rows"))
     before_w = Window.partitionBy("cid").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
