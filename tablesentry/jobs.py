@@ -10,16 +10,14 @@ profile history, stream sinks) keep their tables under the session's
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
-from .functions.times import instant_literal, iso_text, utc_date
+from .functions.times import instant_literal, utc_date
 from .operators import alerts, approx, checks, explain, history, profile, schema_diff, volume
-from .operators.findings import anomaly_structs
 from .plans import monitor as mon
 from .plans import requests as req
 from .sources import audit_log, registry
@@ -29,7 +27,6 @@ from .sources.warehouse import (
     row_counts,
     sample_table as draw_sample,
     scan_table as read_table,
-    schema_rows,
     schema_snapshot as snapshot_of,
     sql_query as run_sql,
     union_all,
@@ -53,7 +50,6 @@ SELECT c.segment, o.status, count(*) AS orders, round(sum(o.amount), 2) AS amoun
 FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
 GROUP BY c.segment, o.status
 """
-Job = Callable[..., DataFrame]
 
 
 def warehouse(root: str) -> Warehouse:
@@ -544,5 +540,3 @@ def record_deliveries(spark: SparkSession, root: str, outcomes: DataFrame, scope
     state = _state(spark, root, scope)
     state.deliveries.append(outcomes.withColumn("recorded_at", F.current_timestamp()))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

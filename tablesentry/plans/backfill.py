@@ -13,7 +13,7 @@ left out.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ..operators.checks import null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
 from ..operators.profile import column_null_rates_by
 from ..operators.volume import day_counts, volume_drift_daily
-from ..sources.audit_log import AUDIT_COLUMNS
+from ..sources.audit_log import AUDIT_SCHEMA
 from ..sources.warehouse import union_all
 from .monitor import CheckedTable
 
@@ -46,7 +46,7 @@ def backfill_audit(
     """Audit rows for every (table, day) from ``start`` to ``end`` with findings."""
     dated = [t for t in tables if t.date_col]
     if not dated:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in AUDIT_COLUMNS))
+        return spark.createDataFrame([], AUDIT_SCHEMA)
     in_span = (F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(end))
     rates = union_all(
         column_null_rates_by(t.df, utc_date(F.col(t.date_col)), "dt")
@@ -97,7 +97,3 @@ def backfill_audit(
         iso_text("run_ts").alias("created_at"),
     )
 
-
-def backfill_days(start: date, end: date) -> list[date]:
-    """The calendar days of a backfill span, for reporting."""
-    return [start + timedelta(days=i) for i in range((end - start).days + 1)]

@@ -30,63 +30,89 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column, Column]:
-    """(present, json type name, value as variant) of one top-level field."""
-    val = F.variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(val)
-    return val.isNotNull(), kind, val
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: parsed values when valid, else a reason naming a failing field."""
-    v = F.try_parse_json("body")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    """One row per request: parsed values when valid, else a reason naming a failing field.
 
-    checks: list[tuple[str, Column]] = []
-    values: dict[str, Column] = {}
-    for name in ("project_id", "dataset", "table"):
-        present, kind, val = _field(v, name)
-        checks.append((name, present & (kind == F.lit("STRING"))))
-        values[name] = F.variant_get(val, "$", "string")
-
-    present, kind, val = _field(v, "lookback_days")
-    as_num = F.try_variant_get(val, "$", "double")
-    as_text = F.try_variant_get(val, "$", "string")
-    lookback = (
-        F.when(_is_number(kind) & (F.floor(as_num) == as_num), as_num)
-        .when((kind == F.lit("STRING")) & as_text.rlike(_INTEGER_TEXT), as_text.cast("double"))
+    The body is parsed once; each field is then read from the parsed value
+    and checked in its own projection, so no expression repeats the parse.
+    """
+    parsed = requests.select("request_id", F.try_parse_json("body").alias("v"))
+    v = F.col("v")
+    fields = ["project_id", "dataset", "table", "lookback_days", "null_rate_threshold"]
+    located = parsed.select(
+        "request_id",
+        (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")).alias("is_object"),
+        *[F.variant_get(v, f"$.{name}", "variant").alias(f"val_{name}") for name in fields],
     )
-    lookback_ok = ~present | (
-        lookback.isNotNull() & (lookback >= MIN_LOOKBACK_DAYS) & (lookback <= MAX_LOOKBACK_DAYS)
+    typed = located.select(
+        "request_id",
+        "is_object",
+        *[F.col(f"val_{name}").isNotNull().alias(f"has_{name}") for name in fields],
+        *[F.schema_of_variant(F.col(f"val_{name}")).alias(f"kind_{name}") for name in fields],
+        *[F.try_variant_get(F.col(f"val_{name}"), "$", "string").alias(f"text_{name}") for name in fields],
+        *[
+            F.try_variant_get(F.col(f"val_{name}"), "$", "double").alias(f"num_{name}")
+            for name in ("lookback_days", "null_rate_threshold")
+        ],
     )
-    checks.append(("lookback_days", lookback_ok))
-    values["lookback_days"] = F.when(present, lookback.cast("int")).otherwise(F.lit(DEFAULT_LOOKBACK_DAYS))
 
-    present, kind, val = _field(v, "null_rate_threshold")
-    t_num = F.try_variant_get(val, "$", "double")
-    t_text = F.try_variant_get(val, "$", "string")
-    threshold = F.when(_is_number(kind), t_num).when(
-        (kind == F.lit("STRING")) & F.trim(t_text).rlike(_NUMBER_TEXT), F.trim(t_text).cast("double")
-    )
-    threshold_ok = ~present | (threshold.isNotNull() & (threshold >= 0.0) & (threshold <= 1.0))
-    checks.append(("null_rate_threshold", threshold_ok))
-    values["null_rate_threshold"] = F.when(present, threshold).otherwise(F.lit(NULL_RATE_WARNING))
+    def kind(name: str) -> Column:
+        return F.col(f"kind_{name}")
 
-    reason = F.when(~is_object, F.lit("body"))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(name))
-    valid = reason.isNull()
-    return requests.select(
+    lb_num, lb_text = F.col("num_lookback_days"), F.col("text_lookback_days")
+    lookback = F.when(_is_number(kind("lookback_days")) & (F.floor(lb_num) == lb_num), lb_num).when(
+        (kind("lookback_days") == F.lit("STRING")) & lb_text.rlike(_INTEGER_TEXT), lb_text.cast("double")
+    )
+    th_num, th_text = F.col("num_null_rate_threshold"), F.trim(F.col("text_null_rate_threshold"))
+    threshold = F.when(_is_number(kind("null_rate_threshold")), th_num).when(
+        (kind("null_rate_threshold") == F.lit("STRING")) & th_text.rlike(_NUMBER_TEXT), th_text.cast("double")
+    )
+    values = typed.select(
+        "request_id",
+        "is_object",
+        *[
+            (F.col(f"has_{name}") & (kind(name) == F.lit("STRING"))).alias(f"ok_{name}")
+            for name in ("project_id", "dataset", "table")
+        ],
+        "has_lookback_days",
+        "has_null_rate_threshold",
+        lookback.alias("lookback"),
+        threshold.alias("threshold"),
+        "text_project_id",
+        "text_dataset",
+        "text_table",
+    )
+    lookback_ok = ~F.col("has_lookback_days") | (
+        F.col("lookback").isNotNull()
+        & (F.col("lookback") >= MIN_LOOKBACK_DAYS)
+        & (F.col("lookback") <= MAX_LOOKBACK_DAYS)
+    )
+    threshold_ok = ~F.col("has_null_rate_threshold") | (
+        F.col("threshold").isNotNull() & (F.col("threshold") >= 0.0) & (F.col("threshold") <= 1.0)
+    )
+    reason = (
+        F.when(~F.col("is_object"), F.lit("body"))
+        .when(~F.col("ok_project_id"), F.lit("project_id"))
+        .when(~F.col("ok_dataset"), F.lit("dataset"))
+        .when(~F.col("ok_table"), F.lit("table"))
+        .when(~lookback_ok, F.lit("lookback_days"))
+        .when(~threshold_ok, F.lit("null_rate_threshold"))
+    )
+    graded = values.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    lookback_days = F.when(F.col("has_lookback_days"), F.col("lookback")).otherwise(F.lit(DEFAULT_LOOKBACK_DAYS))
+    null_bound = F.when(F.col("has_null_rate_threshold"), F.col("threshold")).otherwise(F.lit(NULL_RATE_WARNING))
+    return graded.select(
         "request_id",
         valid.alias("valid"),
-        F.when(valid, values["project_id"]).alias("project_id"),
-        F.when(valid, values["dataset"]).alias("dataset"),
-        F.when(valid, values["table"]).alias("table_name"),
-        F.when(valid, values["lookback_days"]).cast("int").alias("lookback_days"),
-        F.when(valid, values["null_rate_threshold"]).cast("double").alias("null_rate_threshold"),
-        reason.alias("reason"),
+        F.when(valid, F.col("text_project_id")).alias("project_id"),
+        F.when(valid, F.col("text_dataset")).alias("dataset"),
+        F.when(valid, F.col("text_table")).alias("table_name"),
+        F.when(valid, lookback_days).cast("int").alias("lookback_days"),
+        F.when(valid, null_bound).cast("double").alias("null_rate_threshold"),
+        "reason",
     )
