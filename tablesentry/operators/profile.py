@@ -17,16 +17,18 @@ Plan shape, whatever the width or number of the tables:
 4. The five most frequent values are a ``row_number() <= 5`` filter, which
    Spark turns into a partial group limit before the shuffle, so at most
    ``5 x partitions`` rows per column move.
-5. Exact quartiles are found by rank: each range is stored sorted, so running
-   counts are one scan per range (``mapInPandas``, no shuffle); range offsets
-   come from a small per-range total table, and the wanted ranks are a
-   broadcast lookup. No task ever holds all values of a column.
+5. Exact quartiles are found by rank: the value counts per (range, column)
+   are a small table from which the driver places each wanted rank in its
+   range; as ranges are stored sorted, one scan per range (``mapInPandas``,
+   no shuffle) returns the rows holding those ranks. No task ever holds all
+   values of a column.
 
 Everything that is joined at the end has one row per column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -241,33 +243,49 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t)
 
 
-def _running_counts_fn():
-    """The per-partition running-count function for ``mapInPandas``.
+def _rank_picker(wanted: dict[tuple[int, int], list[tuple[int, int, float, int]]]):
+    """Per-partition function for ``mapInPandas`` that returns the rows holding wanted ranks.
 
-    Built inside a factory so that it is shipped to the executors by value
-    and needs only NumPy and pandas there.
+    ``wanted`` maps ``(range, cid)`` to ``(rank within the range, quantile
+    index, h, global rank)`` entries. Ranges are stored sorted by key, so a
+    running count along the range (carried over between Arrow batches)
+    locates each wanted rank. Built inside a factory so it ships to the
+    executors by value and needs only NumPy and pandas there.
     """
+    columns = ["cid", "q_idx", "h", "rank_wanted", "num"]
 
-    def running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows of one column id are contiguous in a sorted range, so the running
-        # count is a cumulative sum that restarts at each new id and carries
-        # over between Arrow batches of the same partition.
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         carry_cid, carry = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            cnt = pdf["cnt"].to_numpy(dtype="int64")
+            part = int(pdf["part"].iloc[0])
             cid = pdf["cid"].to_numpy()
+            cnt = pdf["cnt"].to_numpy(dtype="int64")
+            num = pdf["num"].to_numpy()
             total = np.cumsum(cnt)
-            starts = np.r_[True, cid[1:] != cid[:-1]]
-            segment = np.cumsum(starts) - 1
-            run = total - (total - cnt)[starts][segment]
+            first = np.r_[True, cid[1:] != cid[:-1]]
+            segment = np.cumsum(first) - 1
+            run = total - (total - cnt)[first][segment]
             if carry_cid is not None and cid[0] == carry_cid:
                 run[segment == 0] += carry
             carry_cid, carry = cid[-1], int(run[-1])
-            yield pdf.assign(run=run)
-
-    return running_counts
+            starts = np.flatnonzero(first)
+            ends = np.r_[starts[1:], len(cid)]
+            for s, e in zip(starts, ends):
+                targets = wanted.get((part, int(cid[s])))
+                if not targets:
+                    continue
+                seg_run = run[s:e]
+                before = seg_run[0] - cnt[s]
+                for local_rank, q_idx, h, rank in targets:
+                    if before < local_rank <= seg_run[-1]:
+                        i = int(np.searchsorted(seg_run, local_rank))
+                        found.append((int(cid[s]), q_idx, h, rank, float(num[s + i])))
+        yield pd.DataFrame(found, columns=columns)
+
+    return pick
 
 
 def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
@@ -275,59 +293,31 @@ def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[s
 
     ``ranged`` is the output of ``ranged_frequencies``. For ``n`` values the
     q-quantile sits at 1-based rank ``h = 1 + q(n-1)`` between the values of
-    ranks ``floor(h)`` and ``ceil(h)``. Ranks come from running counts within
-    each range plus the counts of all earlier ranges of the same column; the
-    per-range totals and the wanted ranks are small tables (ranges x columns),
-    joined back by broadcast.
+    ranks ``floor(h)`` and ``ceil(h)``. The value counts per (range, column)
+    form a small table (ranges x columns, bounded by configuration and schema
+    width, never by data); from it the driver works out in which range, and
+    at which rank inside it, each wanted rank lies. One scan over the sorted
+    ranges then returns just those rows, at most four per column.
     """
     nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "cnt")
-    running = nums.mapInPandas(_running_counts_fn(), "part int, cid int, num double, cnt long, run long")
-    part_totals = running.groupBy("part", "cid").agg(F.max("run").alias("part_rows"))
-    before_w = Window.partitionBy("cid").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        "part",
-        "cid",
-        F.coalesce(F.sum("part_rows").over(before_w), F.lit(0)).alias("offset"),
-        F.sum("part_rows").over(Window.partitionBy("cid")).alias("n"),
-    )
-    targets = (
-        offsets.select("cid", "n")
-        .distinct()
-        .select(
-            "cid",
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("q_idx"),
-                            (F.lit(1.0) + F.lit(float(q)) * (F.col("n") - 1)).alias("h"),
-                        )
-                        for i, q in enumerate(probs)
-                    ]
-                )
-            ),
-        )
-        .select(
-            "cid",
-            "q_idx",
-            "h",
-            F.explode(F.array_distinct(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias(
-                "rank_wanted"
-            ),
-        )
-    )
-    spans = running.join(F.broadcast(offsets.drop("n")), ["part", "cid"]).select(
-        "cid",
-        "num",
-        (F.col("offset") + F.col("run") - F.col("cnt") + 1).alias("first_rank"),
-        (F.col("offset") + F.col("run")).alias("last_rank"),
-    )
-    hits = spans.join(
-        F.broadcast(targets),
-        (spans["cid"] == targets["cid"])
-        & (targets["rank_wanted"] >= spans["first_rank"])
-        & (targets["rank_wanted"] <= spans["last_rank"]),
-    ).select(spans["cid"], "q_idx", "h", "rank_wanted", "num")
+    per_range = nums.groupBy("part", "cid").agg(F.sum("cnt").alias("rows")).collect()
+    by_cid: dict[int, list[tuple[int, int]]] = {}
+    for r in per_range:
+        by_cid.setdefault(int(r.cid), []).append((int(r.part), int(r.rows)))
+    wanted: dict[tuple[int, int], list[tuple[int, int, float, int]]] = {}
+    for cid, ranges in by_cid.items():
+        ranges.sort()
+        n = sum(rows for _, rows in ranges)
+        for q_idx, q in enumerate(probs):
+            h = 1.0 + float(q) * (n - 1)
+            for rank in sorted({math.floor(h), math.ceil(h)}):
+                offset = 0
+                for part, rows in ranges:
+                    if offset < rank <= offset + rows:
+                        wanted.setdefault((part, cid), []).append((rank - offset, q_idx, h, rank))
+                        break
+                    offset += rows
+    hits = nums.mapInPandas(_rank_picker(wanted), "cid int, q_idx int, h double, rank_wanted long, num double")
     value = _lerp(F.col("lo_x"), F.col("hi_x"), F.col("h") - F.floor("h"))
     picked = hits.groupBy("cid", "q_idx", "h").agg(
         F.min_by("num", "rank_wanted").alias("lo_x"), F.max_by("num", "rank_wanted").alias("hi_x")
