@@ -102,11 +102,16 @@ def recent_reports(audit: DataFrame, dataset: str, table_name: str, limit: int =
 
 
 def finding_counts_daily(runs: DataFrame) -> DataFrame:
-    """Findings and runs per table, UTC day, finding type and severity."""
-    flat = audit_findings(runs).withColumn("dt", utc_date("created_ts"))
+    """Findings and runs per table, UTC day, finding type and severity.
+
+    A run is a distinct audit row; it is identified in the shuffle by a
+    SHA-256 digest of the whole row rather than the row itself, whose
+    explanation text can run to thousands of characters.
+    """
+    digest = F.sha2(F.to_json(F.struct(*AUDIT_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    flat = audit_findings(runs.withColumn("run_digest", digest)).withColumn("dt", utc_date("created_ts"))
     keys = ["dataset", "table_name", "dt", "anomaly_type", "severity"]
-    run_identity = [c for c in AUDIT_COLUMNS if c not in ("dataset", "table_name")]
-    per_run = flat.groupBy(*keys, *run_identity).agg(F.count(F.lit(1)).alias("n"))
+    per_run = flat.groupBy(*keys, "run_digest").agg(F.count(F.lit(1)).alias("n"))
     return per_run.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("findings"), F.count(F.lit(1)).cast("long").alias("runs")
     )

@@ -50,11 +50,7 @@ def audit_runs(audit: DataFrame) -> DataFrame:
 def audit_findings(runs: DataFrame) -> DataFrame:
     """One row per finding of each run, ``position`` 1-based in detection order."""
     return runs.select(
-        "dataset",
-        "table_name",
-        "run_id",
-        "created_ts",
-        *[c for c in AUDIT_COLUMNS if c not in ("dataset", "table_name", "run_id")],
+        *[c for c in runs.columns if c != "findings"],
         F.posexplode("findings").alias("pos0", "f"),
     ).select(
         "*",
