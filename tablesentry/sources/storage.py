@@ -94,8 +94,9 @@ class VersionedTable:
     def append_new(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows of ``df`` whose ``key`` is not stored yet; return what was appended.
 
-        The rows to write are materialised before writing, so the comparison
-        and the write see the same table state.
+        The stored files are listed once, when the comparison is planned, so a
+        retried task compares against the same table state and the files this
+        write adds are never part of the comparison.
         """
         spark = df.sparkSession
         if not self.exists(spark):
@@ -103,9 +104,5 @@ class VersionedTable:
             return df
         current = self.read(spark)
         fresh = df.join(current.select(*key).distinct(), list(key), "left_anti")
-        from ..session import shared_dir
-
-        shared_dir(spark)
-        fresh = fresh.checkpoint(eager=True)
         self.append(fresh)
         return fresh
