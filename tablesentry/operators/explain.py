@@ -148,6 +148,11 @@ def explain_batch(
     failed); without it, or where a reply is missing, runs with findings get
     the fixed-layout text.
     """
+    return with_explanation(runs, key_cols, replies).select(*key_cols, "explanation", "source")
+
+
+def with_explanation(runs: DataFrame, key_cols: Sequence[str], replies: DataFrame | None = None) -> DataFrame:
+    """``runs`` with ``explanation`` and ``source`` added (see ``explain_batch``)."""
     base = runs
     if replies is not None:
         base = base.join(replies.select(*key_cols, "reply"), list(key_cols), "left")
@@ -155,7 +160,7 @@ def explain_batch(
         base = base.withColumn("reply", F.lit(None).cast("string"))
     has = F.size("findings") > 0
     return base.select(
-        *key_cols,
+        *runs.columns,
         F.when(~has, all_clear_text())
         .when(F.col("reply").isNotNull(), F.col("reply"))
         .otherwise(rules_text())

@@ -173,8 +173,7 @@ def explain_runs(
         else:
             shared_dir(runs.sparkSession)
             replies = fresh.checkpoint(eager=True)
-    explained = explain.explain_batch(runs, keys, replies)
-    return runs.join(explained, list(keys))
+    return explain.with_explanation(runs, keys, replies)
 
 
 def audit_records(runs: DataFrame, cfg: CheckConfig) -> DataFrame:
