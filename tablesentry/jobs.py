@@ -122,7 +122,9 @@ def baseline_schema_latest(spark: SparkSession, root: str, run_time: datetime =
 def registry_tables(spark: SparkSession, root: str) -> DataFrame:
     """Distinct registry entries with existence and date-column checks."""
     wh = warehouse(root)
-    return registry.registry_tables(wh.read_named(spark, "monitored_tables"), registry.stored_columns(spark, wh))
+    return registry.registry_tables(
+        wh.read_named(spark, "monitored_tables"), registry.stored_columns(spark, wh), len(wh.qualified_names())
+    )
 
 
 def audit_dedup(spark: SparkSession, root: str) -> DataFrame:

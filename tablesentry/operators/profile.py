@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import TOP_VALUES
+from ..functions.joins import bounded_broadcast
 from ..functions.numbers import round4
 from ..functions.times import instant_literal
 from ..functions.values import is_numeric, key_columns, key_plan, quoted, show_value, type_label
@@ -178,7 +179,7 @@ def column_totals(freq: DataFrame) -> DataFrame:
     )
 
 
-def column_moments(freq: DataFrame, totals: DataFrame) -> DataFrame:
+def column_moments(freq: DataFrame, totals: DataFrame, column_count: int) -> DataFrame:
     """Mean and sample standard deviation per numeric column, unrounded.
 
     Corrected two-pass: the first-pass mean ``m0`` is refined by the mean of
@@ -188,7 +189,7 @@ def column_moments(freq: DataFrame, totals: DataFrame) -> DataFrame:
     dev = F.col("num") - F.col("m0")
     sq = (
         freq.where(F.col("num").isNotNull())
-        .join(F.broadcast(means), "cid")
+        .join(bounded_broadcast(means, column_count), "cid")
         .groupBy("cid")
         .agg(
             F.sum(F.col("cnt") * dev).alias("sum_d"),
@@ -230,7 +231,7 @@ def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[Colu
     for kind, dtype in kinds.items():
         shown = F.when(F.col("kind") == kind, show_value(F.col("num"), F.col("lng"), F.col("txt"), dtype)).otherwise(shown)
     return (
-        top.join(F.broadcast(catalog.select("cid", "kind")), "cid")
+        top.join(bounded_broadcast(catalog.select("cid", "kind"), len(columns)), "cid")
         .groupBy("cid")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("rank"), shown.alias("value")))).alias("ranked"))
         .select("cid", F.transform("ranked", lambda e: e["value"]).alias("top_values"))
@@ -336,7 +337,8 @@ def assemble_profile(
     of small relations.
     """
     totals = column_totals(ranged)
-    moments = column_moments(ranged, totals)
+    width = len(columns)
+    moments = column_moments(ranged, totals, width)
     tops = render_top_values(top_value_keys(ranged, top_k), catalog, columns)
     quart = exact_quantiles(ranged, [0.25, 0.75], ["p25_x", "p75_x"])
     numeric = F.col("is_numeric")
@@ -345,10 +347,10 @@ def assemble_profile(
         return F.when(numeric, round4(F.col(c)))
 
     return (
-        catalog.join(F.broadcast(totals), "cid", "left")
-        .join(F.broadcast(moments), "cid", "left")
-        .join(F.broadcast(tops), "cid", "left")
-        .join(F.broadcast(quart), "cid", "left")
+        catalog.join(bounded_broadcast(totals, width), "cid", "left")
+        .join(bounded_broadcast(moments, width), "cid", "left")
+        .join(bounded_broadcast(tops, width), "cid", "left")
+        .join(bounded_broadcast(quart, width), "cid", "left")
         .select(
             "cid",
             "dataset",
@@ -425,7 +427,7 @@ def profile_tables(
     if samples:
         spark = tables[0][2].sparkSession
         totals = union_counts(spark, [(ds, t, df) for ds, t, df in tables if (ds, t) in samples])
-        prof = prof.join(F.broadcast(totals), ["dataset", "table_name"], "left")
+        prof = prof.join(bounded_broadcast(totals, len(samples)), ["dataset", "table_name"], "left")
         table_rows = F.coalesce(F.col("table_rows"), F.col("row_count"))
     else:
         table_rows = F.col("row_count")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CheckConfig
+from ..functions.joins import bounded_broadcast
 from ..functions.times import iso_text, instant_literal
 from ..operators import alerts, explain
 from ..operators.checks import iqr_anomalies, null_rate_anomalies
@@ -117,7 +118,7 @@ def volume_findings(
     current = (
         profiles.groupBy(*KEYS)
         .agg(F.max("row_count").alias("current_rows"))
-        .join(F.broadcast(dated_keys), KEYS, "left_semi")
+        .join(bounded_broadcast(dated_keys, len(dated)), KEYS, "left_semi")
     )
     ratio = volume_ratio(daily, current, KEYS, cfg.min_volume_days)
     return volume_drift(ratio, cfg.lookback_days, cfg.volume_drop, cfg.volume_spike)
@@ -238,11 +239,14 @@ def channel_outcomes(spark: SparkSession, state: MonitorState, run_id: str) -> D
     return alerts.channel_map(outbox, key)
 
 
-def monitor_result(spark: SparkSession, runs: DataFrame, cfg: CheckConfig, state: MonitorState | None) -> DataFrame:
+def monitor_result(
+    spark: SparkSession, runs: DataFrame, cfg: CheckConfig, state: MonitorState | None, table_count: int = 1
+) -> DataFrame:
     """The per-table result record: counts, findings, explanation, channel outcomes, profile time."""
     empty_map = F.create_map().cast("map<string,boolean>")
     if state is not None:
-        runs = runs.join(F.broadcast(channel_outcomes(spark, state, cfg.run_id)), [*KEYS, "run_id"], "left")
+        outcomes = channel_outcomes(spark, state, cfg.run_id)
+        runs = runs.join(bounded_broadcast(outcomes, table_count), [*KEYS, "run_id"], "left")
     else:
         runs = runs.withColumn("alert_channels", F.lit(None).cast("map<string,boolean>"))
     return runs.select(

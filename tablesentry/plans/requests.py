@@ -23,6 +23,7 @@ from ..config import (
     VOLUME_DROP_RATIO,
     VOLUME_SPIKE_RATIO,
 )
+from ..functions.joins import bounded_broadcast
 from ..functions.times import iso_text, run_id_of, utc_date
 from ..operators.checks import iqr_anomalies, null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
@@ -64,17 +65,18 @@ def day_suffix_counts(tables: Sequence[CheckedTable]) -> DataFrame | None:
     ).join(bounds, TABLE_KEYS)
 
 
-def request_volume(requests: DataFrame, suffix: DataFrame, current: DataFrame) -> DataFrame:
+def request_volume(requests: DataFrame, suffix: DataFrame, current: DataFrame, table_count: int) -> DataFrame:
     """Whole-table volume drift per request, with its own ``as_of`` and lookback."""
     start = F.date_sub(F.col("as_of"), F.col("lookback_days"))
-    keyed = requests.join(F.broadcast(suffix.select(*TABLE_KEYS, "first_dt", "last_dt").distinct()), TABLE_KEYS)
+    bounds = suffix.select(*TABLE_KEYS, "first_dt", "last_dt").distinct()
+    keyed = requests.join(bounded_broadcast(bounds, table_count), TABLE_KEYS)
     keyed = keyed.select(
         *REQ_KEYS,
         "lookback_days",
         F.least(F.greatest(start, F.col("first_dt")), F.date_add("last_dt", 1)).alias("dt"),
     )
     stats = keyed.join(suffix.select(*TABLE_KEYS, "dt", "rows_from", "days_from"), [*TABLE_KEYS, "dt"]).join(
-        F.broadcast(current), TABLE_KEYS
+        bounded_broadcast(current, table_count), TABLE_KEYS
     )
     mean = F.col("rows_from") / F.col("days_from")
     ratio = F.when((F.col("days_from") >= MIN_VOLUME_DAYS) & (mean > 0), F.col("current_rows") / mean)
@@ -121,7 +123,8 @@ def serve_requests(
     for requests whose table exists.
     """
     existing = spark.createDataFrame([(t.dataset, t.table_name) for t in tables], "dataset string, table_name string")
-    reqs = requests.join(F.broadcast(existing), TABLE_KEYS, "left_semi").select(
+    column_count = sum(len(t.df.columns) for t in tables)
+    reqs = requests.join(bounded_broadcast(existing, len(tables)), TABLE_KEYS, "left_semi").select(
         *REQ_KEYS,
         "lookback_days",
         "null_rate_threshold",
@@ -131,18 +134,18 @@ def serve_requests(
     )
     profiles = profile_tables([(t.dataset, t.table_name, t.df) for t in tables], profiled_at)
     nulls = null_rate_anomalies(
-        reqs.join(F.broadcast(profiles), TABLE_KEYS),
+        reqs.join(bounded_broadcast(profiles, column_count), TABLE_KEYS),
         warning=F.col("null_rate_threshold"),
         critical=NULL_RATE_CRITICAL,
         keys=REQ_KEYS,
     )
     iqr_by_table = iqr_anomalies(profiles, IQR_FENCE, keys=TABLE_KEYS)
-    iqr = reqs.select(*REQ_KEYS).join(F.broadcast(iqr_by_table), TABLE_KEYS)
+    iqr = reqs.select(*REQ_KEYS).join(bounded_broadcast(iqr_by_table, column_count), TABLE_KEYS)
     suffix = day_suffix_counts(tables)
     volume = None
     if suffix is not None:
         current = profiles.groupBy(*TABLE_KEYS).agg(F.max("row_count").alias("current_rows"))
-        volume = request_volume(reqs, suffix, current)
+        volume = request_volume(reqs, suffix, current, len(tables))
     findings = number_findings(REQ_KEYS, F.lit(None).cast("string"), nulls, iqr, volume)
     runs = run_rows(findings.drop("run_id"), reqs.select(*REQ_KEYS, "run_id", "received_at"), REQ_KEYS)
     return runs

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from .warehouse import Warehouse
 
 REGISTRY_COLUMNS = "dataset string, table_name string, date_col string, table_exists boolean, date_col_usable boolean"
@@ -29,15 +30,16 @@ def stored_columns(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, table_name string, columns array<string>")
 
 
-def registry_tables(registry: DataFrame, stored: DataFrame) -> DataFrame:
+def registry_tables(registry: DataFrame, stored: DataFrame, stored_count: int) -> DataFrame:
     """Distinct registry entries with existence and date-column checks.
 
     Entries are deduplicated on the exact ``(dataset, table_name)``; when they
     disagree a non-NULL ``date_col`` wins (the least one, if several).
-    ``stored`` is ``stored_columns``: one row per stored table.
+    ``stored`` is ``stored_columns``: one row per stored table, at most
+    ``stored_count`` rows.
     """
     entries = registry.groupBy("dataset", "table_name").agg(F.min("date_col").alias("date_col"))
-    joined = entries.join(F.broadcast(stored), ["dataset", "table_name"], "left")
+    joined = entries.join(bounded_broadcast(stored, stored_count), ["dataset", "table_name"], "left")
     exists = F.col("columns").isNotNull()
     return joined.select(
         "dataset",
@@ -57,7 +59,7 @@ def resolve_registry(spark: SparkSession, registry: DataFrame, warehouse: Wareho
     it to the driver to build one plan per table is bounded by the number of
     monitored tables, never by data volume.
     """
-    rows = registry_tables(registry, stored_columns(spark, warehouse)).orderBy("dataset", "table_name").collect()
+    rows = registry_tables(registry, stored_columns(spark, warehouse), len(warehouse.qualified_names())).orderBy("dataset", "table_name").collect()
     return [
         RegisteredTable(r.dataset, r.table_name, r.date_col, bool(r.table_exists), bool(r.date_col_usable)) for r in rows
     ]
