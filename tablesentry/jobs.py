@@ -67,11 +67,12 @@ def _state(spark: SparkSession, root: str, scope: str) -> mon.MonitorState:
 def _registered(spark: SparkSession, root: str, use_date_cols: bool = True) -> tuple[list, list[mon.CheckedTable]]:
     """Resolved registry entries and the existing tables to check, each once."""
     wh = warehouse(root)
-    entries = registry.resolve_registry(spark, wh.read_named(spark, "monitored_tables"), wh)
+    opened = wh.existing(spark)
+    entries = registry.resolve_registry(spark, wh.read_named(spark, "monitored_tables"), wh, opened)
     tables = []
     for e in entries:
         if e.table_exists:
-            df = wh.read(spark, e.dataset, e.table_name)
+            df = opened[(e.dataset, e.table_name)]
             date_col = e.date_col if (use_date_cols and e.date_col_usable) else None
             tables.append(mon.CheckedTable(e.dataset, e.table_name, df, date_col))
     return entries, tables

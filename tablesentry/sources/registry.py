@@ -22,11 +22,14 @@ class RegisteredTable:
     date_col_usable: bool
 
 
-def stored_columns(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """``(dataset, table_name, columns)`` of every stored monitored table (schema only)."""
-    rows = [
-        (ds, t, [f.name for f in df.schema.fields]) for (ds, t), df in warehouse.existing(spark).items()
-    ]
+def stored_columns(spark: SparkSession, warehouse: Warehouse, opened: dict | None = None) -> DataFrame:
+    """``(dataset, table_name, columns)`` of every stored monitored table (schema only).
+
+    ``opened`` may pass tables the caller already opened, so their files are
+    not listed again.
+    """
+    tables = opened if opened is not None else warehouse.existing(spark)
+    rows = [(ds, t, [f.name for f in df.schema.fields]) for (ds, t), df in tables.items()]
     return spark.createDataFrame(rows, "dataset string, table_name string, columns array<string>")
 
 
@@ -52,14 +55,17 @@ def registry_tables(registry: DataFrame, stored: DataFrame, stored_count: int) -
     )
 
 
-def resolve_registry(spark: SparkSession, registry: DataFrame, warehouse: Warehouse) -> list[RegisteredTable]:
+def resolve_registry(
+    spark: SparkSession, registry: DataFrame, warehouse: Warehouse, opened: dict | None = None
+) -> list[RegisteredTable]:
     """The resolved registry on the driver.
 
     The registry is configuration (one row per monitored table), so bringing
     it to the driver to build one plan per table is bounded by the number of
     monitored tables, never by data volume.
     """
-    rows = registry_tables(registry, stored_columns(spark, warehouse), len(warehouse.qualified_names())).orderBy("dataset", "table_name").collect()
+    stored = stored_columns(spark, warehouse, opened)
+    rows = registry_tables(registry, stored, len(warehouse.qualified_names())).orderBy("dataset", "table_name").collect()
     return [
         RegisteredTable(r.dataset, r.table_name, r.date_col, bool(r.table_exists), bool(r.date_col_usable)) for r in rows
     ]
