@@ -20,6 +20,7 @@ from .functions.times import instant_literal, utc_date
 from .operators import alerts, approx, checks, explain, history, profile, schema_diff, volume
 from .plans import monitor as mon
 from .plans import requests as req
+from .session import shared_dir
 from .sources import audit_log, registry
 from .sources.requests import validate_requests as parse_requests
 from .sources.warehouse import (
@@ -457,8 +458,10 @@ def monitor_requests(spark: SparkSession, root: str) -> DataFrame:
     state = _state(spark, root, "monitor_requests")
     wh = warehouse(root)
     raw = wh.read_named(spark, "monitor_requests")
-    checked = parse_requests(raw)
-    valid = checked.where("valid").join(raw.select("request_id", "received_at"), "request_id")
+    shared_dir(spark)
+    # One row per request, read by every per-request rule: validate once and keep the result.
+    checked = parse_requests(raw).join(raw.select("request_id", "received_at"), "request_id").checkpoint(eager=True)
+    valid = checked.where("valid")
     tables = req.request_tables(wh.existing(spark))
     runs = req.serve_requests(spark, valid, tables, SWEEP.run_time)
     runs = runs.checkpoint(eager=True)

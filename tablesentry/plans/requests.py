@@ -78,27 +78,45 @@ def request_volume(requests: DataFrame, suffix: DataFrame, current: DataFrame, t
     stats = keyed.join(suffix.select(*TABLE_KEYS, "dt", "rows_from", "days_from"), [*TABLE_KEYS, "dt"]).join(
         bounded_broadcast(current, table_count), TABLE_KEYS
     )
-    mean = F.col("rows_from") / F.col("days_from")
-    ratio = F.when((F.col("days_from") >= MIN_VOLUME_DAYS) & (mean > 0), F.col("current_rows") / mean)
+    with_mean = stats.select(
+        *REQ_KEYS, "lookback_days", "current_rows", "days_from", (F.col("rows_from") / F.col("days_from")).alias("mean_daily")
+    )
+    judged = with_mean.select(
+        *REQ_KEYS,
+        "lookback_days",
+        "current_rows",
+        "mean_daily",
+        F.when(
+            (F.col("days_from") >= MIN_VOLUME_DAYS) & (F.col("mean_daily") > 0),
+            F.col("current_rows") / F.col("mean_daily"),
+        ).alias("ratio"),
+    )
     r = F.col("ratio")
-    low, high = r < F.lit(VOLUME_DROP_RATIO), r > F.lit(VOLUME_SPIKE_RATIO)
-    with_ratio = stats.select("*", mean.alias("mean_daily"), ratio.alias("ratio"))
-    lb = F.col("lookback_days").cast("string")
+    flagged = judged.select(
+        "*", (r < F.lit(VOLUME_DROP_RATIO)).alias("low"), (r > F.lit(VOLUME_SPIKE_RATIO)).alias("high")
+    ).where(F.col("low") | F.col("high"))
+    texts = flagged.select(
+        "*",
+        F.format_number("current_rows", 0).alias("rows_txt"),
+        F.format_number("mean_daily", 0).alias("mean_txt"),
+        F.format_number((F.lit(1.0) - r) * 100, 0).alias("drop_txt"),
+        F.format_number(r, 1).alias("spike_txt"),
+        F.col("lookback_days").cast("string").alias("lb_txt"),
+    )
+    low = F.col("low")
     desc = F.when(
         low,
-        F.concat(
-            F.lit("Row count "), F.format_number("current_rows", 0), F.lit(" is "),
-            F.format_number((F.lit(1.0) - r) * 100, 0), F.lit("% under the "), lb,
-            F.lit("-day daily mean of "), F.format_number("mean_daily", 0),
+        F.concat_ws(
+            "", F.lit("Row count "), "rows_txt", F.lit(" is "), "drop_txt", F.lit("% under the "), "lb_txt",
+            F.lit("-day daily mean of "), "mean_txt",
         ),
     ).otherwise(
-        F.concat(
-            F.lit("Row count "), F.format_number("current_rows", 0), F.lit(" is "), F.format_number(r, 1),
-            F.lit("x the "), lb, F.lit("-day daily mean of "), F.format_number("mean_daily", 0),
-            F.lit(", possibly duplicated data"),
+        F.concat_ws(
+            "", F.lit("Row count "), "rows_txt", F.lit(" is "), "spike_txt", F.lit("x the "), "lb_txt",
+            F.lit("-day daily mean of "), "mean_txt", F.lit(", possibly duplicated data"),
         )
     )
-    return with_ratio.where(r.isNotNull() & (low | high)).select(
+    return texts.select(
         *REQ_KEYS,
         F.lit("volume_drift").alias("anomaly_type"),
         F.lit(None).cast("string").alias("column_name"),
