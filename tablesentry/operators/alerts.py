@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from ..config import CHAT_TEXT_LIMIT
 
-OUTBOX_SCHEMA = (
-    "dataset string, table_name string, run_id string, created_at timestamp, channel string, "
-    "subject string, payload string, delivered boolean"
-)
-
 
 def _table() -> Column:
     return F.concat_ws(".", F.col("dataset"), F.col("table_name"))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from ..config import IQR_FENCE, LOW_CARDINALITY_LIMIT, NULL_RATE_CRITICAL, NULL_RATE_WARNING, ZSCORE_THRESHOLD
 from ..functions.numbers import percent_text, plain_fixed
 
-FINDING_COLUMNS = ["anomaly_type", "column_name", "severity", "metric_value", "threshold", "description", "ordinal"]
-
 
 def _pct(x: Column, decimals: int) -> Column:
     return percent_text(x, decimals)

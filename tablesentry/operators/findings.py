@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 
 from ..sources.audit_log import FINDING_JSON_SCHEMA
 
-FINDING_OUT = [
-    "run_id",
-    "position",
-    "check_order",
-    "anomaly_type",
-    "column_name",
-    "severity",
-    "metric_value",
-    "threshold",
-    "description",
-]
 CHECK_NULL_RATE, CHECK_IQR, CHECK_VOLUME, CHECK_SCHEMA_ADDED, CHECK_SCHEMA_REMOVED = 1, 2, 3, 4, 5
 
 

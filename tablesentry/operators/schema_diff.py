@@ -17,16 +17,6 @@ from ..functions.times import instant_literal
 
 TABLE_KEY = ["dataset", "table_name"]
 SNAPSHOT_COLUMNS = ["dataset", "table_name", "captured_at", "ordinal", "column_name", "data_type", "mode"]
-SCHEMA_FINDING_COLUMNS = [
-    "dataset",
-    "table_name",
-    "column_name",
-    "anomaly_type",
-    "severity",
-    "metric_value",
-    "threshold",
-    "description",
-]
 
 
 def baseline_schema_latest(snapshots: DataFrame, run_time: datetime) -> DataFrame:

@@ -20,8 +20,6 @@ from ..config import MIN_VOLUME_DAYS, VOLUME_DROP_RATIO, VOLUME_SPIKE_RATIO
 from ..functions.times import instant_literal, utc_date
 from ..functions.values import quoted
 
-DRIFT_COLUMNS = ["dt", "day_rows", "baseline_days", "baseline_mean", "ratio", "severity", "threshold"]
-
 
 def _day_of(df: DataFrame, date_col: str) -> tuple[Column, bool]:
     dtype = df.schema[date_col].dataType

@@ -29,7 +29,6 @@ AUDIT_SCHEMA = (
     "anomaly_details string, llm_explanation string, created_at string"
 )
 FINDING_JSON_SCHEMA = "array<struct<type:string,col:string,desc:string,severity:string>>"
-RUN_KEY = ["dataset", "table_name", "run_id", "created_at"]
 
 
 def audit_runs(audit: DataFrame) -> DataFrame:

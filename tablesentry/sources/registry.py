@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from ..functions.joins import bounded_broadcast
 from .warehouse import Warehouse
 
-REGISTRY_COLUMNS = "dataset string, table_name string, date_col string, table_exists boolean, date_col_usable boolean"
-
 
 @dataclass(frozen=True)
 class RegisteredTable:

@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_LOOKBACK_DAYS, MAX_LOOKBACK_DAYS, MIN_LOOKBACK_DAYS, NULL_RATE_WARNING
 
-VALIDATED_COLUMNS = [
-    "request_id",
-    "valid",
-    "project_id",
-    "dataset",
-    "table_name",
-    "lookback_days",
-    "null_rate_threshold",
-    "reason",
-]
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
