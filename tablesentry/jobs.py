@@ -54,6 +54,7 @@ GROUP BY c.segment, o.status
 
 
 def warehouse(root: str) -> Warehouse:
+    """The monitored warehouse stored under ``root``."""
     return Warehouse(root, MONITORED_LAYOUT)
 
 
@@ -157,18 +158,22 @@ def profile_extrema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct present values per orders column."""
     return profile_columns(spark, root).select("ordinal", "column_name", "cardinality")
 
 
 def profile_top_values(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent present values per orders column, most frequent first."""
     return profile_columns(spark, root).select("ordinal", "column_name", "top_values")
 
 
 def profile_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample standard deviation per numeric orders column."""
     return profile_columns(spark, root).select("ordinal", "column_name", "mean", "std")
 
 
 def profile_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lower and upper quartile per numeric orders column."""
     return profile_columns(spark, root).select("ordinal", "column_name", "p25", "p75")
 
 
@@ -200,14 +205,17 @@ def profile_table_sampled(
 
 
 def cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values per orders column from one sketch pass."""
     return approx.cardinality_approx(_primary(spark, root))
 
 
 def quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated quartiles per numeric orders column from one sketch pass."""
     return approx.quartiles_approx(_primary(spark, root))
 
 
 def top_values_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated most frequent values per orders column from one sketch pass."""
     return approx.top_values_approx(_primary(spark, root))
 
 
@@ -225,22 +233,27 @@ def profile_append(spark: SparkSession, root: str, run_time: datetime = SWEEP.ru
 
 
 def null_flags(spark: SparkSession, root: str, bound: float = SWEEP.null_warning) -> DataFrame:
+    """Orders columns whose missing share is above the warning bound, with a message."""
     return checks.null_flags(profile.scan_statistics(_primary(spark, root)), bound)
 
 
 def null_rate_anomalies(spark: SparkSession, root: str, warning: float = SWEEP.null_warning) -> DataFrame:
+    """Orders columns graded by missing share (critical at 20%, medium at the warning bound)."""
     return checks.null_rate_anomalies(profile.scan_statistics(_primary(spark, root)), warning, SWEEP.null_critical)
 
 
 def iqr_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric orders columns with extremes outside the IQR fences."""
     return checks.iqr_anomalies(profile_columns(spark, root), SWEEP.iqr_fence)
 
 
 def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric orders columns whose extremes lie over three standard deviations from the mean."""
     return checks.zscore_anomalies(profile_columns(spark, root))
 
 
 def low_cardinality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Orders columns with fewer than five distinct present values."""
     return checks.low_cardinality_flags(profile_columns(spark, root))
 
 
@@ -311,10 +324,12 @@ def _primary_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_added(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
+    """Orders columns that are new since the latest stored capture before the run."""
     return schema_diff.schema_added(_primary_schema(spark, root), _baseline(spark, root, run_time))
 
 
 def schema_removed(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
+    """Orders columns that disappeared since the latest stored capture before the run."""
     return schema_diff.schema_removed(_primary_schema(spark, root), _baseline(spark, root, run_time))
 
 
@@ -324,14 +339,17 @@ def _registered_schemas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_changes(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
+    """Added and removed columns of every registered table against its latest capture."""
     return schema_diff.schema_changes(_registered_schemas(spark, root), _baseline(spark, root, run_time))
 
 
 def schema_type_changes(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
+    """Columns of registered tables whose type changed since their latest capture."""
     return schema_diff.schema_type_changes(_registered_schemas(spark, root), _baseline(spark, root, run_time))
 
 
 def schema_history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Columns added or removed between consecutive stored captures of each table."""
     return schema_diff.schema_history_changes(warehouse(root).read_named(spark, "schema_snapshots"))
 
 
@@ -482,32 +500,39 @@ def _run_keys() -> list:
 
 
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per audit run: findings, critical findings and whether anything was found."""
     return history.report_summary(_runs(spark, root))
 
 
 def anomaly_details(spark: SparkSession, root: str) -> DataFrame:
+    """One row per finding of every audit run, in detection order."""
     return history.anomaly_details(_runs(spark, root))
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The newest audit run of every audited table and its run count."""
     return history.latest_reports(_runs(spark, root))
 
 
 def recent_reports(
     spark: SparkSession, root: str, dataset: str = PRIMARY[0], table_name: str = PRIMARY[1], limit: int = 10
 ) -> DataFrame:
+    """The newest audit rows of one table, ranked from 1."""
     return history.recent_reports(warehouse(root).read_named(spark, "dq_audit_log"), dataset, table_name, limit)
 
 
 def finding_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Findings and runs per table, day, finding type and severity."""
     return history.finding_counts_daily(_runs(spark, root))
 
 
 def explain_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed-layout explanation of every audit run."""
     return explain.explain_rules(_runs(spark, root), _run_keys())
 
 
 def explain_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model prompt for every audit run with findings."""
     return explain.explain_prompt(_runs(spark, root), _run_keys())
 
 
@@ -521,10 +546,12 @@ def explain_batch(spark: SparkSession, root: str, model=None) -> DataFrame:
 
 
 def alert_chat_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Chat alert for every audit run with findings."""
     return alerts.alert_chat_payload(_runs(spark, root), _run_keys())
 
 
 def alert_email_message(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail alert for every audit run with findings."""
     return alerts.alert_email_message(_runs(spark, root), _run_keys())
 
 
