@@ -383,12 +383,20 @@ def findings_all_tables(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP
     return mon.detect_findings(spark, tables, cfg, _baseline(spark, root, cfg.run_time))
 
 
-def monitor_table(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP, model=None) -> DataFrame:
-    """Profile, detect, explain, alert and audit the orders table; one result record."""
+def monitor_table(
+    spark: SparkSession, root: str, cfg: CheckConfig = SWEEP, model=None, senders: dict | None = None
+) -> DataFrame:
+    """Profile, detect, explain, alert and audit the orders table; one result record.
+
+    ``senders`` optionally maps channels to delivery functions of
+    ``(subject, payload)``; their outcomes fill the result's channel map.
+    """
     state = _state(spark, root, "monitor_table")
     table = mon.CheckedTable(*PRIMARY, _primary(spark, root), cfg.date_col)
     runs = mon.run_checks(spark, [table], cfg, model=model, state=state)
     mon.write_side_effects(runs, cfg, state, warehouse(root).read_named(spark, "dq_audit_log"))
+    if senders:
+        mon.deliver_alerts(spark, state, senders, cfg.run_id)
     return mon.monitor_result(spark, runs, cfg, state)
 
 
@@ -555,13 +563,21 @@ def alert_email_message(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_email_message(_runs(spark, root), _run_keys())
 
 
-def alert_outbox(spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
-    """Write one outbox row per run with findings and channel; return the outbox with outcomes."""
+def alert_outbox(
+    spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS, senders: dict | None = None
+) -> DataFrame:
+    """Write one outbox row per run with findings and channel; return the outbox with outcomes.
+
+    With ``senders`` (channel to a function of ``(subject, payload)``), rows
+    without a recorded outcome are delivered and their outcomes recorded.
+    """
     state = _state(spark, root, "alert_outbox")
     runs = _runs(spark, root).withColumn("created_at", F.col("created_ts"))
     keys = ["dataset", "table_name", "run_id", "created_at"]
     rows = alerts.outbox_rows(runs, keys, list(channels))
     state.outbox.append_new(rows, [*keys, "channel"])
+    if senders:
+        mon.deliver_alerts(spark, state, senders)
     outbox = state.outbox.read(spark).select(*keys, "channel", "subject", "payload", "delivered")
     if state.deliveries.exists(spark):
         outbox = alerts.apply_deliveries(outbox, state.deliveries.read(spark), keys)

@@ -8,8 +8,9 @@ sender records each outcome against its row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +110,37 @@ def outbox_rows(runs: DataFrame, keys: Sequence[str | Column], channels: Sequenc
     )
 
 
+SenderFn = Callable[[str | None, str], bool]
+
+
+def send_outbox(pending: DataFrame, key: Sequence[str], senders: Mapping[str, SenderFn]) -> DataFrame:
+    """Deliver pending outbox rows with caller-supplied senders, inside the executors.
+
+    ``senders`` maps a channel to a function of ``(subject, payload)`` that
+    returns whether the delivery succeeded; a raised error counts as a failed
+    delivery. Rows of channels without a sender are left pending. Returns the
+    outcomes: ``key..., channel, delivered``.
+    """
+    channels = list(senders)
+    out_schema = ", ".join(f"{c} {t}" for c, t in pending.select(*key).dtypes) + ", channel string, delivered boolean"
+    columns = [*key, "channel"]
+
+    def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            results = []
+            for channel, subject, payload in zip(pdf["channel"], pdf["subject"], pdf["payload"]):
+                try:
+                    results.append(bool(senders[channel](subject, payload)))
+                except Exception:
+                    results.append(False)
+            out = pdf[columns].copy()
+            out["delivered"] = results
+            yield out
+
+    rows = pending.where(F.col("channel").isin(channels)).select(*key, "channel", "subject", "payload")
+    return rows.mapInPandas(deliver, out_schema)
+
+
 def apply_deliveries(outbox: DataFrame, deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Outbox with the latest recorded outcome per row (``deliveries``: key, channel, delivered, recorded_at)."""
     latest = deliveries.groupBy(*key, "channel").agg(

@@ -228,6 +228,24 @@ def write_side_effects(runs: DataFrame, cfg: CheckConfig, state: MonitorState, s
     state.outbox.append_new(outbox, [*KEYS, "run_id", "channel"])
 
 
+def deliver_alerts(spark: SparkSession, state: MonitorState, senders: dict, run_id: str | None = None) -> None:
+    """Send the outbox rows that have no recorded outcome yet and record each outcome.
+
+    Outcomes are appended with the time they were recorded; the outbox view
+    takes the latest outcome per row. A rerun sends only rows still pending.
+    """
+    if not senders or not state.outbox.exists(spark):
+        return
+    key = [*KEYS, "run_id", "created_at"]
+    outbox = state.outbox.read(spark)
+    if run_id is not None:
+        outbox = outbox.where(F.col("run_id") == F.lit(run_id))
+    if state.deliveries.exists(spark):
+        outbox = outbox.join(state.deliveries.read(spark).select(*key, "channel"), [*key, "channel"], "left_anti")
+    outcomes = alerts.send_outbox(outbox, key, senders)
+    state.deliveries.append(outcomes.withColumn("recorded_at", F.current_timestamp()))
+
+
 def channel_outcomes(spark: SparkSession, state: MonitorState, run_id: str) -> DataFrame:
     """Per run: channel-to-delivery map from the outbox and recorded outcomes."""
     key = [*KEYS, "run_id"]

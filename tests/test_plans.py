@@ -62,3 +62,25 @@ def test_detection_order_and_positions(spark, sf0001):
     assert orders == sorted(orders)
     schema_rows = [r for r in rows if r.anomaly_type == "schema_change"]
     assert all(r.metric_value is None and r.threshold is None for r in schema_rows)
+
+
+def test_senders_record_outcomes_per_channel(spark, sf0001):
+    cfg = CheckConfig(run_time="2027-01-02T06:30:00+00:00", as_of="2027-01-02")
+    calls = spark.sparkContext.accumulator(0)
+
+    def chat(subject, payload):
+        calls.add(1)
+        return json.loads(payload)["text"].startswith("[")
+
+    def mail(subject, payload):
+        # Made-up sender stub: the mail relay is down.
+        calls.add(1)
+        raise ConnectionError("relay unavailable")
+
+    row = jobs.monitor_table(spark, sf0001, cfg, senders={"slack": chat, "email": mail}).first()
+    if row.anomalies_found:
+        assert row.alert_channels == {"slack": True, "email": False}
+        sent = calls.value
+        again = jobs.monitor_table(spark, sf0001, cfg, senders={"slack": chat, "email": mail}).first()
+        assert again.alert_channels == {"slack": True, "email": False}
+        assert calls.value == sent
