@@ -42,7 +42,9 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
             text = " ".join(sentence(1, 25) for _ in range(rng.choice([1, 1, 2, 4, 8])))
             if rng.random() < 0.3:
                 text += f" <a href='/{word()}'>{words(1, 3)}</a> {sentence(2, 9)}"
-            out.append(block(rng.choice(["p"] * 8 + ["blockquote", "h2", "h3", "pre"]), text, main))
+            if rng.random() < 0.2:
+                text = text.rstrip(".?!")
+            out.append(block(rng.choice(["p"] * 8 + ["blockquote", "div", "div", "h2", "h3", "pre"]), text, main))
         if main and rng.random() < 0.2:
             out.append(f"<ul>{''.join(block('li', sentence(2, 15), True) for _ in range(rng.randint(2, 5)))}</ul>")
         if main and rng.random() < 0.15:
