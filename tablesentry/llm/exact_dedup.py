@@ -56,10 +56,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         part = _split(left, width)
         equal = equal.union(part.where("grp is not null and ended").select("uid", "grp"))
 
-    slim = first.select("uid", "id", "n_chars", "sha").join(equal, "uid", "left")
+    # Texts that stand alone get a group of their own, so that they don't meet under one null key.
+    own = F.coalesce("grp", -1 - F.col("uid"))
+    slim = first.select("uid", "id", "n_chars", "sha").join(equal, "uid", "left").withColumn("grp", own)
     rank = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), "id", "uid")
-    best = slim.where("grp is not null").groupBy("grp").agg(F.min(rank).alias("best"), F.count("*").alias("n"))
-    alone = F.col("grp").isNull()
+    best = slim.where("grp >= 0").groupBy("grp").agg(F.min(rank).alias("best"), F.count("*").alias("n"))
+    alone = F.col("grp") < 0
     return slim.join(best, "grp", "left").select(
         "id",
         F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
