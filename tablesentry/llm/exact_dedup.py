@@ -61,6 +61,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     slim = first.select("uid", "id", "n_chars", "sha").join(equal, "uid", "left").withColumn("grp", own)
     rank = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), "id", "uid")
     best = slim.where("grp >= 0").groupBy("grp").agg(F.min(rank).alias("best"), F.count("*").alias("n"))
+    best = stored(best)  # else the join would reuse its partitions, and a large group couldn't be split
     alone = F.col("grp") < 0
     return slim.join(best, "grp", "left").select(
         "id",
