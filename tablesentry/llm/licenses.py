@@ -14,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesentry.functions.joins import bounded_broadcast
+from tablesentry.llm.common import stored
+
 #: Words per shingle.
 SHINGLE = 5
 #: Opening or full text of common notices.
@@ -74,11 +77,11 @@ def license_matches(
     told = notices.select("license", F.xxhash64("license", "text").alias("notice"), F.coalesce("text", F.lit("")).alias("text"))
     told = with_shingles(told.distinct(), F.col("text")).groupBy("license", "notice").agg(F.collect_set("shingle").alias("wanted"))
     told = told.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted")))).cast("int"))
-    known = told.select("span", F.explode("wanted").alias("shingle")).distinct()
+    known = stored(told.select("span", F.explode("wanted").alias("shingle")).distinct())
 
     bands = bands_for(containment / 2 / (2 + containment / 2), missed)
     rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
-    hits = with_shingles(rows.where(F.length("text") > 0), F.col("text")).drop("text").join(known, "shingle")
+    hits = with_shingles(rows.where(F.length("text") > 0), F.col("text")).drop("text").join(bounded_broadcast(known, known.count()), "shingle")
     windows = hits.withColumn("window", F.explode(F.array(F.expr("at div span"), F.expr("at div span - 1"))))
     windows = windows.groupBy("row", "span", "window").agg(
         F.first("id").alias("id"), F.collect_set("shingle").alias("found"), F.min("at").alias("at")
