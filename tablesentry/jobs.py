@@ -47,7 +47,7 @@ PRIMARY = ("ecommerce", "shop_orders")
 SAMPLE_SEED = 42
 # Default caller SQL: order volume and value by customer segment.
 DEFAULT_SQL = """
-SELECT c.segment, o.status, count(*) AS orders, round(sum(o.amount), 2) AS amount
+SELECT c.segment, o.status, count(*) AS orders, round(sum(nullif(o.amount, double('NaN'))), 2) AS amount
 FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
 GROUP BY c.segment, o.status
 """

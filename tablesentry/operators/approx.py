@@ -105,8 +105,9 @@ def top_values_approx(df: DataFrame, k: int = TOP_VALUES, tracked: int = TOP_K_T
     """Estimated ``k`` most frequent present values per column, most frequent first."""
     columns = columns_of(df)
     keyed = df.select(*[_key(quoted(c.name), c.dtype).alias(f"__k{c.ordinal}") for c in columns])
+    # Missing values may take one place of their own, so one more than ``k`` is asked for.
     one = keyed.agg(
-        *[F.expr(f"approx_top_k(__k{c.ordinal}, {int(k)}, {int(tracked)})").alias(f"__t{c.ordinal}") for c in columns]
+        *[F.expr(f"approx_top_k(__k{c.ordinal}, {int(k) + 1}, {int(tracked)})").alias(f"__t{c.ordinal}") for c in columns]
     )
     def renderer(dtype):
         plan = key_plan(dtype)
@@ -129,9 +130,9 @@ def top_values_approx(df: DataFrame, k: int = TOP_VALUES, tracked: int = TOP_K_T
             F.struct(
                 F.lit(c.ordinal).alias("ordinal"),
                 F.lit(c.name).alias("column_name"),
-                F.transform(F.filter(F.col(f"__t{c.ordinal}"), lambda e: e["item"].isNotNull()), shown).alias(
-                    "top_values"
-                ),
+                F.transform(
+                    F.slice(F.filter(F.col(f"__t{c.ordinal}"), lambda e: e["item"].isNotNull()), 1, k), shown
+                ).alias("top_values"),
             )
         )
     return one.select(F.inline(F.array(*entries)))

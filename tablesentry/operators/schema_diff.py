@@ -49,7 +49,7 @@ def schema_added(current: DataFrame, baseline: DataFrame) -> DataFrame:
         .join(has_base, TABLE_KEY, "left_semi")
         .join(baseline.select(*TABLE_KEY, "column_name"), [*TABLE_KEY, "column_name"], "left_anti")
     )
-    return _finding(added, "medium", "Column '", "' is new since the baseline schema; check downstream models")
+    return _finding(added, "medium", "Column '", "' was added after the stored capture")
 
 
 def schema_removed(current: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def schema_removed(current: DataFrame, baseline: DataFrame) -> DataFrame:
         .join(has_current, TABLE_KEY, "left_semi")
         .join(current.select(*TABLE_KEY, "column_name"), [*TABLE_KEY, "column_name"], "left_anti")
     )
-    return _finding(removed, "critical", "Column '", "' disappeared since the baseline schema; downstream queries may break")
+    return _finding(removed, "critical", "Column '", "' of the stored capture no longer exists")
 
 
 def schema_changes(current: DataFrame, baseline: DataFrame) -> DataFrame:

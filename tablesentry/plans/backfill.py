@@ -82,7 +82,9 @@ def backfill_audit(
         ).alias("description"),
     )
     findings = number_findings(DAY_KEYS, F.lit(None).cast("string"), nulls, None, volume)
-    days = counts.where(in_span).select("dataset", "table_name", "dt").distinct()
+    # Every day of the span is checked, days without rows too.
+    named = spark.createDataFrame([(t.dataset, t.table_name) for t in dated], "dataset string, table_name string")
+    days = named.distinct().select("*", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("dt"))
     checked = days.select(*DAY_KEYS, run_id_of(_sweep_time()).alias("run_id"), _sweep_time().alias("run_ts"))
     runs = run_rows(findings.drop("run_id"), checked, DAY_KEYS)
     with_text = runs.where(F.size("findings") > 0).select("*", explain.rules_text().alias("explanation"))

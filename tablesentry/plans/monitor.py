@@ -216,16 +216,20 @@ def run_checks(
 
 
 def write_side_effects(runs: DataFrame, cfg: CheckConfig, state: MonitorState, seed_audit: DataFrame | None) -> None:
-    """Append audit rows and outbox rows for the runs with findings (idempotent on rerun)."""
-    if seed_audit is not None:
-        ensure_audit_table(state.audit, seed_audit)
-    append_audit_records(state.audit, audit_records(runs, cfg))
+    """Append outbox rows, then audit rows, for the runs with findings (idempotent on rerun).
+
+    The audit row comes last, as the mark that a table is done: a rerun after a stop
+    between the two still writes the alerts that are missing.
+    """
     outbox = alerts.outbox_rows(
         runs.withColumn("llm_explanation", F.col("explanation")).withColumn("created_at", instant_literal(cfg.run_time)),
         [*KEYS, "run_id", "created_at"],
         list(cfg.channels),
     )
     state.outbox.append_new(outbox, [*KEYS, "run_id", "channel"])
+    if seed_audit is not None:
+        ensure_audit_table(state.audit, seed_audit)
+    append_audit_records(state.audit, audit_records(runs, cfg))
 
 
 def deliver_alerts(spark: SparkSession, state: MonitorState, senders: dict, run_id: str | None = None) -> None:

@@ -16,10 +16,12 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "v"
 
@@ -64,7 +66,12 @@ class VersionedTable:
         path = self.current_path(spark)
         if path is None:
             raise LookupError(f"no committed version under {self.root}")
-        return spark.read.parquet(path)
+        described = f"{path}.schema.json"
+        fs, hpath = _fs(spark, described)
+        if not fs.exists(hpath):
+            return spark.read.parquet(path)
+        schema = StructType.fromJson(json.loads(spark.read.text(described, wholetext=True).first()[0]))
+        return spark.read.schema(schema).parquet(path)
 
     def _next_path(self, spark: SparkSession) -> str:
         versions = self._versions(spark)
@@ -72,8 +79,16 @@ class VersionedTable:
         return f"{self.root.rstrip('/')}/{_PREFIX}{nxt:06d}"
 
     def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version; it becomes current when its job commits."""
+        """Write ``df`` as the next version; it becomes current when its job commits.
+
+        The schema is kept beside the data: a partitioned write of no rows leaves no file to
+        read it from, and partition values that look like numbers stay text.
+        """
         path = self._next_path(df.sparkSession)
+        fs, hpath = _fs(df.sparkSession, f"{path}.schema.json")
+        out = fs.create(hpath, True)
+        out.write(bytearray(df.schema.json(), "utf-8"))
+        out.close()
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

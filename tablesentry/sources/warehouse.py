@@ -133,20 +133,14 @@ def sample_table(df: DataFrame, fraction: float, cap: int, seed: int) -> DataFra
     """A repeatable row sample of about ``fraction`` of the rows, at most ``cap`` rows.
 
     Each row is kept independently with probability ``fraction`` (so repeated
-    stored rows are drawn independently). When ``fraction`` of the table would
-    exceed ``cap``, the keep probability is lowered to just above
-    ``cap / rows`` and a seeded random order picks exactly ``cap`` of the
-    drawn rows: a uniform subset of the same size the plain cap would give,
-    while only about ``cap`` candidates ever reach the final ordering task.
+    stored rows are drawn independently), lowered to just above ``cap / rows`` for
+    large tables; then a seeded random order cuts the drawn rows at ``cap``. So
+    only about ``cap`` candidates ever reach the final ordering task.
     The same seed, input and file layout give the same rows.
     """
     rows = df.count()
-    expected = fraction * rows
-    if expected + 6 * expected**0.5 + 100 <= cap:
-        # The cap cannot bind: a plain sample keeps the table's partitioning.
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     # Six standard deviations of headroom: fewer than cap candidates is practically impossible.
-    keep = min(fraction, (cap + 6 * cap**0.5 + 100) / rows)
+    keep = min(fraction, (cap + 6 * cap**0.5 + 100) / max(rows, 1))
     order_col = "__sample_order"
     return (
         df.sample(withReplacement=False, fraction=keep, seed=seed)

@@ -12,50 +12,34 @@ from hypothesis import strategies as st
 
 from tablesentry.operators.approx import cardinality_approx, quartiles_approx, top_values_approx
 from tablesentry.operators.checks import null_flags
+from tablesentry.operators.approx import top_values_approx
 from tablesentry.operators.profile import profile_columns, profile_tables, scan_statistics
 
 
-def _orders_frame(spark, null_frac: float):
-    """500 seeded rows made up for the test: id, normal amount, customer id with missing values, status."""
-    rng = np.random.default_rng(42)
-    n = 500
-    customer = rng.choice(["c1", "c2", "c3", "c4"], n).astype(object)
-    customer[rng.random(n) < null_frac] = None
-    pdf = pd.DataFrame(
-        {
-            "order_id": np.arange(n, dtype="int64"),
-            "amount": rng.normal(50, 15, n),
-            "customer_id": customer,
-            "status": rng.choice(["paid", "refund", "pending"], n),
-        }
-    )
-    return spark.createDataFrame(pdf, "order_id long, amount double, customer_id string, status string")
+def _campaigns(spark):
+    """Ten made-up campaign rows with figures that can be worked out by hand."""
+    spend = [4.0, None, 1.0, 3.0, 2.0, None, 5.0, None, 7.0, 6.0]
+    channel = ["video", "video", "social", None, "video", "email", "social", "email", "search", "video"]
+    rows = [(900 + i, s, c) for i, (s, c) in enumerate(zip(spend, channel, strict=True))]
+    return spark.createDataFrame(rows, "campaign_id long, spend double, channel string")
 
 
 def _by_name(df):
     return {r.column_name: r for r in df.collect()}
 
 
-def test_numeric_columns_get_statistics_and_text_columns_do_not(spark):
-    prof = _by_name(profile_columns(_orders_frame(spark, 0.0)))
-    amount, status = prof["amount"], prof["status"]
-    assert None not in (amount.mean, amount.std, amount.p25, amount.p75)
-    assert amount.null_rate == 0
-    assert status.mean is None and status.p25 is None
-    assert status.cardinality == 3
-    assert len(status.top_values) == 3
-
-
-def test_null_rate_of_partly_missing_column(spark):
-    prof = _by_name(profile_columns(_orders_frame(spark, 0.2)))
-    assert 0.15 < prof["customer_id"].null_rate < 0.25
+def test_statistics_worked_out_by_hand(spark):
+    prof = _by_name(profile_columns(_campaigns(spark)))
+    spend, channel = prof["spend"], prof["channel"]
+    assert (spend.null_rate, spend.cardinality, spend.mean, spend.min_val, spend.max_val) == (0.3, 7, 4.0, 1.0, 7.0)
+    assert (spend.p25, spend.p75, spend.std) == (2.5, 5.5, 2.1602)
+    assert (channel.null_rate, channel.cardinality, channel.mean, channel.p25) == (0.1, 4, None, None)
+    assert channel.top_values[0] == "video" and set(channel.top_values) == {"video", "social", "email", "search"}
 
 
-def test_null_flags_flag_missing_values_only_when_present(spark):
-    dirty = null_flags(scan_statistics(_orders_frame(spark, 0.3))).collect()
-    assert [r.column_name for r in dirty] == ["customer_id"]
-    assert "%" in dirty[0].message
-    assert null_flags(scan_statistics(_orders_frame(spark, 0.0))).count() == 0
+def test_flags_name_each_column_with_missing_values(spark):
+    flags = {r.column_name: r.message for r in null_flags(scan_statistics(_campaigns(spark))).collect()}
+    assert set(flags) == {"spend", "channel"} and "30" in flags["spend"]
 
 
 def test_quartiles_interpolate_linearly(spark):
@@ -109,7 +93,7 @@ def test_tied_frequencies_list_five_values_in_count_order(spark):
 
 
 def test_tables_profiled_together_match_alone(spark):
-    a = _orders_frame(spark, 0.1)
+    a = _campaigns(spark)
     b = spark.createDataFrame([(1, "x"), (2, None)], "id int, label string")
     together = profile_tables([("s", "orders", a), ("s", "labels", b)], "2027-01-01T06:30:00+00:00")
     alone = profile_columns(a)
@@ -178,3 +162,9 @@ def test_approximate_operators_stay_within_bounds(spark):
     for value in top:
         assert counts[int(value)] >= f5 - 0.005 * n
     assert json.dumps(top)
+
+
+def test_estimated_top_values_do_not_count_missing_ones(spark):
+    values = [None] * 9 + [v for v in "abcdef" for _ in range("fedcba".index(v) + 1)]
+    top = top_values_approx(spark.createDataFrame([(v,) for v in values], "v string")).first().top_values
+    assert top == ["a", "b", "c", "d", "e"]

@@ -21,6 +21,10 @@ BODIES = [
     (15, '[1, 2]'),
     (16, '{"project_id":"p","dataset":"ecommerce","table":7}'),
     (17, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders","lookback_days":true}'),
+    (18, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"} and more'),
+    (19, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"}{"table":"x"}'),
+    (20, ' {"project_id":"p","dataset":"ecommerce","table":"shop_orders"}\n'),
+    (21, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"}, {}'),
 ]
 
 
@@ -28,7 +32,7 @@ def test_validation(spark):
     df = spark.createDataFrame(BODIES, "request_id long, body string")
     got = {r.request_id: r for r in validate_requests(df).collect()}
     valid = {k for k, r in got.items() if r.valid}
-    assert valid == {1, 2, 3, 4, 9, 12}
+    assert valid == {1, 2, 3, 4, 9, 12, 20}
     assert (got[1].lookback_days, got[1].null_rate_threshold) == (7, 0.05)
     assert (got[2].lookback_days, got[2].null_rate_threshold) == (14, 0.2)
     assert got[3].lookback_days == 3 and got[4].lookback_days == 7 and got[9].null_rate_threshold == 0.1
@@ -37,4 +41,4 @@ def test_validation(spark):
         assert got[k].reason == "lookback_days" and got[k].table_name is None
     assert got[8].reason == "null_rate_threshold"
     assert got[10].reason == "table" and got[11].reason == "table" and got[16].reason == "table"
-    assert got[14].reason == "body" and got[15].reason == "body"
+    assert {got[k].reason for k in (14, 15, 18, 19, 21)} == {"body"}

@@ -27,23 +27,11 @@ PROFILE = (
 )
 
 
-def _profile(spark, email_rate):
-    """A hand-written profile of a 10,000-row orders table."""
-    rows = [
-        (1, "order_id", 0.0, 100, None, None, None, None, None, None),
-        (2, "amount", 0.0, 100, 50.0, 10.0, 5.0, 95.0, 40.0, 60.0),
-        (3, "email", email_rate, 100, None, None, None, None, None, None),
-    ]
-    return spark.createDataFrame(rows, PROFILE)
-
-
-def test_null_severity(spark):
-    def graded(rate):
-        return [(r.column_name, r.severity, r.threshold) for r in null_rate_anomalies(_profile(spark, rate)).collect()]
-
-    assert graded(0.25) == [("email", "critical", 0.2)]
-    assert graded(0.10) == [("email", "medium", 0.05)]
-    assert graded(0.0) == []
+def test_missing_shares_are_graded_per_column(spark):
+    shares = {"sku": 0.0, "weight_kg": 0.0712, "category": 0.6, "stock": 0.011}
+    rows = [(i, name, share, 7, *[None] * 6) for i, (name, share) in enumerate(shares.items(), 1)]
+    found = null_rate_anomalies(spark.createDataFrame(rows, PROFILE)).collect()
+    assert [(r.column_name, r.severity, r.threshold) for r in found] == [("weight_kg", "medium", 0.05), ("category", "critical", 0.2)]
 
 
 def test_null_bounds_are_inclusive_and_flags_strict(spark):
@@ -58,10 +46,15 @@ def test_null_bounds_are_inclusive_and_flags_strict(spark):
     assert "5.0%" in message
 
 
-def test_iqr_finding_on_hand_profile(spark):
-    rows = iqr_anomalies(_profile(spark, 0.0)).collect()
-    assert [(r.column_name, r.severity, r.metric_value, r.threshold) for r in rows] == [("amount", "low", 95.0, 90.0)]
-    assert "10.00" in rows[0].description and "90.00" in rows[0].description
+def _weights():
+    """Profile row of a made-up column with quartiles 12 and 20, so fences at 0 and 32."""
+    return (4, "weight_kg", 0.1, 60, 15.0, 4.0, 9.0, 37.0, 12.0, 20.0)
+
+
+def test_value_above_the_upper_fence(spark):
+    rows = iqr_anomalies(spark.createDataFrame([_weights()], PROFILE)).collect()
+    assert [(r.column_name, r.severity, r.metric_value, r.threshold) for r in rows] == [("weight_kg", "low", 37.0, 32.0)]
+    assert "0.00" in rows[0].description and "32.00" in rows[0].description
 
 
 def test_iqr_edges(spark):
@@ -78,9 +71,9 @@ def test_iqr_edges(spark):
 
 
 def test_zscore_and_low_cardinality(spark):
-    prof = _profile(spark, 0.0)
+    prof = spark.createDataFrame([_weights()], PROFILE)
     z = {r.column_name: r for r in zscore_anomalies(prof).collect()}
-    assert set(z) == {"amount"} and z["amount"].z_high == 4.5
+    assert set(z) == {"weight_kg"} and z["weight_kg"].z_high == 5.5
     rows = [(1, "a", 0.0, 0, None, None, None, None, None, None), (2, "b", 0.0, 4, None, None, None, None, None, None)]
     rows.append((3, "c", 0.0, 6, None, None, None, None, None, None))
     low = {r.column_name for r in low_cardinality_flags(spark.createDataFrame(rows, PROFILE)).collect()}

@@ -19,3 +19,13 @@ def test_append_new_is_idempotent_and_replace_switches_version(spark):
     table.replace(table.read(spark).where("k > 2"))
     assert sorted(r.k for r in table.read(spark).collect()) == [3, 4]
     assert table.current_path(spark).endswith("v000002")
+
+
+def test_a_partitioned_table_without_rows_can_be_read(spark):
+    table = VersionedTable(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table", partition_by=("ds",))
+    none = spark.createDataFrame([], "ds string, k int")
+    table.append_new(none, ["ds", "k"])
+    table.append_new(none, ["ds", "k"])
+    assert table.read(spark).count() == 0
+    table.append_new(spark.createDataFrame([("007", 1)], "ds string, k int"), ["ds", "k"])
+    assert [(r.ds, r.k) for r in table.read(spark).collect()] == [("007", 1)]
