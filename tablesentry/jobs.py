@@ -159,22 +159,22 @@ def profile_extrema(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct present values per orders column."""
-    return profile_columns(spark, root).select("ordinal", "column_name", "cardinality")
+    return profile.value_profile(_primary(spark, root)).select("ordinal", "column_name", "cardinality")
 
 
 def profile_top_values(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent present values per orders column, most frequent first."""
-    return profile_columns(spark, root).select("ordinal", "column_name", "top_values")
+    return profile.value_profile(_primary(spark, root)).select("ordinal", "column_name", "top_values")
 
 
 def profile_moments(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample standard deviation per numeric orders column."""
-    return profile_columns(spark, root).select("ordinal", "column_name", "mean", "std")
+    return profile.number_profile(_primary(spark, root), quartiles=False).select("ordinal", "column_name", "mean", "std")
 
 
 def profile_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact lower and upper quartile per numeric orders column."""
-    return profile_columns(spark, root).select("ordinal", "column_name", "p25", "p75")
+    return profile.number_profile(_primary(spark, root)).select("ordinal", "column_name", "p25", "p75")
 
 
 def profile_table(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
@@ -201,7 +201,10 @@ def profile_table_sampled(
 ) -> DataFrame:
     """Profile from a repeatable 10% sample capped at 100,000 rows; row_count is the whole table."""
     df = _primary(spark, root)
-    return profile.profile_table(df, *PRIMARY, run_time, sample=draw_sample(df, SAMPLE_FRACTION, SAMPLE_CAP, seed))
+    shared_dir(spark)
+    # Every statistic reads the sample: draw it once.
+    sample = draw_sample(df, SAMPLE_FRACTION, SAMPLE_CAP, seed).checkpoint(eager=True)
+    return profile.profile_table(df, *PRIMARY, run_time, sample=sample)
 
 
 def cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -244,17 +247,17 @@ def null_rate_anomalies(spark: SparkSession, root: str, warning: float = SWEEP.n
 
 def iqr_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Numeric orders columns with extremes outside the IQR fences."""
-    return checks.iqr_anomalies(profile_columns(spark, root), SWEEP.iqr_fence)
+    return checks.iqr_anomalies(profile.number_profile(_primary(spark, root)), SWEEP.iqr_fence)
 
 
 def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Numeric orders columns whose extremes lie over three standard deviations from the mean."""
-    return checks.zscore_anomalies(profile_columns(spark, root))
+    return checks.zscore_anomalies(profile.number_profile(_primary(spark, root), quartiles=False))
 
 
 def low_cardinality_flags(spark: SparkSession, root: str) -> DataFrame:
     """Orders columns with fewer than five distinct present values."""
-    return checks.low_cardinality_flags(profile_columns(spark, root))
+    return checks.low_cardinality_flags(profile.value_profile(_primary(spark, root)))
 
 
 def _ratio(spark: SparkSession, root: str, as_of: date, lookback_days: int, date_col: str) -> DataFrame:
@@ -489,7 +492,7 @@ def monitor_requests(spark: SparkSession, root: str) -> DataFrame:
     checked = parse_requests(raw).join(raw.select("request_id", "received_at"), "request_id").checkpoint(eager=True)
     valid = checked.where("valid")
     tables = req.request_tables(wh.existing(spark))
-    runs = req.serve_requests(spark, valid, tables, SWEEP.run_time)
+    runs = req.serve_requests(spark, valid, tables)
     runs = runs.checkpoint(eager=True)
     audit_log.ensure_audit_table(state.audit, wh.read_named(spark, "dq_audit_log"))
     audit_log.append_audit_records(state.audit, req.request_audit_records(runs))

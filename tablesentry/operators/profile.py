@@ -1,41 +1,31 @@
 """Column profiling: missing share, distinct count, frequent values, moments, quartiles.
 
-Plan shape, whatever the width or number of the tables:
-
-1. One scan per table. Every row is unpivoted into ``(cid, num, lng, txt)`` keys,
-   where ``cid`` numbers the columns of all profiled tables (see
-   ``functions.values`` for the keys), and counted with one ``groupBy``. Spark combines map-side
-   before the shuffle, so a value holding a third of all rows ships as one row
-   per input partition. The result, the *frequency table*, has one row per
-   distinct value per column plus one row for the missing values.
-2. The frequency table is range-partitioned on its key, tagged with its range
-   number and checkpointed to the shared folder. Every statistic reads this
-   copy, so the table is scanned once and lineage stays short.
-3. Null counts, distinct counts, sums and extrema are partial/final aggregates.
-   Standard deviation is a second pass with the mean joined back (two-pass,
-   numerically stable).
-4. The five most frequent values are a ``row_number() <= 5`` filter, which
-   Spark turns into a partial group limit before the shuffle, so at most
-   ``5 x partitions`` rows per column move.
-5. Exact quartiles are found by rank: the value counts per (range, column)
-   are a small table from which the driver places each wanted rank in its
-   range; as ranges are stored sorted, one scan per range (``mapInPandas``,
-   no shuffle) returns the rows holding those ranks. No task ever holds all
-   values of a column.
-
-Everything that is joined at the end has one row per column.
+Three relations feed a profile, and a job reads only those that it needs:
+
+1. *Missing shares*: one global aggregate per table.
+2. *Number statistics*: the numeric columns as ``(cid, num)`` rows, where ``cid`` numbers the
+   columns of all profiled tables. Count, mean, standard deviation, extrema and a
+   quantile sketch are partial aggregates. Exact quartiles follow by narrowing: the
+   sketch bounds each wanted rank by two values, a further scan counts what lies below and
+   between them, until few enough values remain to rank. Values are never
+   sorted or shuffled as a whole, and no task holds all values of a column.
+3. *Value frequencies*: every value as a ``(cid, num, lng, txt)`` key (see
+   ``functions.values``), counted with one ``groupBy``. Spark combines map-side before the
+   shuffle, so a value holding a third of all rows ships as one row per input partition.
+   Distinct counts and the five most frequent values both read that one shuffle;
+   the ``row_number() <= 5`` filter becomes a group limit per task.
+
+The first two end as one row per column on the driver, so a check that reads them
+many times costs no further scan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +34,22 @@ from ..config import TOP_VALUES
 from ..functions.joins import bounded_broadcast
 from ..functions.numbers import round4
 from ..functions.times import instant_literal
-from ..functions.values import is_numeric, key_columns, key_plan, quoted, show_value, type_label
+from ..functions.values import (
+    is_numeric,
+    key_columns,
+    key_plan,
+    missing,
+    numeric_value,
+    quoted,
+    show_value,
+    type_label,
+)
+from ..sources.warehouse import union_all
+
+# Values left between two bounds before they are ranked; more are narrowed by another scan.
+RANKED_VALUES = 200_000
+# The sketch gives this many evenly spaced quantiles; its error is a tenth of one step.
+SKETCH_STEPS = 200
 
 PROFILE_COLUMNS = [
     "ordinal",
@@ -123,10 +128,7 @@ def value_keys(df: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
     for c in columns:
         num, lng, txt = key_columns(quoted(c.name), c.dtype)
         parts.append(df.select(F.lit(c.cid).alias("cid"), num.alias("num"), lng.alias("lng"), txt.alias("txt")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def value_frequencies(keyed: DataFrame) -> DataFrame:
@@ -134,92 +136,30 @@ def value_frequencies(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("cid", "num", "lng", "txt").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def ranged_frequencies(freq: DataFrame, partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
-    """Range-partition the frequency table on its key, tag each row with its range number.
-
-    The range numbers tie rows to their place in the global order; the table is
-    checkpointed so that every reader sees the same ranges, even after an
-    executor is lost and work is recomputed.
-    """
-    spark = freq.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = [F.col("cid"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()]
-    ranged = (
-        freq.repartitionByRange(n, *key)
-        .sortWithinPartitions(*key)
-        .withColumn("part", F.spark_partition_id())
-    )
-    if checkpoint:
-        from ..session import shared_dir
-
-        shared_dir(spark)
-        # Cache first so the checkpoint write reads the computed ranges instead of recomputing them.
-        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-        saved = ranged.checkpoint(eager=True)
-        ranged.unpersist()
-        return saved
-    return ranged
-
-
 def _present() -> Column:
     return F.col("num").isNotNull() | F.col("lng").isNotNull() | F.col("txt").isNotNull()
 
 
-def column_totals(freq: DataFrame) -> DataFrame:
-    """Per column: rows, missing rows, distinct values, numeric count, sum, min and max."""
-    present = _present()
-    return freq.groupBy("cid").agg(
-        F.sum("cnt").alias("rows"),
-        F.sum(F.when(~present, F.col("cnt")).otherwise(F.lit(0))).alias("missing_rows"),
-        F.count_if(present).alias("cardinality"),
-        F.sum(F.when(F.col("num").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("n"),
-        F.sum(F.col("num") * F.col("cnt")).alias("sum_x"),
-        F.min("num").alias("min_x"),
-        F.max("num").alias("max_x"),
-    )
-
-
-def column_moments(freq: DataFrame, totals: DataFrame, column_count: int) -> DataFrame:
-    """Mean and sample standard deviation per numeric column, unrounded.
-
-    Corrected two-pass: the first-pass mean ``m0`` is refined by the mean of
-    the deviations, which removes the rounding error of a large plain sum.
-    """
-    means = totals.select("cid", "n", F.try_divide(F.col("sum_x"), F.col("n")).alias("m0")).where(F.col("n") > 0)
-    dev = F.col("num") - F.col("m0")
-    sq = (
-        freq.where(F.col("num").isNotNull())
-        .join(bounded_broadcast(means, column_count), "cid")
-        .groupBy("cid")
-        .agg(
-            F.sum(F.col("cnt") * dev).alias("sum_d"),
-            F.sum(F.col("cnt") * dev * dev).alias("sum_d2"),
-        )
-    )
-    n = F.col("n").cast("double")
-    return means.join(sq, "cid", "left").select(
-        "cid",
-        (F.col("m0") + F.col("sum_d") / n).alias("mean_x"),
-        F.sqrt(
-            F.try_divide(F.greatest(F.col("sum_d2") - F.col("sum_d") * F.col("sum_d") / n, F.lit(0.0)), n - 1)
-        ).alias("std_x"),
-    )
+def distinct_counts(freq: DataFrame) -> DataFrame:
+    """``(cid, cardinality)``: distinct present values per column."""
+    return freq.groupBy("cid").agg(F.count_if(_present()).alias("cardinality"))
 
 
 def top_value_keys(freq: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The ``k`` most frequent present keys per column with their rank.
 
-    Ties are broken on the key, so the result is deterministic. Spark applies
-    the ``rank <= k`` limit per task before the shuffle (partial group limit).
+    Ties are broken on the key, so the result is deterministic. Missing values rank last
+    and go afterwards: filtered before, they would give the count another shuffle of its own.
     """
     w = Window.partitionBy("cid").orderBy(
-        F.desc("cnt"), F.col("num").asc_nulls_first(), F.col("lng").asc_nulls_first(), F.col("txt").asc_nulls_first()
-    )
-    return (
-        freq.where(_present())
-        .select("cid", "num", "lng", "txt", "cnt", F.row_number().over(w).alias("rank"))
-        .where(F.col("rank") <= k)
+        F.desc("present"),
+        F.desc("cnt"),
+        F.col("num").asc_nulls_first(),
+        F.col("lng").asc_nulls_first(),
+        F.col("txt").asc_nulls_first(),
     )
+    ranked = freq.withColumn("present", _present()).withColumn("rank", F.row_number().over(w))
+    return ranked.where((F.col("rank") <= k) & F.col("present"))
 
 
 def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
@@ -238,182 +178,248 @@ def render_top_values(top: DataFrame, catalog: DataFrame, columns: Sequence[Colu
     )
 
 
-def _lerp(a: Column, b: Column, t: Column) -> Column:
-    """Linear interpolation in the form NumPy uses (exact at both ends)."""
-    diff = b - a
-    return F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t)
+def missing_counts(df: DataFrame, columns: Sequence[ColumnInfo]) -> DataFrame:
+    """``(cid, rows, missing_rows)`` of one table's columns from one global aggregate."""
+    counted = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(missing(quoted(c.name), c.dtype)).alias(f"missing_{c.cid}") for c in columns],
+    )
+    entries = [F.struct(F.lit(c.cid).alias("cid"), F.col(f"missing_{c.cid}").alias("missing_rows")) for c in columns]
+    return counted.select("rows", F.inline(F.array(*entries))).select("cid", "rows", "missing_rows")
 
 
-def _rank_picker(wanted: dict[tuple[int, int], list[tuple[int, int, float, int]]]):
-    """Per-partition function for ``mapInPandas`` that returns the rows holding wanted ranks.
+def number_values(df: DataFrame, columns: Sequence[ColumnInfo]) -> list[DataFrame]:
+    """The present values of each numeric column as ``(cid, num)`` rows; each branch reads one column."""
+    return [
+        df.select(F.lit(c.cid).alias("cid"), numeric_value(quoted(c.name), c.dtype).alias("num")).where("num is not null")
+        for c in columns
+        if c.numeric
+    ]
 
-    ``wanted`` maps ``(range, cid)`` to ``(rank within the range, quantile
-    index, h, global rank)`` entries. Ranges are stored sorted by key, so a
-    running count along the range (carried over between Arrow batches)
-    locates each wanted rank. Built inside a factory so it ships to the
-    executors by value and needs only NumPy and pandas there.
-    """
-    columns = ["cid", "q_idx", "h", "rank_wanted", "num"]
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        carry_cid, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["part"].iloc[0])
-            cid = pdf["cid"].to_numpy()
-            cnt = pdf["cnt"].to_numpy(dtype="int64")
-            num = pdf["num"].to_numpy()
-            total = np.cumsum(cnt)
-            first = np.r_[True, cid[1:] != cid[:-1]]
-            segment = np.cumsum(first) - 1
-            run = total - (total - cnt)[first][segment]
-            if carry_cid is not None and cid[0] == carry_cid:
-                run[segment == 0] += carry
-            carry_cid, carry = cid[-1], int(run[-1])
-            starts = np.flatnonzero(first)
-            ends = np.r_[starts[1:], len(cid)]
-            for s, e in zip(starts, ends):
-                targets = wanted.get((part, int(cid[s])))
-                if not targets:
-                    continue
-                seg_run = run[s:e]
-                before = seg_run[0] - cnt[s]
-                for local_rank, q_idx, h, rank in targets:
-                    if before < local_rank <= seg_run[-1]:
-                        i = int(np.searchsorted(seg_run, local_rank))
-                        found.append((int(cid[s]), q_idx, h, rank, float(num[s + i])))
-        yield pd.DataFrame(found, columns=columns)
-
-    return pick
-
-
-def exact_quantiles(ranged: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact linear-interpolated quantiles of every numeric column.
-
-    ``ranged`` is the output of ``ranged_frequencies``. For ``n`` values the
-    q-quantile sits at 1-based rank ``h = 1 + q(n-1)`` between the values of
-    ranks ``floor(h)`` and ``ceil(h)``. The value counts per (range, column)
-    form a small table (ranges x columns, bounded by configuration and schema
-    width, never by data); from it the driver works out in which range, and
-    at which rank inside it, each wanted rank lies. One scan over the sorted
-    ranges then returns just those rows, at most four per column.
+
+def _sketch(value: Column) -> Column:
+    steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
+    return F.percentile_approx(value, steps, 10 * SKETCH_STEPS)
+
+
+@dataclass
+class _Bracket:
+    """Two values that enclose the wanted ranks of one column, and the rows below the lower one."""
+
+    cid: int
+    index: int
+    position: float
+    lo: float
+    hi: float
+    below: int = 0
+
+    def narrowed(self, sketch: Sequence[float], skipped: int, between: int) -> None:
+        """Move the bounds to the sketched quantiles around the wanted ranks, one step to spare each way.
+
+        ``sketch`` describes the ``between`` values that follow the first ``skipped`` of the column.
+        """
+        first = math.floor((math.floor(self.position) - skipped) * SKETCH_STEPS / between) - 1
+        last = math.ceil((math.ceil(self.position) - skipped) * SKETCH_STEPS / between) + 1
+        if first >= 0:
+            self.lo = sketch[min(first, SKETCH_STEPS)]
+        if last <= SKETCH_STEPS:
+            self.hi = sketch[max(last, 0)]
+
+
+def _with_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    rows = [(b.cid, b.index, b.lo, b.hi) for b in brackets]
+    bounds = values.sparkSession.createDataFrame(rows, "cid int, q int, lo double, hi double")
+    return values.join(bounded_broadcast(bounds, len(rows)), "cid")
+
+
+def exact_quantiles(
+    values: DataFrame, summaries: Sequence, probs: Sequence[float], ranked_values: int = RANKED_VALUES
+) -> dict[tuple[int, int], float]:
+    """Exact linearly interpolated quantiles: ``(cid, index in probs) -> value``.
+
+    ``summaries`` has ``cid, n, min_x, max_x, sketch`` per column. For ``n`` values the
+    q-quantile sits at 1-based position ``1 + q(n-1)``, between the values of the ranks on either
+    side. Each scan cuts the values in question to about a fiftieth; once at most ``ranked_values``
+    lie strictly between the bounds, they are counted by value and ranked.
     """
-    nums = ranged.where(F.col("num").isNotNull()).select("part", "cid", "num", "cnt")
-    per_range = nums.groupBy("part", "cid").agg(F.sum("cnt").alias("rows")).collect()
-    by_cid: dict[int, list[tuple[int, int]]] = {}
-    for r in per_range:
-        by_cid.setdefault(int(r.cid), []).append((int(r.part), int(r.rows)))
-    wanted: dict[tuple[int, int], list[tuple[int, int, float, int]]] = {}
-    for cid, ranges in by_cid.items():
-        ranges.sort()
-        n = sum(rows for _, rows in ranges)
-        for q_idx, q in enumerate(probs):
-            h = 1.0 + float(q) * (n - 1)
-            for rank in sorted({math.floor(h), math.ceil(h)}):
-                offset = 0
-                for part, rows in ranges:
-                    if offset < rank <= offset + rows:
-                        wanted.setdefault((part, cid), []).append((rank - offset, q_idx, h, rank))
-                        break
-                    offset += rows
-    hits = nums.mapInPandas(_rank_picker(wanted), "cid int, q_idx int, h double, rank_wanted long, num double")
-    value = _lerp(F.col("lo_x"), F.col("hi_x"), F.col("h") - F.floor("h"))
-    picked = hits.groupBy("cid", "q_idx", "h").agg(
-        F.min_by("num", "rank_wanted").alias("lo_x"), F.max_by("num", "rank_wanted").alias("hi_x")
+    brackets, wide = [], []
+    for s in summaries:
+        for i, q in enumerate(probs):
+            b = _Bracket(s.cid, i, 1.0 + float(q) * (s.n - 1), s.min_x, s.max_x)
+            brackets.append(b)
+            if s.n > ranked_values:
+                b.narrowed(s.sketch, 0, s.n)
+                wide.append(b)
+    while wide:
+        num, inside = F.col("num"), (F.col("num") > F.col("lo")) & (F.col("num") < F.col("hi"))
+        counted = _with_brackets(values, wide).groupBy("cid", "q").agg(
+            F.count_if(num < F.col("lo")).alias("below"),
+            F.count_if(num == F.col("lo")).alias("at_lo"),
+            F.count_if(inside).alias("between"),
+            _sketch(F.when(inside, num)).alias("sketch"),
+        )
+        found = {(r.cid, r.q): r for r in counted.collect()}
+        still = []
+        for b in wide:
+            r = found[(b.cid, b.index)]
+            b.below = r.below
+            if r.between > ranked_values:
+                b.narrowed(r.sketch, r.below + r.at_lo, r.between)
+                still.append(b)
+        wide = still
+    if not brackets:
+        return {}
+    by_value = (
+        _with_brackets(values, brackets).where("num between lo and hi").groupBy("cid", "q", "num").agg(F.count("*").alias("cnt"))
     )
-    return picked.groupBy("cid").agg(
-        *[F.max(F.when(F.col("q_idx") == i, value)).alias(name) for i, name in enumerate(names)]
+    ends = values.sparkSession.createDataFrame(
+        [(b.cid, b.index, math.floor(b.position) - b.below, math.ceil(b.position) - b.below) for b in brackets],
+        "cid int, q int, first long, last long",
     )
+    up_to = F.sum("cnt").over(Window.partitionBy("cid", "q").orderBy("num"))
+    placed = by_value.withColumn("up_to", up_to).join(bounded_broadcast(ends, len(brackets)), ["cid", "q"])
+    hits = placed.groupBy("cid", "q").agg(
+        F.min(F.when(F.col("up_to") >= F.col("first"), F.col("num"))).alias("a"),
+        F.min(F.when(F.col("up_to") >= F.col("last"), F.col("num"))).alias("b"),
+    )
+    ranked = {(r.cid, r.q): (r.a, r.b) for r in hits.collect()}
+    return {(b.cid, b.index): _lerp(*ranked[(b.cid, b.index)], b.position % 1) for b in brackets}
+
+
+def _lerp(a: float, b: float, t: float) -> float:
+    """Linear interpolation in the form NumPy uses (exact at both ends)."""
+    return b - (b - a) * (1 - t) if t >= 0.5 else a + (b - a) * t
 
 
-def assemble_profile(
-    catalog: DataFrame, columns: Sequence[ColumnInfo], ranged: DataFrame, top_k: int = TOP_VALUES
+def number_statistics(
+    spark: SparkSession, values: Sequence[DataFrame], quartiles: bool = True, ranked_values: int = RANKED_VALUES
 ) -> DataFrame:
-    """Join the per-column statistics onto the column catalog and round them.
+    """Mean, sample standard deviation, extrema and quartiles, unrounded: one local row per numeric column."""
+    rows = []
+    if values:
+        numbers = union_all(values)
+        x = F.col("num")
+        sketch = [_sketch(x).alias("sketch")] if quartiles else []
+        summaries = numbers.groupBy("cid").agg(
+            F.count(x).alias("n"),
+            F.avg(x).alias("mean_x"),
+            F.stddev_samp(x).alias("std_x"),
+            F.min(x).alias("min_x"),
+            F.max(x).alias("max_x"),
+            *sketch,
+        ).collect()
+        found = exact_quantiles(numbers, summaries, [0.25, 0.75], ranked_values) if quartiles else {}
+        rows = [
+            (s.cid, s.mean_x, s.std_x, s.min_x, s.max_x, found.get((s.cid, 0)), found.get((s.cid, 1))) for s in summaries
+        ]
+    return spark.createDataFrame(
+        rows, "cid int, mean_x double, std_x double, min_x double, max_x double, p25_x double, p75_x double"
+    )
 
-    Every input here has one row per column, so all joins are broadcast joins
-    of small relations.
-    """
-    totals = column_totals(ranged)
-    width = len(columns)
-    moments = column_moments(ranged, totals, width)
-    tops = render_top_values(top_value_keys(ranged, top_k), catalog, columns)
-    quart = exact_quantiles(ranged, [0.25, 0.75], ["p25_x", "p75_x"])
-    numeric = F.col("is_numeric")
 
-    def stat(c: str) -> Column:
-        return F.when(numeric, round4(F.col(c)))
+def _catalogued(tables: Sequence[tuple[str, str, DataFrame]]) -> list[tuple[DataFrame, list[ColumnInfo]]]:
+    """Each table that has columns, with column ids that are unique across the tables."""
+    found, width = [], 0
+    for dataset, table_name, df in tables:
+        cols = columns_of(df, dataset, table_name, first_cid=width + 1)
+        width += len(cols)
+        if cols:
+            found.append((df, cols))
+    return found
+
 
+def number_profile(df: DataFrame, quartiles: bool = True) -> DataFrame:
+    """``ordinal, column_name, mean, std, min_val, max_val, p25, p75`` of every column; reads numeric columns only."""
+    spark = df.sparkSession
+    columns = columns_of(df)
+    numbers = number_statistics(spark, number_values(df, columns), quartiles)
     return (
-        catalog.join(bounded_broadcast(totals, width), "cid", "left")
-        .join(bounded_broadcast(moments, width), "cid", "left")
-        .join(bounded_broadcast(tops, width), "cid", "left")
-        .join(bounded_broadcast(quart, width), "cid", "left")
-        .select(
-            "cid",
-            "dataset",
-            "table_name",
-            "ordinal",
-            "column_name",
-            "data_type",
-            F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"),
-            round4(F.try_divide(F.col("missing_rows"), F.col("rows").cast("double"))).alias("null_rate"),
-            F.coalesce("cardinality", F.lit(0)).cast("long").alias("cardinality"),
-            F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values"),
-            stat("mean_x").alias("mean"),
-            stat("std_x").alias("std"),
-            stat("min_x").alias("min_val"),
-            stat("max_x").alias("max_val"),
-            stat("p25_x").alias("p25"),
-            stat("p75_x").alias("p75"),
-        )
+        column_catalog(spark, columns)
+        .join(bounded_broadcast(numbers, len(columns)), "cid", "left")
+        .select("ordinal", "column_name", *_number_fields())
+    )
+
+
+def value_profile(df: DataFrame, top_k: int = TOP_VALUES) -> DataFrame:
+    """``ordinal, column_name, cardinality, top_values`` of every column, from one shuffle of its distinct values."""
+    columns = columns_of(df)
+    catalog = column_catalog(df.sparkSession, columns)
+    return _with_values(catalog, value_frequencies(value_keys(df, columns)), catalog, columns, top_k).select(
+        "ordinal", "column_name", *_value_fields()
+    )
+
+
+def _number_fields() -> list[Column]:
+    names = {"mean_x": "mean", "std_x": "std", "min_x": "min_val", "max_x": "max_val", "p25_x": "p25", "p75_x": "p75"}
+    return [round4(F.col(raw)).alias(name) for raw, name in names.items()]
+
+
+def _value_fields() -> list[Column]:
+    return [
+        F.coalesce("cardinality", F.lit(0)).cast("long").alias("cardinality"),
+        F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values"),
+    ]
+
+
+def _with_values(
+    profile: DataFrame, freq: DataFrame, catalog: DataFrame, columns: Sequence[ColumnInfo], top_k: int
+) -> DataFrame:
+    # No broadcast hint for the frequent values: their texts may be long.
+    return profile.join(bounded_broadcast(distinct_counts(freq), len(columns)), "cid", "left").join(
+        render_top_values(top_value_keys(freq, top_k), catalog, columns), "cid", "left"
     )
 
 
 def profile_many(
-    tables: Sequence[tuple[str, str, DataFrame]], top_k: int = TOP_VALUES, partitions: int | None = None
+    tables: Sequence[tuple[str, str, DataFrame]], top_k: int = TOP_VALUES, with_values: bool = True
 ) -> DataFrame:
-    """Profile the columns of several tables in one job.
+    """Profile the columns of several tables in one job, side by side in the result.
 
-    Each table's columns get ids that are unique across the job; the unpivoted
-    rows of all tables share one aggregation, one range partitioning and one
-    checkpoint, so a sweep costs one scan per table and one shuffle in all.
-    Tables with different schemas sit side by side in the result.
+    Without ``with_values`` the result lacks ``cardinality`` and ``top_values`` and is a local
+    relation of one row per column: all that the anomaly rules read, without a shuffle
+    of distinct values.
     """
     if not tables:
         raise ValueError("no tables to profile")
     spark = tables[0][2].sparkSession
-    columns: list[ColumnInfo] = []
-    keyed = []
-    for dataset, table_name, df in tables:
-        cols = columns_of(df, dataset, table_name, first_cid=len(columns) + 1)
-        columns.extend(cols)
-        if cols:
-            keyed.append(value_keys(df, cols))
-    union = keyed[0]
-    for k in keyed[1:]:
-        union = union.unionByName(k)
-    ranged = ranged_frequencies(value_frequencies(union), partitions)
-    return assemble_profile(column_catalog(spark, columns), columns, ranged, top_k)
+    opened = _catalogued(tables)
+    columns = [c for _, cols in opened for c in cols]
+    catalog = column_catalog(spark, columns)
+    counts = union_all(missing_counts(df, cols) for df, cols in opened).collect()
+    counted = spark.createDataFrame(counts, "cid int, rows long, missing_rows long")
+    numbers = number_statistics(spark, [v for df, cols in opened for v in number_values(df, cols)])
+    width = len(columns)
+    out = catalog.join(bounded_broadcast(counted, width), "cid").join(bounded_broadcast(numbers, width), "cid", "left")
+    if with_values:
+        freq = value_frequencies(union_all(value_keys(df, cols) for df, cols in opened))
+        out = _with_values(out, freq, catalog, columns, top_k)
+    return out.select(
+        "dataset",
+        "table_name",
+        "ordinal",
+        "column_name",
+        "data_type",
+        F.col("rows").alias("row_count"),
+        round4(F.try_divide(F.col("missing_rows"), F.col("rows").cast("double"))).alias("null_rate"),
+        *(_value_fields() if with_values else []),
+        *_number_fields(),
+    )
 
 
-def profile_columns(df: DataFrame, top_k: int = TOP_VALUES, partitions: int | None = None) -> DataFrame:
+def profile_columns(df: DataFrame, top_k: int = TOP_VALUES) -> DataFrame:
     """Full profile of every column: one row per column, in schema order.
 
     Statistics are rounded to 4 decimals as the anomaly rules compare them.
     Columns with no present values keep their row: rate 1, cardinality 0, an
     empty list and NULL statistics.
     """
-    return profile_many([("", "", df)], top_k, partitions).select(*PROFILE_COLUMNS)
+    return profile_many([("", "", df)], top_k).select(*PROFILE_COLUMNS)
 
 
 def profile_tables(
     tables: Sequence[tuple[str, str, DataFrame]],
     profiled_at: datetime,
     samples: dict[tuple[str, str], DataFrame] | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Whole-table profiles with table fields on every column row (``TABLE_PROFILE_COLUMNS``).
 
@@ -423,7 +429,7 @@ def profile_tables(
     """
     samples = samples or {}
     profiled = [(ds, t, samples.get((ds, t), df)) for ds, t, df in tables]
-    prof = profile_many(profiled, partitions=partitions)
+    prof = profile_many(profiled)
     if samples:
         spark = tables[0][2].sparkSession
         totals = union_counts(spark, [(ds, t, df) for ds, t, df in tables if (ds, t) in samples])
@@ -443,16 +449,12 @@ def profile_tables(
 
 def union_counts(spark: SparkSession, tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     """``(dataset, table_name, table_rows)`` for each table: one global count each."""
-    parts = [
+    return union_all(
         df.agg(F.count(F.lit(1)).alias("table_rows")).select(
             F.lit(ds).alias("dataset"), F.lit(t).alias("table_name"), "table_rows"
         )
         for ds, t, df in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def profile_table(
@@ -461,11 +463,10 @@ def profile_table(
     table_name: str,
     profiled_at: datetime,
     sample: DataFrame | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Profile of one whole table (or of ``sample``, with ``row_count`` of the whole table)."""
     samples = {(dataset, table_name): sample} if sample is not None else None
-    return profile_tables([(dataset, table_name, df)], profiled_at, samples, partitions)
+    return profile_tables([(dataset, table_name, df)], profiled_at, samples)
 
 
 def scan_statistics(df: DataFrame) -> DataFrame:
@@ -474,8 +475,6 @@ def scan_statistics(df: DataFrame) -> DataFrame:
     The cheap path when no distinct counts or quartiles are needed: partial
     aggregates per task, one row per column after ``inline``.
     """
-    from ..functions.values import missing, numeric_value
-
     columns = columns_of(df)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in columns:
@@ -509,8 +508,6 @@ def column_null_rates_by(df: DataFrame, group: Column, group_name: str) -> DataF
     One aggregation pass: per group the row count and one missing-count per
     column, then unpivoted to one row per group and column.
     """
-    from ..functions.values import missing
-
     columns = columns_of(df)
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(missing(quoted(c.name), c.dtype)).alias(f"__m{c.ordinal}") for c in columns

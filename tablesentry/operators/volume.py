@@ -10,6 +10,7 @@ window holds one row per calendar day, never raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,45 +65,46 @@ def volume_ratio(
 
 def volume_drift(
     ratio: DataFrame,
-    lookback_days: int,
+    lookback_days: int | Column,
     drop: float = VOLUME_DROP_RATIO,
     spike: float = VOLUME_SPIKE_RATIO,
+    keys: Sequence[str] = ("dataset", "table_name"),
 ) -> DataFrame:
-    """Grade the whole-table ratio: below ``drop`` is critical, above ``spike`` is high (both strict)."""
+    """Grade the whole-table ratio: below ``drop`` is critical, above ``spike`` is high (both strict).
+
+    ``lookback_days`` only names the window in the text; it may be a column of ``ratio``.
+    """
     r = F.col("ratio")
-    low, high = r < F.lit(float(drop)), r > F.lit(float(spike))
-    rows_txt = F.format_number(F.col("current_rows"), 0)
-    mean_txt = F.format_number(F.col("mean_daily"), 0)
-    desc = F.when(
-        low,
-        F.concat(
-            F.lit("Row count "),
-            rows_txt,
-            F.lit(" is "),
-            F.format_number((F.lit(1.0) - r) * 100, 0),
-            F.lit(f"% under the {lookback_days}-day daily mean of "),
-            mean_txt,
-        ),
-    ).otherwise(
-        F.concat(
-            F.lit("Row count "),
-            rows_txt,
-            F.lit(" is "),
-            F.format_number(r, 1),
-            F.lit(f"x the {lookback_days}-day daily mean of "),
-            mean_txt,
-            F.lit(", possibly duplicated data"),
-        )
+    days = lookback_days if isinstance(lookback_days, Column) else F.lit(lookback_days)
+    flagged = ratio.where((r < F.lit(float(drop))) | (r > F.lit(float(spike)))).select(
+        "*",
+        (r < F.lit(float(drop))).alias("low"),
+        F.format_number("current_rows", 0).alias("rows_text"),
+        F.format_number("mean_daily", 0).alias("mean_text"),
+        F.format_number((1 - r) * 100, 0).alias("drop_text"),
+        F.format_number(r, 1).alias("factor_text"),
+        days.cast("string").alias("days_text"),
     )
-    keys = [c for c in ("dataset", "table_name") if c in ratio.columns]
-    return ratio.where(r.isNotNull() & (low | high)).select(
-        *keys,
+    low = F.col("low")
+    return flagged.select(
+        *[c for c in keys if c in ratio.columns],
         F.lit("volume_drift").alias("anomaly_type"),
         F.lit(None).cast("string").alias("column_name"),
         F.when(low, F.lit("critical")).otherwise(F.lit("high")).alias("severity"),
         r.alias("metric_value"),
         F.when(low, F.lit(float(drop))).otherwise(F.lit(float(spike))).alias("threshold"),
-        desc.alias("description"),
+        F.concat_ws(
+            "",
+            F.when(low, F.lit("Too few rows: ")).otherwise(F.lit("Too many rows: ")),
+            "rows_text",
+            F.lit(" stored, "),
+            F.when(low, F.concat("drop_text", F.lit("% less than"))).otherwise(F.concat("factor_text", F.lit(" times"))),
+            F.lit(" the mean of "),
+            "mean_text",
+            F.lit(" a day over "),
+            "days_text",
+            F.lit(" days"),
+        ).alias("description"),
     )
 
 

@@ -29,6 +29,7 @@ from ..operators.findings import (
     number_findings,
     run_rows,
 )
+from ..operators.profile import profile_many
 from ..operators.profile import profile_tables as profile_tables_together
 from ..operators.schema_diff import schema_added, schema_removed
 from ..operators.volume import daily_row_counts, volume_drift, volume_ratio
@@ -135,7 +136,11 @@ def detect_findings(
 
     Schema checks run only for tables that have a baseline capture.
     """
-    profiles = profiles if profiles is not None else profile_tables(tables, cfg)
+    profiles = (
+        profiles
+        if profiles is not None
+        else profile_many([(t.dataset, t.table_name, t.df) for t in tables], with_values=False)
+    )
     nulls = null_rate_anomalies(profiles, cfg.null_warning, cfg.null_critical, keys=KEYS)
     iqr = iqr_anomalies(profiles, cfg.iqr_fence, keys=KEYS)
     volume = volume_findings(spark, tables, cfg, profiles)

@@ -10,7 +10,6 @@ table named by most requests still costs one row per request.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,15 +19,13 @@ from ..config import (
     IQR_FENCE,
     MIN_VOLUME_DAYS,
     NULL_RATE_CRITICAL,
-    VOLUME_DROP_RATIO,
-    VOLUME_SPIKE_RATIO,
 )
 from ..functions.joins import bounded_broadcast
 from ..functions.times import iso_text, run_id_of, utc_date
 from ..operators.checks import iqr_anomalies, null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
-from ..operators.profile import profile_tables
-from ..operators.volume import day_counts
+from ..operators.profile import profile_many
+from ..operators.volume import day_counts, volume_drift
 from ..sources.warehouse import union_all
 from .monitor import CheckedTable, explain_runs
 
@@ -91,47 +88,13 @@ def request_volume(requests: DataFrame, suffix: DataFrame, current: DataFrame, t
             F.col("current_rows") / F.col("mean_daily"),
         ).alias("ratio"),
     )
-    r = F.col("ratio")
-    flagged = judged.select(
-        "*", (r < F.lit(VOLUME_DROP_RATIO)).alias("low"), (r > F.lit(VOLUME_SPIKE_RATIO)).alias("high")
-    ).where(F.col("low") | F.col("high"))
-    texts = flagged.select(
-        "*",
-        F.format_number("current_rows", 0).alias("rows_txt"),
-        F.format_number("mean_daily", 0).alias("mean_txt"),
-        F.format_number((F.lit(1.0) - r) * 100, 0).alias("drop_txt"),
-        F.format_number(r, 1).alias("spike_txt"),
-        F.col("lookback_days").cast("string").alias("lb_txt"),
-    )
-    low = F.col("low")
-    desc = F.when(
-        low,
-        F.concat_ws(
-            "", F.lit("Row count "), "rows_txt", F.lit(" is "), "drop_txt", F.lit("% under the "), "lb_txt",
-            F.lit("-day daily mean of "), "mean_txt",
-        ),
-    ).otherwise(
-        F.concat_ws(
-            "", F.lit("Row count "), "rows_txt", F.lit(" is "), "spike_txt", F.lit("x the "), "lb_txt",
-            F.lit("-day daily mean of "), "mean_txt", F.lit(", possibly duplicated data"),
-        )
-    )
-    return texts.select(
-        *REQ_KEYS,
-        F.lit("volume_drift").alias("anomaly_type"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.when(low, F.lit("critical")).otherwise(F.lit("high")).alias("severity"),
-        r.alias("metric_value"),
-        F.when(low, F.lit(VOLUME_DROP_RATIO)).otherwise(F.lit(VOLUME_SPIKE_RATIO)).alias("threshold"),
-        desc.alias("description"),
-    )
+    return volume_drift(judged, F.col("lookback_days"), keys=REQ_KEYS)
 
 
 def serve_requests(
     spark: SparkSession,
     requests: DataFrame,
     tables: Sequence[CheckedTable],
-    profiled_at: datetime,
 ) -> DataFrame:
     """Check every valid request against its table; one run row per checked request.
 
@@ -150,7 +113,7 @@ def serve_requests(
         utc_date("received_at").alias("as_of"),
         run_id_of("received_at").alias("run_id"),
     )
-    profiles = profile_tables([(t.dataset, t.table_name, t.df) for t in tables], profiled_at)
+    profiles = profile_many([(t.dataset, t.table_name, t.df) for t in tables], with_values=False)
     nulls = null_rate_anomalies(
         reqs.join(bounded_broadcast(profiles, column_count), TABLE_KEYS),
         warning=F.col("null_rate_threshold"),
