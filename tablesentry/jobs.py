@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
 from .functions.times import instant_literal, utc_date
 from .operators import alerts, approx, checks, explain, history, profile, schema_diff, volume
+from .plans import cycle
 from .plans import monitor as mon
 from .plans import requests as req
+from .plans.catalog import check_catalog
 from .session import shared_dir
 from .sources import audit_log, registry
 from .sources.requests import validate_requests as parse_requests
@@ -58,8 +60,8 @@ def warehouse(root: str) -> Warehouse:
     return Warehouse(root, MONITORED_LAYOUT)
 
 
-def _primary(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(warehouse(root), spark, *PRIMARY)
+def _primary(spark: SparkSession, root: str, table: tuple[str, str] = PRIMARY) -> DataFrame:
+    return read_table(warehouse(root), spark, *table)
 
 
 def _state(spark: SparkSession, root: str, scope: str) -> mon.MonitorState:
@@ -83,9 +85,9 @@ def _registered(spark: SparkSession, root: str, use_date_cols: bool = True) -> t
 # --- sources -------------------------------------------------------------------------
 
 
-def scan_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored row and column of the orders table, as stored."""
-    return _primary(spark, root)
+def scan_table(spark: SparkSession, root: str, table: tuple[str, str] = PRIMARY) -> DataFrame:
+    """Every stored row and column of one table (by default the orders), as stored."""
+    return _primary(spark, root, table)
 
 
 def sql_query(spark: SparkSession, root: str, sql: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
@@ -142,9 +144,9 @@ def audit_dedup(spark: SparkSession, root: str) -> DataFrame:
 # --- profiles ------------------------------------------------------------------------
 
 
-def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Full statistical profile of every column of the orders table."""
-    return profile.profile_columns(_primary(spark, root))
+def profile_columns(spark: SparkSession, root: str, table: tuple[str, str] = PRIMARY) -> DataFrame:
+    """Full statistical profile of every column of one table (by default the orders)."""
+    return profile.profile_columns(_primary(spark, root, table))
 
 
 def profile_null_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -177,9 +179,11 @@ def profile_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return profile.number_profile(_primary(spark, root)).select("ordinal", "column_name", "p25", "p75")
 
 
-def profile_table(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
-    """Whole-table profile of the orders table with table fields on each column row."""
-    return profile.profile_table(_primary(spark, root), *PRIMARY, run_time)
+def profile_table(
+    spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time, table: tuple[str, str] = PRIMARY
+) -> DataFrame:
+    """Whole-table profile of one table (by default the orders) with table fields on each column row."""
+    return profile.profile_table(_primary(spark, root, table), *table, run_time)
 
 
 def profile_all_tables(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
@@ -228,7 +232,7 @@ def profile_append(spark: SparkSession, root: str, run_time: datetime = SWEEP.ru
     state = _state(spark, root, "profile_append")
     rows = profile_all_tables(spark, root, run_time).withColumn("run_id", F.lit(cfg.run_id))
     ordered = rows.select("dataset", "table_name", "run_id", *[c for c in rows.columns if c not in ("dataset", "table_name", "run_id")])
-    state.profiles.append_new(ordered, ["dataset", "table_name", "run_id"])
+    state.profiles.append_new(ordered, ["dataset", "table_name", "run_id", "ordinal"])
     return state.profiles.read(spark).select(*ordered.columns)
 
 
@@ -315,6 +319,13 @@ def volume_drift_all_tables(
     return volume.volume_drift_daily(counts, as_of, lookback_days, keys=["dataset", "table_name"])
 
 
+def volume_spike_causes(
+    spark: SparkSession, root: str, as_of: date = DRIFT_AS_OF, lookback_days: int = 7, date_col: str = "created_at"
+) -> DataFrame:
+    """For each day with a volume spike of the orders table: real growth, or rows loaded repeatedly."""
+    return volume.volume_spike_causes(_primary(spark, root), date_col, as_of, lookback_days)
+
+
 # --- schema --------------------------------------------------------------------------
 
 
@@ -366,18 +377,24 @@ def schema_snapshot_append(spark: SparkSession, root: str, run_time: datetime =
     current = mon.current_schemas(spark, tables).select(
         "dataset", "table_name", instant_literal(run_time).alias("captured_at"), "ordinal", "column_name", "data_type", "mode"
     )
-    state.snapshots.append_new(current, ["dataset", "table_name", "captured_at"])
+    state.snapshots.append_new(current, ["dataset", "table_name", "captured_at", "ordinal"])
     return state.snapshots.read(spark).select(*schema_diff.SNAPSHOT_COLUMNS)
 
 
 # --- detection and monitoring ----------------------------------------------------------
 
 
-def detect_anomalies(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP) -> DataFrame:
-    """All findings of the orders table in detection order, with the latest stored schema as baseline."""
-    table = mon.CheckedTable(*PRIMARY, _primary(spark, root), cfg.date_col)
+def _checked(spark: SparkSession, root: str, table: tuple[str, str], cfg: CheckConfig) -> mon.CheckedTable:
+    df = _primary(spark, root, table)
+    return mon.CheckedTable(*table, df, cfg.date_col if cfg.date_col in df.columns else None)
+
+
+def detect_anomalies(
+    spark: SparkSession, root: str, cfg: CheckConfig = SWEEP, table: tuple[str, str] = PRIMARY
+) -> DataFrame:
+    """All findings of one table (by default the orders) in detection order, with the latest stored schema as baseline."""
     base = _baseline(spark, root, cfg.run_time)
-    return mon.detect_findings(spark, [table], cfg, base)
+    return mon.detect_findings(spark, [_checked(spark, root, table, cfg)], cfg, base)
 
 
 def findings_all_tables(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP) -> DataFrame:
@@ -387,23 +404,31 @@ def findings_all_tables(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP
 
 
 def monitor_table(
-    spark: SparkSession, root: str, cfg: CheckConfig = SWEEP, model=None, senders: dict | None = None
+    spark: SparkSession,
+    root: str,
+    cfg: CheckConfig = SWEEP,
+    model=None,
+    senders: dict | None = None,
+    table: tuple[str, str] = PRIMARY,
 ) -> DataFrame:
-    """Profile, detect, explain, alert and audit the orders table; one result record.
+    """Profile, detect, explain, alert and audit one table (by default the orders); one result record.
 
     ``senders`` optionally maps channels to delivery functions of
     ``(subject, payload)``; their outcomes fill the result's channel map.
     """
     state = _state(spark, root, "monitor_table")
-    table = mon.CheckedTable(*PRIMARY, _primary(spark, root), cfg.date_col)
-    runs = mon.run_checks(spark, [table], cfg, model=model, state=state)
+    tables = [_checked(spark, root, table, cfg)]
+    profiles = mon.stored_profiles(spark, tables, cfg, state)
+    runs = mon.run_checks(spark, tables, cfg, model=model, state=state, profiles=profiles)
     mon.write_side_effects(runs, cfg, state, warehouse(root).read_named(spark, "dq_audit_log"))
     if senders:
         mon.deliver_alerts(spark, state, senders, cfg.run_id)
     return mon.monitor_result(spark, runs, cfg, state)
 
 
-def _sweep(spark: SparkSession, root: str, cfg: CheckConfig, write: bool, scope: str) -> DataFrame:
+def _sweep(
+    spark: SparkSession, root: str, cfg: CheckConfig, write: bool, scope: str, model=None, senders: dict | None = None
+) -> DataFrame:
     entries, tables = _registered(spark, root)
     audited = None
     state = _state(spark, root, scope) if write else None
@@ -414,16 +439,48 @@ def _sweep(spark: SparkSession, root: str, cfg: CheckConfig, write: bool, scope:
             done_keys = {(r.dataset, r.table_name) for r in done.select("dataset", "table_name").distinct().collect()}
             tables = [t for t in tables if (t.dataset, t.table_name) not in done_keys]
             audited = done
-    runs = mon.run_checks(spark, tables, cfg, state=state) if tables else None
+    runs = mon.run_checks(spark, tables, cfg, model=model, state=state) if tables else None
     if state is not None and runs is not None:
         mon.write_side_effects(runs, cfg, state, None)
+    if state is not None and senders:
+        mon.deliver_alerts(spark, state, senders, cfg.run_id)
     rows = [(e.dataset, e.table_name, e.table_exists) for e in entries]
     return mon.sweep_status(spark, rows, runs, audited, cfg.run_id)
 
 
-def monitor_tables(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP) -> DataFrame:
-    """Daily sweep over the registry: audit and alert each table with findings, once per run."""
-    return _sweep(spark, root, cfg, write=True, scope="monitor_tables")
+def monitor_tables(
+    spark: SparkSession, root: str, cfg: CheckConfig = SWEEP, model=None, senders: dict | None = None
+) -> DataFrame:
+    """Daily sweep over the registry: explain, alert and audit each table with findings, once per run."""
+    return _sweep(spark, root, cfg, write=True, scope="monitor_tables", model=model, senders=senders)
+
+
+def monitor_cycle(
+    spark: SparkSession,
+    root: str,
+    nights: tuple[date, ...] = (date(2027, 1, 1), date(2027, 1, 2)),
+    model=None,
+    senders: dict | None = None,
+) -> DataFrame:
+    """The sweep of successive nights at 06:30 UTC, each over the captures and audit rows that earlier nights wrote."""
+    wh = warehouse(root)
+    state = _state(spark, root, "monitor_cycle")
+    cycle.start_state(spark, state, wh.read_named(spark, "dq_audit_log"), wh.read_named(spark, "schema_snapshots"))
+    _, tables = _registered(spark, root)
+    reports = []
+    for night in nights:
+        cfg = SWEEP.with_(run_time=datetime(night.year, night.month, night.day, 6, 30, tzinfo=UTC), as_of=night)
+        reports.append(cycle.run_night(spark, tables, cfg, state, model, senders))
+    return union_all(reports)
+
+
+def monitor_catalog(
+    spark: SparkSession, root: str, names: tuple[str, ...] | None = None, cfg: CheckConfig = SWEEP
+) -> DataFrame:
+    """Findings of any stored tables, registered or not (by default all), to show which ones need monitoring."""
+    wh = warehouse(root)
+    tables = {name: wh.read_named(spark, name) for name in names or wh.stored_names(spark)}
+    return check_catalog(spark, tables, wh.read_named(spark, "monitored_tables"), cfg)
 
 
 def quality_gate(spark: SparkSession, root: str, cfg: CheckConfig = SWEEP) -> DataFrame:
@@ -500,41 +557,64 @@ def monitor_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- audit history ---------------------------------------------------------------------
+# ``written_by`` names the monitoring job whose own log is read instead of the stored one.
+
 
+def _log(spark: SparkSession, root: str, written_by: str | None) -> DataFrame:
+    """The stored audit log, or with ``written_by`` the log that the job of that name keeps."""
+    if written_by:
+        return audit_log.read_audit_table(_state(spark, root, written_by).audit, spark)
+    return warehouse(root).read_named(spark, "dq_audit_log")
 
-def _runs(spark: SparkSession, root: str) -> DataFrame:
-    return audit_log.audit_runs(warehouse(root).read_named(spark, "dq_audit_log"))
+
+def _runs(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
+    return audit_log.audit_runs(_log(spark, root, written_by))
 
 
 def _run_keys() -> list:
     return ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
 
 
-def report_summary(spark: SparkSession, root: str) -> DataFrame:
+def report_summary(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
     """Per audit run: findings, critical findings and whether anything was found."""
-    return history.report_summary(_runs(spark, root))
+    return history.report_summary(_runs(spark, root, written_by))
 
 
-def anomaly_details(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_details(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
     """One row per finding of every audit run, in detection order."""
-    return history.anomaly_details(_runs(spark, root))
+    return history.anomaly_details(_runs(spark, root, written_by))
 
 
-def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+def latest_reports(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
     """The newest audit run of every audited table and its run count."""
-    return history.latest_reports(_runs(spark, root))
+    return history.latest_reports(_runs(spark, root, written_by))
 
 
 def recent_reports(
-    spark: SparkSession, root: str, dataset: str = PRIMARY[0], table_name: str = PRIMARY[1], limit: int = 10
+    spark: SparkSession,
+    root: str,
+    dataset: str = PRIMARY[0],
+    table_name: str = PRIMARY[1],
+    limit: int = 10,
+    written_by: str | None = None,
 ) -> DataFrame:
     """The newest audit rows of one table, ranked from 1."""
-    return history.recent_reports(warehouse(root).read_named(spark, "dq_audit_log"), dataset, table_name, limit)
+    return history.recent_reports(_log(spark, root, written_by), dataset, table_name, limit)
 
 
-def finding_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+def finding_counts_daily(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
     """Findings and runs per table, day, finding type and severity."""
-    return history.finding_counts_daily(_runs(spark, root))
+    return history.finding_counts_daily(_runs(spark, root, written_by))
+
+
+def finding_incidents(spark: SparkSession, root: str, written_by: str | None = None) -> DataFrame:
+    """Findings that recur run after run as incidents with a start and an end, to tell new problems from known ones."""
+    return history.finding_incidents(_log(spark, root, written_by))
+
+
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of each column's mean, distinct count and missing share since the previous profiled run."""
+    return history.profile_drift(warehouse(root).read_named(spark, "column_profiles"))
 
 
 def explain_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -587,6 +667,17 @@ def alert_outbox(
     return outbox
 
 
+def alert_delivery(spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
+    """Write the outcome of the recorded delivery attempts to each outbox row; return the delivery rate per channel."""
+    wh = warehouse(root)
+    state = _state(spark, root, "alert_delivery")
+    keys = ["dataset", "table_name", "run_id", "created_at"]
+    runs = _runs(spark, root).withColumn("created_at", F.col("created_ts"))
+    attempts = wh.read_named(spark, "alert_attempts").withColumn("created_at", F.col("run_created_at"))
+    state.outbox.replace(alerts.with_attempts(alerts.outbox_rows(runs, keys, list(channels)), attempts, keys))
+    return alerts.delivery_rates(state.outbox.read(spark))
+
+
 def record_deliveries(spark: SparkSession, root: str, outcomes: DataFrame, scope: str = "alert_outbox") -> None:
     """Record delivery outcomes (outbox key, channel, delivered) with the time they were recorded."""
     state = _state(spark, root, scope)

@@ -156,3 +156,24 @@ def channel_map(outbox: DataFrame, key: Sequence[str]) -> DataFrame:
     return outbox.groupBy(*key).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("channel", "delivered")))).alias("alert_channels")
     )
+
+
+def with_attempts(outbox: DataFrame, attempts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Outbox rows with the outcome of all their delivery attempts (``attempts``: key, channel, delivered).
+
+    One success delivers an alert, whatever came before or after; without success or failure it stays open.
+    """
+    outcomes = attempts.groupBy(*key, "channel").agg(F.max("delivered").alias("delivered"))
+    return outbox.drop("delivered").join(outcomes, [*key, "channel"], "left").select(*outbox.columns)
+
+
+def delivery_rates(outbox: DataFrame) -> DataFrame:
+    """Per channel: alerts, how many were delivered, failed and are open, and the delivered share."""
+    done = F.col("delivered")
+    return outbox.groupBy("channel").agg(
+        F.count("*").alias("alerts"),
+        F.count_if(done).alias("delivered_alerts"),
+        F.count_if(~done).alias("failed_alerts"),
+        F.count_if(done.isNull()).alias("open_alerts"),
+        (F.count_if(done) / F.count("*")).alias("delivery_rate"),
+    )

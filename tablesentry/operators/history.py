@@ -8,11 +8,11 @@ aggregation, so a table with a third of all runs is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import utc_date
-from ..sources.audit_log import AUDIT_COLUMNS, audit_findings
+from ..functions.times import parse_instant, utc_date
+from ..sources.audit_log import AUDIT_COLUMNS, FINDING_JSON_SCHEMA, audit_findings
 
 def _run_out() -> list:
     return ["dataset", "table_name", "run_id", F.col("created_ts").alias("created_at")]
@@ -74,8 +74,6 @@ def recent_reports(audit: DataFrame, dataset: str, table_name: str, limit: int =
     partitions of a partitioned log); the top-``limit`` cut keeps at most
     ``limit`` rows per task before the final ordering.
     """
-    from ..functions.times import parse_instant
-
     keyed = audit.where((F.col("dataset") == F.lit(dataset)) & (F.col("table_name") == F.lit(table_name))).select(
         "run_id",
         "anomaly_count",
@@ -115,3 +113,84 @@ def finding_counts_daily(runs: DataFrame) -> DataFrame:
     return per_run.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("findings"), F.count(F.lit(1)).cast("long").alias("runs")
     )
+
+
+def finding_incidents(audit: DataFrame) -> DataFrame:
+    """Problems joined over consecutive runs of a table: one row per unbroken series.
+
+    A problem is a finding's type and column. An incident ends with the table's first run
+    without it (``resolved_at``). The windows hold a few short fields per run and
+    problem, never explanations or finding texts.
+    """
+    table, run = ["dataset", "table_name"], ["dataset", "table_name", "run_id", "created_at"]
+    rows = audit.select(
+        *table,
+        "run_id",
+        parse_instant("created_at").alias("created_at"),
+        F.from_json("anomaly_details", FINDING_JSON_SCHEMA).alias("findings"),
+    )
+    in_order = Window.partitionBy(*table).orderBy("created_at", "run_id")
+    runs = rows.select(*run).distinct().select(
+        *run, F.row_number().over(in_order).alias("nth"), F.lead("created_at").over(in_order).alias("next_at")
+    )
+    problem = ["anomaly_type", "column_name"]
+    found = (
+        rows.select(*run, F.explode("findings").alias("f"))
+        .groupBy(*run, F.col("f.type").alias("anomaly_type"), F.col("f.col").alias("column_name"))
+        .agg(F.coalesce(F.max(F.col("f.severity") == "critical"), F.lit(False)).alias("critical"))
+    )
+    # Consecutive runs keep the same distance between their number and the problem's own count.
+    own = F.row_number().over(Window.partitionBy(*table, *problem).orderBy("nth"))
+    return (
+        found.join(runs, run)
+        .withColumn("series", F.col("nth") - own)
+        .groupBy(*table, *problem, "series")
+        .agg(
+            F.min_by("run_id", "nth").alias("first_run_id"),
+            F.min("created_at").alias("opened_at"),
+            F.max("created_at").alias("last_seen_at"),
+            F.count("*").alias("runs"),
+            F.max("critical").alias("critical"),
+            F.max_by("next_at", "nth").alias("resolved_at"),
+        )
+        .drop("series")
+    )
+
+
+def profile_drift(profiles: DataFrame) -> DataFrame:
+    """How each column's statistics moved since the table's previous profiled run.
+
+    A run's time is its latest ``profiled_at``. Columns missing from either run give no row.
+    """
+    table = ["dataset", "table_name"]
+
+    def number(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name)).alias(name)
+
+    stats = profiles.select(
+        *table, "run_id", "profiled_at", "column_name", number("mean"), number("std"), "cardinality", number("null_rate")
+    ).distinct()
+    runs = stats.groupBy(*table, "run_id").agg(F.max("profiled_at").alias("at"))
+    before = F.lag("run_id").over(Window.partitionBy(*table).orderBy("at", "run_id"))
+    pairs = runs.select(*table, "run_id", before.alias("prev_run_id")).where("prev_run_id is not null")
+    previous = stats.select(
+        *table,
+        F.col("run_id").alias("prev_run_id"),
+        "column_name",
+        *[F.col(c).alias(f"prev_{c}") for c in ("mean", "std", "cardinality", "null_rate")],
+    )
+    moved = F.col("mean") - F.col("prev_mean")
+    return (
+        stats.join(pairs, [*table, "run_id"])
+        .join(previous, [*table, "prev_run_id", "column_name"])
+        .select(
+            *table,
+            "run_id",
+            "column_name",
+            "prev_run_id",
+            moved.alias("mean_change"),
+            F.try_divide(moved, "prev_std").alias("mean_shift"),
+            (F.col("cardinality") - F.col("prev_cardinality")).alias("cardinality_change"),
+            (F.col("null_rate") - F.col("prev_null_rate")).alias("null_rate_change"),
+        )
+    )

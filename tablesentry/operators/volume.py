@@ -117,16 +117,14 @@ def day_counts(df: DataFrame, date_col: str, until: date | None = None) -> DataF
     return days.groupBy("dt").agg(F.count(F.lit(1)).alias("day_rows"))
 
 
-def volume_drift_daily(
+def day_ratios(
     counts: DataFrame,
     as_of: date,
     lookback_days: int,
     keys: list[str] | None = None,
-    drop: float = VOLUME_DROP_RATIO,
-    spike: float = VOLUME_SPIKE_RATIO,
     min_days: int = MIN_VOLUME_DAYS,
 ) -> DataFrame:
-    """Days whose count fell below ``drop`` or rose above ``spike`` times the preceding mean.
+    """Each day's count against the mean of the days before it.
 
     ``counts`` has ``keys..., dt, day_rows`` for days with rows. Every day from
     each key's first day through ``as_of`` is judged; empty days count 0 but
@@ -149,9 +147,21 @@ def volume_drift_daily(
         F.avg(present).over(w).alias("baseline_mean"),
     )
     ratio = F.col("day_rows") / F.col("baseline_mean")
-    judged = judged.where((F.col("baseline_days") >= min_days) & (F.col("baseline_mean") > 0)).withColumn(
-        "ratio", ratio
-    )
+    return judged.where((F.col("baseline_days") >= min_days) & (F.col("baseline_mean") > 0)).withColumn("ratio", ratio)
+
+
+def volume_drift_daily(
+    counts: DataFrame,
+    as_of: date,
+    lookback_days: int,
+    keys: list[str] | None = None,
+    drop: float = VOLUME_DROP_RATIO,
+    spike: float = VOLUME_SPIKE_RATIO,
+    min_days: int = MIN_VOLUME_DAYS,
+) -> DataFrame:
+    """Days whose count fell below ``drop`` or rose above ``spike`` times the preceding mean (``day_ratios``)."""
+    keys = list(keys or [])
+    judged = day_ratios(counts, as_of, lookback_days, keys, min_days)
     low, high = F.col("ratio") < F.lit(float(drop)), F.col("ratio") > F.lit(float(spike))
     return judged.where(low | high).select(
         *keys,
@@ -163,3 +173,25 @@ def volume_drift_daily(
         F.when(low, F.lit("critical")).otherwise(F.lit("high")).alias("severity"),
         F.when(low, F.lit(float(drop))).otherwise(F.lit(float(spike))).alias("threshold"),
     )
+
+
+def volume_spike_causes(
+    df: DataFrame, date_col: str, as_of: date, lookback_days: int, spike: float = VOLUME_SPIKE_RATIO
+) -> DataFrame:
+    """Whether each day with a volume spike grew or had rows loaded repeatedly.
+
+    A day that is still a spike when equal rows count once grew; otherwise copies caused it.
+    One grouping by the whole row gives both counts of a day.
+    """
+    day, _ = _day_of(df, date_col)
+    copies = df.where(quoted(date_col).isNotNull()).groupBy(*[quoted(c) for c in df.columns]).agg(F.count("*").alias("copies"))
+    counts = copies.groupBy(day.alias("dt")).agg(F.sum("copies").alias("stored"), F.count("*").alias("distinct_rows"))
+    stored = day_ratios(counts.select("dt", F.col("stored").alias("day_rows")), as_of, lookback_days)
+    distinct = day_ratios(counts.select("dt", F.col("distinct_rows").alias("day_rows")), as_of, lookback_days)
+    grew = F.col("distinct_ratio") > F.lit(float(spike))
+    return (
+        stored.where(F.col("ratio") > F.lit(float(spike)))
+        .select("dt", "day_rows", "ratio")
+        .join(distinct.select("dt", F.col("day_rows").alias("distinct_rows"), F.col("ratio").alias("distinct_ratio")), "dt")
+        .withColumn("cause", F.when(grew, F.lit("growth")).otherwise(F.lit("duplication")))
+    )

@@ -82,6 +82,14 @@ class MonitorState:
     def profiles(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/profile_history", partition_by=("dataset", "table_name"))
 
+    @property
+    def night_starts(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/night_starts")
+
+    @property
+    def night_reports(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/night_reports")
+
     @property
     def quarantine(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/rejected_requests")
@@ -98,6 +106,15 @@ def profile_tables(tables: Sequence[CheckedTable], cfg: CheckConfig) -> DataFram
     return profile_tables_together([(t.dataset, t.table_name, t.df) for t in tables], cfg.run_time)
 
 
+def stored_profiles(
+    spark: SparkSession, tables: Sequence[CheckedTable], cfg: CheckConfig, state: MonitorState
+) -> DataFrame:
+    """Profile the tables, add the result to the profile history and return this run's profiles from there."""
+    rows = profile_tables(tables, cfg).withColumn("run_id", F.lit(cfg.run_id))
+    state.profiles.append_new(rows, [*KEYS, "run_id", "ordinal"])
+    return state.profiles.read(spark).where(F.col("run_id") == F.lit(cfg.run_id))
+
+
 def current_schemas(spark: SparkSession, tables: Sequence[CheckedTable]) -> DataFrame:
     return schema_snapshot(spark, {(t.dataset, t.table_name): t.df for t in tables})
 
@@ -203,9 +220,10 @@ def run_checks(
     baseline: DataFrame | None = None,
     model: ModelFn | None = None,
     state: MonitorState | None = None,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Per checked table: run id, ordered findings, counts and explanation, materialised once."""
-    findings = detect_findings(spark, tables, cfg, baseline)
+    findings = detect_findings(spark, tables, cfg, baseline, profiles)
     runs = run_rows(findings, checked_runs(spark, tables, cfg.run_id), KEYS)
     runs = explain_runs(runs, [*KEYS, "run_id"], model, state.replies if state else None)
     shared_dir(spark)

@@ -43,6 +43,13 @@ class Warehouse:
     def read_named(self, spark: SparkSession, table_name: str) -> DataFrame:
         return spark.read.format(self.fmt).load(self.path(table_name))
 
+    def stored_names(self, spark: SparkSession) -> list[str]:
+        """Names of all tables stored under the root, monitored or not."""
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [f.getPath().getName() for f in files]
+        return sorted(n.removesuffix(f".{self.fmt}") for n in names if n.endswith(f".{self.fmt}"))
+
     def read(self, spark: SparkSession, dataset: str, table_name: str) -> DataFrame | None:
         """The stored table, or None when no such monitored table is stored."""
         if not self.holds(dataset, table_name):
@@ -71,8 +78,14 @@ class Warehouse:
 
 
 def scan_table(warehouse: Warehouse, spark: SparkSession, dataset: str, table_name: str) -> DataFrame:
-    """Every stored row and column of a monitored table, exactly as stored."""
+    """Every stored row and column of a table, exactly as stored.
+
+    Tables that the warehouse doesn't hold are looked up in the session's catalog, where
+    ``dataset`` is the database.
+    """
     df = warehouse.read(spark, dataset, table_name)
+    if df is None and spark.catalog.tableExists(f"`{dataset}`.`{table_name}`"):
+        df = spark.table(f"`{dataset}`.`{table_name}`")
     if df is None:
         raise LookupError(f"no stored table {dataset}.{table_name}")
     return df

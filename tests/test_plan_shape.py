@@ -48,3 +48,21 @@ def test_history_reports_stay_in_the_jvm(spark, sf001):
     for df in (history.report_summary(runs), history.latest_reports(runs), history.finding_counts_daily(runs)):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_single_statistics_need_neither_sorted_ranges_nor_python(spark, sf0001):
+    for job in (jobs.profile_cardinality, jobs.profile_top_values, jobs.low_cardinality_flags):
+        plan = _plan(job(spark, sf0001))
+        assert "rangepartitioning" not in plan and not any(node in plan for node in PYTHON_NODES)
+    for job in (jobs.profile_moments, jobs.zscore_anomalies, jobs.iqr_anomalies):
+        plan = _plan(job(spark, sf0001))
+        assert "FileScan" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_distinct_counts_and_top_values_share_one_shuffle_of_the_values(spark, sf0001):
+    result = jobs.profile_columns(spark, sf0001)
+    result.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        result.explain("formatted")
+    assert "ReusedExchange" in out.getvalue()
