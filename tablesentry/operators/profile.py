@@ -141,8 +141,12 @@ def _present() -> Column:
 
 
 def distinct_counts(freq: DataFrame) -> DataFrame:
-    """``(cid, cardinality)``: distinct present values per column."""
-    return freq.groupBy("cid").agg(F.count_if(_present()).alias("cardinality"))
+    """``(cid, cardinality)``: distinct present values per column.
+
+    Reads ``cnt`` as well, though it is never 0: so the plan needs the same shuffle as the
+    frequent values, and Spark runs it once for both.
+    """
+    return freq.groupBy("cid").agg(F.count_if(_present() & (F.col("cnt") > 0)).alias("cardinality"))
 
 
 def top_value_keys(freq: DataFrame, k: int = TOP_VALUES) -> DataFrame:

@@ -8,9 +8,9 @@ Rows without an event time are dropped.
 Each micro-batch adds its partial counts per day to a batch table (see
 ``batches``), so the counts survive restarts without double counting. The
 stream's progress in loads is the greatest ``ingested_at`` seen; every day
-whose closing time it passes is closed in that batch: its count is written
-once to the closed-days table and, when volume alerting is on, the day is
-judged against the closed days before it and any finding is written once.
+whose closing time it passes is closed in that batch: any volume finding of the day
+is written, then its count, and last a row that says through which day all is
+closed. A batch replayed after a stop ignores what its first attempt wrote, so it writes the same again.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from .batches import BatchTable
 
 PARTIAL_SCHEMA = "dt date, row_count bigint, late_rows bigint, max_loaded_micros bigint"
 CLOSED_SCHEMA = "dt date, row_count bigint, late_rows bigint"
+THROUGH_SCHEMA = "closed_through date"
 FINDING_SCHEMA = (
     "dt date, day_rows bigint, baseline_days int, baseline_mean double, ratio double, severity string, threshold double"
 )
@@ -53,6 +54,10 @@ class DayCountStream:
     def closed(self) -> BatchTable:
         return BatchTable(f"{self.root}/closed_days")
 
+    @property
+    def closed_through(self) -> BatchTable:
+        return BatchTable(f"{self.root}/closed_through")
+
     @property
     def findings(self) -> BatchTable:
         return BatchTable(f"{self.root}/findings")
@@ -87,9 +92,11 @@ class DayCountStream:
         parts = self.partials.read(spark, PARTIAL_SCHEMA)
         return parts.agg(F.max("max_loaded_micros")).first()[0]
 
-    def _closed_until(self, spark: SparkSession) -> date | None:
-        closed = self.closed.read(spark, CLOSED_SCHEMA + ", closed_through date")
-        return closed.agg(F.max("closed_through")).first()[0]
+    def _closed_until(self, spark: SparkSession, before_batch: int | None = None) -> date | None:
+        through = self.closed_through.read(spark, THROUGH_SCHEMA)
+        if before_batch is not None:
+            through = through.where(F.col("batch_id") < F.lit(before_batch))
+        return through.agg(F.max("closed_through")).first()[0]
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,7 +106,7 @@ class DayCountStream:
             return
         # Day d closes at 00:00 UTC of d + 1 + lateness; it is closed once the progress reaches that instant.
         last_closed = date(1970, 1, 1) + timedelta(days=progress // MICROS_PER_DAY - 1 - self.lateness_days)
-        previous = self._closed_until(spark)
+        previous = self._closed_until(spark, before_batch=batch_id)
         if previous is not None and last_closed <= previous:
             return
         totals = self.totals(spark)
@@ -107,13 +114,13 @@ class DayCountStream:
         if first_day is None or last_closed < first_day:
             return
         start = first_day if previous is None else max(first_day, previous + timedelta(days=1))
-        newly = totals.where((F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(last_closed)))
-        self.closed.write(newly.withColumn("closed_through", F.lit(last_closed)), batch_id)
         if self.judge_until is not None:
             judge_to = min(last_closed, self.judge_until)
             if judge_to >= start:
                 found = self.judge(totals, start, judge_to)
                 self.findings.write(found, batch_id)
+        self.closed.write(totals.where((F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(last_closed))), batch_id)
+        self.closed_through.write(spark.createDataFrame([(last_closed,)], THROUGH_SCHEMA), batch_id)
 
     def judge(self, totals: DataFrame, start: date, end: date) -> DataFrame:
         """Volume findings for the days ``start..end`` against the days before them."""

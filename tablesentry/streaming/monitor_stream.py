@@ -10,6 +10,7 @@ skip what an earlier attempt already wrote.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,18 @@ class BatchMonitor:
         return f"{self.state.root}/stream_progress"
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max(self.load_col)).first()[0]
-        if latest is None:
+        # Every column is profiled on its own: keep the batch instead of reading it again for each.
+        batch = batch.persist()
+        try:
+            self._check(batch)
+        finally:
+            batch.unpersist()
+
+    def _check(self, batch: DataFrame) -> None:
+        micros = batch.agg(F.max(F.unix_micros(self.load_col))).first()[0]
+        if micros is None:
             return
+        latest = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
         cfg = self.base.with_(run_time=latest, as_of=latest.date(), date_col=None)
         table = CheckedTable(self.dataset, self.table_name, batch, None)
         runs = run_checks(batch.sparkSession, [table], cfg, state=self.state)
