@@ -521,7 +521,7 @@ def monitor_backfill(
 
     _, tables = _registered(spark, root)
     state = _state(spark, root, "monitor_backfill")
-    rebuilt = backfill_audit(spark, tables, start, end, SWEEP)
+    rebuilt = backfill_audit(spark, tables, warehouse(root).read_named(spark, "schema_snapshots"), start, end, SWEEP)
     state.audit.replace(rebuilt)
     return audit_log.read_audit_table(state.audit, spark)
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from ..config import TOP_VALUES
 from ..functions.joins import bounded_broadcast
 from ..functions.numbers import round4
-from ..functions.times import instant_literal
+from ..functions.times import instant_literal, utc_date
 from ..functions.values import (
     is_numeric,
     key_columns,
@@ -303,7 +303,8 @@ def number_statistics(
     if values:
         numbers = union_all(values)
         x = F.col("num")
-        sketch = [_sketch(x).alias("sketch")] if quartiles else []
+        # Only columns with many values need their sketch on the driver.
+        sketch = [F.when(F.count(x) > ranked_values, _sketch(x)).alias("sketch")] if quartiles else []
         summaries = numbers.groupBy("cid").agg(
             F.count(x).alias("n"),
             F.avg(x).alias("mean_x"),
@@ -344,6 +345,37 @@ def number_profile(df: DataFrame, quartiles: bool = True) -> DataFrame:
     )
 
 
+def number_profiles_by_day(tables: Sequence[tuple[str, str, DataFrame, str]], start: date, end: date) -> DataFrame:
+    """Number statistics of each numeric column within each UTC day of its table's date column.
+
+    ``tables`` holds ``(dataset, table_name, rows, date column)``. One local row per table, day and column.
+    """
+    spark = tables[0][2].sparkSession
+    # The id of a column and day: days since 1970 stay below this number until the year 2243.
+    days = 100_000
+    values, columns = [], []
+    for (_, _, _, date_col), (df, cols) in zip(tables, _catalogued([t[:3] for t in tables]), strict=True):
+        day = F.unix_date(utc_date(quoted(date_col)))
+        rows = df.withColumn("day number", day).where(F.col("day number").between(F.unix_date(F.lit(start)), F.unix_date(F.lit(end))))
+        columns += cols
+        values += [
+            rows.select(
+                (F.lit(c.cid * days) + F.col("day number")).alias("cid"), numeric_value(quoted(c.name), c.dtype).alias("num")
+            ).where("num is not null")
+            for c in cols
+            if c.numeric
+        ]
+    numbers = number_statistics(spark, values).withColumn("day", F.col("cid") % days)
+    catalog = column_catalog(spark, columns)
+    return (
+        numbers.withColumn("cid", (F.col("cid") / days).cast("int"))
+        .join(bounded_broadcast(catalog, len(columns)), "cid")
+        .select(
+            "dataset", "table_name", F.date_from_unix_date("day").alias("dt"), "ordinal", "column_name", *_number_fields()
+        )
+    )
+
+
 def value_profile(df: DataFrame, top_k: int = TOP_VALUES) -> DataFrame:
     """``ordinal, column_name, cardinality, top_values`` of every column, from one shuffle of its distinct values."""
     columns = columns_of(df)

@@ -8,12 +8,13 @@ and joins on the table key and column name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import instant_literal
+from ..functions.times import instant_literal, utc_date
 
 TABLE_KEY = ["dataset", "table_name"]
 SNAPSHOT_COLUMNS = ["dataset", "table_name", "captured_at", "ordinal", "column_name", "data_type", "mode"]
@@ -26,9 +27,9 @@ def baseline_schema_latest(snapshots: DataFrame, run_time: datetime) -> DataFram
     return before.join(latest, [*TABLE_KEY, "captured_at"], "left_semi")
 
 
-def _finding(df: DataFrame, severity: str, text_start: str, text_end: str) -> DataFrame:
+def _finding(df: DataFrame, severity: str, text_start: str, text_end: str, keys: Sequence[str] = TABLE_KEY) -> DataFrame:
     return df.select(
-        *TABLE_KEY,
+        *keys,
         "column_name",
         F.lit("schema_change").alias("anomaly_type"),
         F.lit(severity).alias("severity"),
@@ -38,6 +39,22 @@ def _finding(df: DataFrame, severity: str, text_start: str, text_end: str) -> Da
     )
 
 
+def _added(columns: DataFrame, keys: Sequence[str] = TABLE_KEY) -> DataFrame:
+    return _finding(columns, "medium", "Column '", "' was added after the stored capture", keys)
+
+
+def _removed(columns: DataFrame, keys: Sequence[str] = TABLE_KEY) -> DataFrame:
+    return _finding(columns, "critical", "Column '", "' of the stored capture no longer exists", keys)
+
+
+def schema_findings_daily(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Findings for columns added and removed between stored captures, on the UTC day of the later capture."""
+    changes = schema_history_changes(snapshots).withColumn("dt", utc_date("captured_at"))
+    keys = [*TABLE_KEY, "dt"]
+    named = changes.select(*keys, "column_name", "change").distinct()
+    return _added(named.where("change = 'added'"), keys), _removed(named.where("change = 'removed'"), keys)
+
+
 def schema_added(current: DataFrame, baseline: DataFrame) -> DataFrame:
     """Columns present now and absent from the baseline: medium findings.
 
@@ -49,7 +66,7 @@ def schema_added(current: DataFrame, baseline: DataFrame) -> DataFrame:
         .join(has_base, TABLE_KEY, "left_semi")
         .join(baseline.select(*TABLE_KEY, "column_name"), [*TABLE_KEY, "column_name"], "left_anti")
     )
-    return _finding(added, "medium", "Column '", "' was added after the stored capture")
+    return _added(added)
 
 
 def schema_removed(current: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -63,7 +80,7 @@ def schema_removed(current: DataFrame, baseline: DataFrame) -> DataFrame:
         .join(has_current, TABLE_KEY, "left_semi")
         .join(current.select(*TABLE_KEY, "column_name"), [*TABLE_KEY, "column_name"], "left_anti")
     )
-    return _finding(removed, "critical", "Column '", "' of the stored capture no longer exists")
+    return _removed(removed)
 
 
 def schema_changes(current: DataFrame, baseline: DataFrame) -> DataFrame:

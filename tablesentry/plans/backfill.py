@@ -2,12 +2,12 @@
 
 Re-running the daily sweep once per past day would scan each table once per
 day. Instead, each table is scanned once and grouped by the UTC day of its
-date column: the missing-value rule grades each day's rows, and the
-day-by-day volume rule judges each day against the days before it. Every
+date column: the missing-value and outlier rules grade each day's rows, and the
+day-by-day volume rule judges each day against the days before it. Schema
+changes come from the stored captures, on the day of the capture that first shows them. Every
 (table, day) with findings becomes one audit row, stamped with the next
 morning's sweep time (06:30 UTC), when that day's load would have been
-checked. Tables without a usable date column cannot be split by day and are
-left out.
+checked. Tables without a usable date column get the schema check only.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from ..config import CheckConfig
 from ..functions.times import MICROS_PER_DAY, iso_text, run_id_of, utc_date
 from ..operators import explain
-from ..operators.checks import null_rate_anomalies
+from ..operators.checks import iqr_anomalies, null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
-from ..operators.profile import column_null_rates_by
+from ..operators.profile import column_null_rates_by, number_profiles_by_day
+from ..operators.schema_diff import schema_findings_daily
 from ..operators.volume import day_counts, volume_drift_daily
 from ..sources.audit_log import AUDIT_SCHEMA
 from ..sources.warehouse import union_all
@@ -41,7 +42,7 @@ def _sweep_time(day_col: str = "dt"):
 
 
 def backfill_audit(
-    spark: SparkSession, tables: Sequence[CheckedTable], start: date, end: date, cfg: CheckConfig
+    spark: SparkSession, tables: Sequence[CheckedTable], snapshots: DataFrame, start: date, end: date, cfg: CheckConfig
 ) -> DataFrame:
     """Audit rows for every (table, day) from ``start`` to ``end`` with findings."""
     dated = [t for t in tables if t.date_col]
@@ -81,9 +82,12 @@ def backfill_audit(
             F.lit(")"),
         ).alias("description"),
     )
-    findings = number_findings(DAY_KEYS, F.lit(None).cast("string"), nulls, None, volume)
+    by_day = number_profiles_by_day([(t.dataset, t.table_name, t.df, t.date_col) for t in dated], start, end)
+    outliers = iqr_anomalies(by_day, cfg.iqr_fence, keys=DAY_KEYS)
+    added, removed = (found.where(in_span) for found in schema_findings_daily(snapshots))
+    findings = number_findings(DAY_KEYS, F.lit(None).cast("string"), nulls, outliers, volume, added, removed)
     # Every day of the span is checked, days without rows too.
-    named = spark.createDataFrame([(t.dataset, t.table_name) for t in dated], "dataset string, table_name string")
+    named = spark.createDataFrame([(t.dataset, t.table_name) for t in tables], "dataset string, table_name string")
     days = named.distinct().select("*", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("dt"))
     checked = days.select(*DAY_KEYS, run_id_of(_sweep_time()).alias("run_id"), _sweep_time().alias("run_ts"))
     runs = run_rows(findings.drop("run_id"), checked, DAY_KEYS)

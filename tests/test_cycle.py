@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import tempfile
 from datetime import date, datetime, timezone
 
@@ -8,6 +9,7 @@ import pytest
 from tablesentry import jobs
 from tablesentry.operators.schema_diff import SNAPSHOT_COLUMNS
 from tablesentry.plans import cycle
+from tablesentry.plans.backfill import backfill_audit
 from tablesentry.plans.monitor import CheckedTable, MonitorState
 from tablesentry.sources.audit_log import AUDIT_SCHEMA
 
@@ -79,3 +81,27 @@ def test_any_table_can_be_profiled_and_monitored(spark, sf0001):
     assert result.table == "ecommerce.shop_products"
     log = jobs.recent_reports(spark, sf0001, *table, written_by="monitor_table").first()
     assert (log.run_id, log.anomaly_count) == (result.run_id, result.anomalies_found)
+
+
+def test_backfill_applies_every_rule_to_each_day(spark):
+    # Made-up parcels: ten a day, one absurd weight on 3 March, no rows on 5 March.
+    rows = [
+        (datetime(2026, 3, day, 12, tzinfo=timezone.utc), 9000.0 if (day, i) == (3, 0) else 1.0 + i)
+        for day in (1, 2, 3, 4, 6)
+        for i in range(10)
+    ]
+    parcels = spark.createDataFrame(rows, "created_at timestamp, weight double")
+    captures = [
+        ("shop", "parcels", datetime(2026, 3, day, 6, tzinfo=timezone.utc), i + 1, name, "double", "NULLABLE")
+        for day, names in ((1, ["weight"]), (4, ["weight", "height"]))
+        for i, name in enumerate(names)
+    ]
+    snapshots = spark.createDataFrame(
+        captures,
+        "dataset string, table_name string, captured_at timestamp, ordinal int, column_name string, data_type string, mode string",
+    )
+    table = CheckedTable("shop", "parcels", parcels, "created_at")
+    audit = backfill_audit(spark, [table], snapshots, date(2026, 3, 1), date(2026, 3, 6), jobs.SWEEP)
+    found = {r.created_at[:10]: [f["type"] for f in json.loads(r.anomaly_details)] for r in audit.collect()}
+    # Each day is checked on the next morning.
+    assert found == {"2026-03-04": ["iqr_outlier"], "2026-03-05": ["schema_change"], "2026-03-06": ["volume_drift"]}
