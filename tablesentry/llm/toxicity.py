@@ -25,8 +25,9 @@ from tablesentry.llm.common import fold_of, stored
 ORDER, PASSAGE, DISCOUNT = 5, 6, 0.75
 #: Share of rows held out of training: those of this fold of four; another one calibrates.
 HELD_OUT, CALIBRATION = 2, 3
-#: Words remembered at once while counting or scoring.
-MEMORY = 300_000
+#: Words remembered at once while counting or scoring, the longest of them when scoring, and
+#: characters read between two partial counts.
+MEMORY, LONG_WORD, CHARACTERS = 300_000, 64, 100_000_000
 
 
 def _grams(word: str) -> list[str]:
@@ -36,16 +37,23 @@ def _grams(word: str) -> list[str]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``(text, toxic)`` to partial counts per n-gram: toxic, ordinary, all."""
+    """Batches of ``(text, toxic)`` to partial counts per n-gram: toxic, ordinary, unlabelled."""
     words = [Counter(), Counter(), Counter()]
+    read = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         grams: dict[str, list[int]] = {}
         for k, counter in enumerate(words):
             for word, n in counter.items():
-                for gram in _grams(word[:64]):
+                for gram in _grams(word):
                     grams.setdefault(gram, [0, 0, 0])[k] += n
+                if len(grams) > 2 * MEMORY:
+                    yield from counted(grams)
+                    grams.clear()
             counter.clear()
+        yield from counted(grams)
+
+    def counted(grams: dict[str, list[int]]) -> Iterator[pa.RecordBatch]:
         keys = list(grams)
         for i in range(0, len(keys), 50_000):
             some = keys[i : i + 50_000]
@@ -54,9 +62,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-            words[{1: 0, 0: 1}.get(toxic.as_py(), 2)].update((text.as_py() or "").lower().split())
-            if sum(map(len, words)) > MEMORY:
+            whole = text.as_py() or ""
+            words[{1: 0, 0: 1}.get(toxic.as_py(), 2)].update(whole.lower().split())
+            read += len(whole)
+            if sum(map(len, words)) > MEMORY or read > CHARACTERS:
                 yield from flush()
+                read = 0
     yield from flush()
 
 
@@ -108,9 +119,12 @@ def passage_features(text: str | None, ratios: dict[str, float], known: dict[str
         for i, value in enumerate(scores):
             if value is None:
                 word = words[i]
-                if word not in known:
-                    known[word] = sum(ratios.get(g, 0.0) for g in _grams(word))
-                scores[i] = known[word]
+                value = known.get(word)
+                if value is None:
+                    value = sum(ratios.get(g, 0.0) for g in _grams(word))
+                    if len(word) <= LONG_WORD:
+                        known[word] = value
+                scores[i] = value
     sums = np.concatenate(([0.0], np.cumsum(scores)))
     span = min(PASSAGE, len(words))
     return float((sums[span:] - sums[:-span]).max() / PASSAGE), float(sums[-1] / len(words))

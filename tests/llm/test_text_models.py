@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablesentry.llm import decontamination
+from tablesentry.llm import decontamination, toxicity
 from tablesentry.llm.common import fold_of
 from tablesentry.llm.html_text import default_field, leaf_blocks, main_texts
 from tablesentry.llm.quality import fit_quality, quality_scores
@@ -43,6 +44,19 @@ def test_toxicity_learns_inflected_words(spark):
     assert _held_out_accuracy(scored, docs) > 0.95
 
 
+def test_long_words_are_counted_whole(monkeypatch):
+    long = "ab" * 500 + "xyz"
+    batch = pa.RecordBatch.from_pydict({"text": [f"{long} xyz", None, long], "toxic": [1, 0, None]})
+    once = toxicity._count_grams(iter([batch]))
+    totals = lambda parts: sorted(pa.Table.from_batches(parts).group_by("gram").aggregate([(c, "sum") for c in "tou"]).to_pylist(), key=str)
+    whole = totals(once)
+    counts = {r["gram"]: (r["t_sum"], r["u_sum"]) for r in whole}
+    assert counts["^xyz$"] == (1, 0) and counts["bxyz$"] == (1, 1)
+    monkeypatch.setattr(toxicity, "MEMORY", 2)
+    monkeypatch.setattr(toxicity, "CHARACTERS", 10)
+    assert totals(toxicity._count_grams(iter([batch]))) == whole
+
+
 def test_quality_votes_of_neighbours(spark):
     docs = _labelled(spark, lambda rng, words: " ".join(w.upper() + "!!" for w in words))
     scored = quality_scores(docs, fit_quality(docs, docs, label_column="label")).withColumnsRenamed({"id": "doc_id", "score": "value"})
