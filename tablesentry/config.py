@@ -37,7 +37,7 @@ class CheckConfig:
     """Parameters of one check run.
 
     ``run_time`` stamps the run id and profile time; ``as_of`` is the day the
-    volume lookback counts back from.
+    volume lookback counts back from. ``run_suffix`` tells runs of the same second apart.
     """
 
     run_time: datetime
@@ -51,6 +51,7 @@ class CheckConfig:
     min_volume_days: int = MIN_VOLUME_DAYS
     date_col: str | None = DEFAULT_DATE_COLUMN
     channels: tuple[str, ...] = field(default=DEFAULT_CHANNELS)
+    run_suffix: str = ""
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_time", as_utc(self.run_time))
@@ -67,4 +68,4 @@ class CheckConfig:
 
     @property
     def run_id(self) -> str:
-        return "qc_" + self.run_time.strftime("%Y%m%d_%H%M%S")
+        return "qc_" + self.run_time.strftime("%Y%m%d_%H%M%S") + self.run_suffix

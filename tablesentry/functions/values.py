@@ -28,6 +28,13 @@ from pyspark.sql import types as T
 from .numbers import plain_number
 from .times import iso_text
 
+#: Times within nested values, in UTC and to the microsecond, so that distinct values stay distinct.
+NESTED_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOATING = (T.FloatType, T.DoubleType)
 
@@ -136,7 +143,7 @@ def key_columns(col: Column, dtype: T.DataType) -> tuple[Column, Column, Column]
     elif isinstance(dtype, T.BinaryType):
         txt = F.hex(col)
     elif isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        txt = F.to_json(col)
+        txt = F.to_json(col, NESTED_TIMES)
     elif not plan.uses_num:
         txt = col.cast("string")
     return num, lng, txt

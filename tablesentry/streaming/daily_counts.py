@@ -5,8 +5,8 @@ counts for its day when it was loaded (``ingested_at``) before the day closes,
 at 00:00 UTC of ``dt + 1 + lateness`` days; later rows are tallied as late.
 Rows without an event time are dropped.
 
-Each micro-batch adds its partial counts per day to a batch table (see
-``batches``), so the counts survive restarts without double counting. The
+Each micro-batch adds its counts per day to a running table of one row per day
+(see ``batches``), so the counts survive restarts without double counting. The
 stream's progress in loads is the greatest ``ingested_at`` seen; every day
 whose closing time it passes is closed in that batch: any volume finding of the day
 is written, then its count, and last a row that says through which day all is
@@ -25,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import DEFAULT_LOOKBACK_DAYS, MIN_VOLUME_DAYS, VOLUME_DROP_RATIO, VOLUME_SPIKE_RATIO
 from ..functions.times import MICROS_PER_DAY, utc_date
 from ..operators.volume import volume_drift_daily
-from .batches import BatchTable
+from .batches import BatchTable, RunningTable
 
-PARTIAL_SCHEMA = "dt date, row_count bigint, late_rows bigint, max_loaded_micros bigint"
+TOTALS_SCHEMA = "dt date, row_count bigint, late_rows bigint, max_loaded_micros bigint"
 CLOSED_SCHEMA = "dt date, row_count bigint, late_rows bigint"
 THROUGH_SCHEMA = "closed_through date"
 FINDING_SCHEMA = (
@@ -47,8 +47,8 @@ class DayCountStream:
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
 
     @property
-    def partials(self) -> BatchTable:
-        return BatchTable(f"{self.root}/partials")
+    def running(self) -> RunningTable:
+        return RunningTable(f"{self.root}/day_totals", TOTALS_SCHEMA)
 
     @property
     def closed(self) -> BatchTable:
@@ -83,15 +83,18 @@ class DayCountStream:
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Current counts per day over every batch so far."""
-        parts = self.partials.read(spark, PARTIAL_SCHEMA)
-        return parts.groupBy("dt").agg(
-            F.sum("row_count").cast("long").alias("row_count"), F.sum("late_rows").cast("long").alias("late_rows")
+        return self.running.read(spark).select("dt", "row_count", "late_rows")
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(c).cast("long").alias(c) for c in ("row_count", "late_rows")]
+        self.running.update(
+            batch.sparkSession,
+            batch_id,
+            lambda before: before.unionByName(self.partial_counts(batch))
+            .groupBy("dt")
+            .agg(*sums, F.max("max_loaded_micros").alias("max_loaded_micros")),
         )
 
-    def _progress(self, spark: SparkSession) -> int | None:
-        parts = self.partials.read(spark, PARTIAL_SCHEMA)
-        return parts.agg(F.max("max_loaded_micros")).first()[0]
-
     def _closed_until(self, spark: SparkSession, before_batch: int | None = None) -> date | None:
         through = self.closed_through.read(spark, THROUGH_SCHEMA)
         if before_batch is not None:
@@ -100,8 +103,9 @@ class DayCountStream:
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.partials.write(self.partial_counts(batch), batch_id)
-        progress = self._progress(spark)
+        self._add(batch, batch_id)
+        counted = self.running.read(spark)
+        progress, first_day = counted.agg(F.max("max_loaded_micros"), F.min("dt")).first()
         if progress is None:
             return
         # Day d closes at 00:00 UTC of d + 1 + lateness; it is closed once the progress reaches that instant.
@@ -109,10 +113,9 @@ class DayCountStream:
         previous = self._closed_until(spark, before_batch=batch_id)
         if previous is not None and last_closed <= previous:
             return
-        totals = self.totals(spark)
-        first_day = totals.agg(F.min("dt")).first()[0]
-        if first_day is None or last_closed < first_day:
+        if last_closed < first_day:
             return
+        totals = counted.select("dt", "row_count", "late_rows")
         start = first_day if previous is None else max(first_day, previous + timedelta(days=1))
         if self.judge_until is not None:
             judge_to = min(last_closed, self.judge_until)

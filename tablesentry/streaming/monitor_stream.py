@@ -2,9 +2,10 @@
 
 Each micro-batch is profiled and checked as a table of its own (missing
 values and outliers; volume needs a day history and is left to the day-count
-stream). The run time of a batch is the latest load time in it, so a replayed
-batch gets the same run id, and the audit and outbox appends, keyed by run,
-skip what an earlier attempt already wrote.
+stream). The run time of a batch is the latest load time in it, and its run id
+ends in the batch number; so a replayed batch gets the same run id, and the
+audit and outbox appends, keyed by run, skip what an earlier attempt already
+wrote, while two batches that end in the same second are both recorded.
 """
 
 from __future__ import annotations
@@ -36,16 +37,16 @@ class BatchMonitor:
         # Every column is profiled on its own: keep the batch instead of reading it again for each.
         batch = batch.persist()
         try:
-            self._check(batch)
+            self._check(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _check(self, batch: DataFrame) -> None:
+    def _check(self, batch: DataFrame, batch_id: int) -> None:
         micros = batch.agg(F.max(F.unix_micros(self.load_col))).first()[0]
         if micros is None:
             return
         latest = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
-        cfg = self.base.with_(run_time=latest, as_of=latest.date(), date_col=None)
+        cfg = self.base.with_(run_time=latest, as_of=latest.date(), date_col=None, run_suffix=f"_{batch_id}")
         table = CheckedTable(self.dataset, self.table_name, batch, None)
         runs = run_checks(batch.sparkSession, [table], cfg, state=self.state)
         write_side_effects(runs, cfg, self.state, None)
