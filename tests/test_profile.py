@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tablesentry.functions.values import key_columns
 from tablesentry.operators.approx import cardinality_approx, quartiles_approx, top_values_approx
 from tablesentry.operators.checks import null_flags
-from tablesentry.operators.approx import top_values_approx
 from tablesentry.operators.profile import profile_columns, profile_tables, scan_statistics
 
 
@@ -168,3 +169,14 @@ def test_estimated_top_values_do_not_count_missing_ones(spark):
     values = [None] * 9 + [v for v in "abcdef" for _ in range("fedcba".index(v) + 1)]
     top = top_values_approx(spark.createDataFrame([(v,) for v in values], "v string")).first().top_values
     assert top == ["a", "b", "c", "d", "e"]
+
+
+def test_nested_times_differ_by_a_microsecond(spark):
+    rows = spark.sql(
+        "SELECT named_struct('at', timestamp_micros(1790000000000000 + id)) AS seen FROM range(3) UNION ALL SELECT NULL"
+    )
+    _, _, txt = key_columns(F.col("seen"), rows.schema["seen"].dataType)
+    keys = rows.select(txt.alias("key"))
+    assert keys.distinct().count() == 4
+    assert keys.where("key IS NULL").count() == 1
+    assert keys.where("key LIKE '%.000002Z%'").count() == 1
