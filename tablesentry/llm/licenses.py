@@ -35,8 +35,6 @@ NOTICES = [
 ]
 
 
-
-
 def with_shingles(rows: DataFrame, text: Column) -> DataFrame:
     """One row per five consecutive words (``at``, ``shingle``), in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
