@@ -16,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesentry.functions.joins import bounded_broadcast
 from tablesentry.llm.common import fold_of, stored
 
 #: Characters per n-gram, words per passage, and the discount of the counts.
@@ -28,6 +29,10 @@ HELD_OUT, CALIBRATION = 2, 3
 #: Words remembered at once while counting or scoring, the longest of them when scoring, and
 #: characters read between two partial counts.
 MEMORY, LONG_WORD, CHARACTERS = 300_000, 64, 100_000_000
+#: Last character of the entry for all n-grams that labelled texts don't have after a context; words hold no spaces.
+OTHER = " "
+#: Log ratios that go to every task.
+SHARED_GRAMS = 1_000_000
 
 
 def _grams(word: str) -> list[str]:
@@ -71,13 +76,15 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, entries: int) -> dict[str, float]:
-    """Log of toxic over ordinary chance for each n-gram that tells the classes apart.
+def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(gram, ratio)``: log of toxic over ordinary chance of every n-gram of the labelled texts.
 
-    ``docs`` has ``(id, text)``; ``labels`` has ``(id, toxic)``, few enough rows to broadcast.
-    The result holds the ``entries`` n-grams with the most weight of evidence.
+    ``docs`` has ``(id, text)``; ``labels`` has ``(id, toxic)``, one row per id. An n-gram that no labelled
+    text has gets its chance from the shared continuation counts in both classes, so only
+    the backoff weights of its context differ. Their log ratio stands in a row of its own:
+    the context with ``OTHER`` as its last character.
     """
-    marked = docs.join(F.broadcast(labels), "id", "left").select("text", F.col("toxic").cast("int"))
+    marked = docs.join(bounded_broadcast(labels, labels.count()), "id", "left").select("text", F.col("toxic").cast("int"))
     partial = marked.mapInArrow(_count_grams, "gram string, t bigint, o bigint, u bigint")
     grams = stored(partial.groupBy("gram").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.sum("u").alias("u")))
 
@@ -95,59 +102,121 @@ def log_ratios(docs: DataFrame, labels: DataFrame, entries: int) -> dict[str, fl
         *(F.sum(c).alias(f"{c}_all") for c in "to"), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in "to")
     )
 
+    def weight(c: str) -> Column:
+        return F.when(F.col(f"{c}_all") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_all")).otherwise(1.0)
+
     def chance(c: str) -> Column:
-        seen = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col("backoff")
-        return F.when(F.col(f"{c}_all") > 0, seen / F.col(f"{c}_all")).otherwise(F.col("backoff"))
+        own = F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0)
+        return own + weight(c) * F.col("backoff")
 
     told = split.where("t + o > 0").join(contexts, "context").join(backoff, "short")
-    ratio = F.ln(chance("t") / chance("o"))
-    ranked = told.select("gram", ratio.alias("ratio"), (F.abs(ratio) * (F.col("t") + F.col("o"))).alias("weight"))
-    best = ranked.orderBy(F.desc("weight"), "gram").limit(entries).collect()
-    return {r.gram: r.ratio for r in best}
+    seen = told.select("gram", F.ln(chance("t") / chance("o")).alias("ratio"))
+    other = contexts.where("t_all + o_all > 0").select(F.concat("context", F.lit(OTHER)), F.ln(weight("t") / weight("o")))
+    return stored(seen.union(other))
 
 
-def passage_features(text: str | None, ratios: dict[str, float], known: dict[str, float]) -> tuple[float, float]:
-    """Largest passage mean and whole mean of the log ratio per word; ``known`` remembers words."""
-    words = (text or "").lower().split()
-    if not words:
+def word_ratio(word: str, ratios: dict[str, float]) -> float:
+    """Log of toxic over ordinary chance of a word."""
+    total = 0.0
+    for gram in _grams(word):
+        ratio = ratios.get(gram)
+        total += ratios.get(gram[:-1] + OTHER, 0.0) if ratio is None else ratio
+    return total
+
+
+def passage_features(scores: list[float] | np.ndarray) -> tuple[float, float]:
+    """Largest passage mean and whole mean of the log ratios of a text's words."""
+    if not len(scores):
         return 0.0, 0.0
+    sums = np.concatenate(([0.0], np.cumsum(scores)))
+    span = min(PASSAGE, len(scores))
+    return float((sums[span:] - sums[:-span]).max() / PASSAGE), float(sums[-1] / len(scores))
+
+
+def _word_ratios(text: str | None, ratios: dict[str, float], known: dict[str, float]) -> list[float]:
+    """Log ratio of each word of a text; ``known`` remembers words."""
+    words = (text or "").lower().split()
     if len(known) > MEMORY:
         known.clear()
-    get = known.get
-    scores = [get(w) for w in words]
+    scores = list(map(known.get, words))
     if None in scores:
         for i, value in enumerate(scores):
             if value is None:
                 word = words[i]
                 value = known.get(word)
                 if value is None:
-                    value = sum(ratios.get(g, 0.0) for g in _grams(word))
+                    value = word_ratio(word, ratios)
                     if len(word) <= LONG_WORD:
                         known[word] = value
                 scores[i] = value
-    sums = np.concatenate(([0.0], np.cumsum(scores)))
-    span = min(PASSAGE, len(words))
-    return float((sums[span:] - sums[:-span]).max() / PASSAGE), float(sums[-1] / len(words))
+    return scores
+
+
+def _pairs(found: Iterator[tuple[float, float]]) -> pd.DataFrame:
+    return pd.DataFrame(np.array(list(found), dtype=float).reshape(-1, 2), columns=["passage", "whole"])
+
+
+def with_features(docs: DataFrame, text_column: str, column: str, ratios: DataFrame) -> DataFrame:
+    """``docs`` with one more column, the ``passage`` and ``whole`` means of its text.
+
+    A table of up to ``SHARED_GRAMS`` log ratios goes to every task; a larger one is joined to the distinct words.
+    """
+    kind = "passage double, whole double"
+    if ratios.count() > SHARED_GRAMS:
+        return _joined_features(docs, text_column, column, ratios, kind)
+    table = ratios.toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["gram"].to_pylist(), table["ratio"].to_pylist(), strict=True)))
+
+    @F.pandas_udf(kind)
+    def features(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known: dict[str, float] = {}
+        for texts in parts:
+            yield _pairs(passage_features(_word_ratios(t, shared.value, known)) for t in texts)
+
+    return docs.withColumn(column, features(F.col(text_column)))
+
+
+def _joined_features(docs: DataFrame, text_column: str, column: str, ratios: DataFrame, kind: str) -> DataFrame:
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row")))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = (text.as_py() or "").lower().split()
+                arrays = [pa.array([row] * len(found), pa.int64()), pa.array(range(len(found)), pa.int64()), pa.array(found, pa.string())]
+                yield pa.RecordBatch.from_arrays(arrays, ["row", "at", "word"])
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                found = _grams(word)
+                arrays = [[word] * len(found), found, [g[:-1] + OTHER for g in found]]
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.string()) for a in arrays], ["word", "gram", "other"])
+
+    @F.pandas_udf(kind)
+    def features(scores: pd.Series) -> pd.DataFrame:
+        return _pairs(passage_features(() if s is None else s) for s in scores)
+
+    spoken = stored(rows.select("row", "text").mapInArrow(words, "row bigint, at bigint, word string"))
+    pieces = spoken.select("word").distinct().mapInArrow(grams, "word string, gram string, other string")
+    pieces = pieces.join(ratios, "gram", "left").join(ratios.toDF("other", "other_ratio"), "other", "left")
+    scores = pieces.groupBy("word").agg(F.sum(F.coalesce("ratio", "other_ratio", F.lit(0.0))).alias("score"))
+    of_row = spoken.join(scores, "word").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "score")))["score"].alias("scores"))
+    return rows.join(of_row, "row", "left").select("doc.*", features("scores").alias(column))
 
 
 class ToxicityModel:
     """Fitted log ratios with a logistic curve from passage features to a score of 0 to 1."""
 
-    def __init__(self, ratios: dict[str, float], curve: np.ndarray):
+    def __init__(self, ratios: DataFrame, curve: np.ndarray):
         self.ratios, self.curve = ratios, curve
 
     def scored(self, docs: DataFrame, text_column: str, score_column: str) -> DataFrame:
         """``docs`` with one more column, the score of its text."""
-        shared, curve = docs.sparkSession.sparkContext.broadcast(self.ratios), self.curve
-
-        @F.pandas_udf("double")
-        def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known: dict[str, float] = {}
-            for texts in parts:
-                found = np.array([passage_features(t, shared.value, known) for t in texts]).reshape(-1, 2)
-                yield pd.Series(1 / (1 + np.exp(-np.clip(found @ curve[:2] + curve[2], -30, 30))))
-
-        return docs.withColumn(score_column, score(F.col(text_column)))
+        a, b, constant = map(float, self.curve)
+        found = with_features(docs, text_column, score_column, self.ratios)
+        height = a * F.col(score_column)["passage"] + b * F.col(score_column)["whole"] + constant
+        return found.withColumn(score_column, 1 / (1 + F.exp(-F.greatest(F.least(height, F.lit(30.0)), F.lit(-30.0)))))
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -171,32 +240,23 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     labelled_rows: int = 60_000,
-    entries: int = 100_000,
 ) -> ToxicityModel:
     """Fit the two models and their score.
 
-    Labels come from a repeatable sample of at most ``labelled_rows`` rows outside the
-    held-out fold: two folds train the models, one calibrates the score. The shared
-    continuation counts cover all documents. Rows with a null id or label are no labels;
-    without labels of both classes every text scores low.
+    Labels come from the rows outside the held-out fold: all of two folds train the models, and
+    a repeatable sample of at most ``labelled_rows`` rows of another one sets the three
+    numbers of the score's curve. The shared continuation counts cover all documents.
+    Rows with a null id or label are no labels; without labels of both classes every
+    text scores low.
     """
     fold = fold_of(F.col(id_column))
     usable = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1) & (fold != HELD_OUT))
-    chosen = usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic"), fold.alias("fold"))
-    one_each = Window.partitionBy("id").orderBy("toxic")
-    chosen = chosen.orderBy(F.xxhash64("id"), "toxic").limit(labelled_rows)
-    chosen = stored(chosen.withColumn("n", F.row_number().over(one_each)).where("n = 1").drop("n"))
+    chosen = usable.groupBy(F.col(id_column).alias("id"), fold.alias("fold")).agg(F.min(label_column).alias("toxic"))
+    chosen = stored(chosen)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ratios = log_ratios(texts, chosen.where(f"fold <> {CALIBRATION}").drop("fold"), entries)
-
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            found = np.array([passage_features(t.as_py(), shared.value, known) for t in batch.column(0)]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column(1)], ["a", "b", "toxic"])
+    ratios = log_ratios(texts, chosen.where(f"fold <> {CALIBRATION}").drop("fold"))
 
-    held = texts.join(F.broadcast(chosen.where(f"fold = {CALIBRATION}")), "id").select("text", F.col("toxic").cast("int"))
-    rows = held.mapInArrow(features, "a double, b double, toxic int").toPandas().to_numpy(dtype=float)
+    sample = chosen.where(f"fold = {CALIBRATION}").orderBy(F.xxhash64("id")).limit(labelled_rows)
+    held = texts.join(bounded_broadcast(sample, labelled_rows), "id").select("text", F.col("toxic").cast("int"))
+    rows = with_features(held, "text", "found", ratios).select("found.passage", "found.whole", "toxic").toPandas().to_numpy(dtype=float)
     return ToxicityModel(ratios, fit_curve(rows[:, :2], rows[:, 2]))

@@ -1,8 +1,10 @@
 """Classifiers on made-up labelled texts, main text of made-up pages, and the passage index against brute force."""
 
+import math
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tablesentry.llm import decontamination, toxicity
@@ -44,6 +46,22 @@ def test_toxicity_learns_inflected_words(spark):
     assert _held_out_accuracy(scored, docs) > 0.95
 
 
+def test_every_ngram_counts_in_toxicity(spark, monkeypatch):
+    # Made-up texts: "abx" is in no labelled one, so the weights of its contexts decide.
+    docs = spark.createDataFrame([(1, "abc abc abd"), (2, "abc abe abf abg"), (3, "abx"), (4, None), (5, "abx  qq abc")], "id long, text string")
+    ratios = toxicity.log_ratios(docs.select("id", "text"), spark.createDataFrame([(1, 1), (2, 0)], "id long, toxic int"))
+    known = {r.gram: r.ratio for r in ratios.collect()}
+    labelled = {g for w in "abc abd abe abf abg".split() for g in toxicity._grams(w)}
+    assert set(known) == labelled | {g[:-1] + " " for g in labelled}
+    # After "^ab" there were 2 kinds in 3 toxic words, and 4 kinds in 4 ordinary ones.
+    assert known["^ab "] == pytest.approx(math.log((2 / 3) / (4 / 4)))
+    assert toxicity.word_ratio("abx", known) == pytest.approx(known["^a"] + known["^ab"] + known["^ab "])
+    features = lambda: sorted((r.id, round(r.found.passage, 9), round(r.found.whole, 9)) for r in toxicity.with_features(docs, "text", "found", ratios).collect())
+    shared = features()
+    monkeypatch.setattr(toxicity, "SHARED_GRAMS", 0)
+    assert features() == shared
+
+
 def test_long_words_are_counted_whole(monkeypatch):
     long = "ab" * 500 + "xyz"
     batch = pa.RecordBatch.from_pydict({"text": [f"{long} xyz", None, long], "toxic": [1, 0, None]})
