@@ -85,8 +85,9 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if out:
             conv, call, text, uses, errors = zip(*out, strict=True)
             lists = pa.list_(pa.string())
-            arrays = [pa.array(conv, batch.column(0).type), pa.array(call, pa.string()), pa.array(text, pa.string()), pa.array(uses, lists), pa.array(errors, lists)]
-            yield pa.RecordBatch.from_arrays(arrays, ["conv_id", "call_id", "arguments", "uses", "errors"])
+            arrays = [pa.array(conv, batch.column(0).type), pa.array(call, pa.string()), batch.column("turn"), batch.column("name")]
+            arrays += [pa.array(text, pa.string()), pa.array(uses, lists), pa.array(errors, lists)]
+            yield pa.RecordBatch.from_arrays(arrays, ["conv_id", "call_id", "turn", "name", "arguments", "uses", "errors"])
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -120,25 +121,27 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     turn, content)`` and ``tools`` has ``(name, schema)``; arguments and schemas are JSON text. Of
     repeated calls or results with one id the earliest counts. ``status`` is ``ok``, ``invalid`` (see
     ``errors``), ``unanswered`` or ``circular`` (null ``step``). ``message`` is canonical JSON of the call with
-    its result. Calls without an id can't be linked and are unanswered; results of unknown
+    its result. Calls without an id can't be linked; each is a row of its own and unanswered; results of unknown
     calls are left out; null arguments count as none.
     """
     key = ["conv_id", "call_id"]
     earliest = lambda df, *columns: df.groupBy(*key).agg(F.min(F.struct("turn", *columns)).alias("first")).select(*key, "first.*")
-    calls = earliest(calls.select(*key, "turn", "name", "arguments"), "name", "arguments")
+    has_ids = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    calls = calls.select(*key, "turn", "name", "arguments")
+    calls = earliest(calls.where(has_ids), "name", "arguments").union(calls.where(~has_ids))
     schemas = tools.where("name is not null").groupBy("name").agg(F.min("schema").alias("schema"))
-    checked = calls.join(schemas, "name", "left").select(*key, "arguments", "schema")
-    kind = calls.schema["conv_id"].dataType.simpleString()
+    checked = calls.join(schemas, "name", "left").select(*key, "turn", "name", "arguments", "schema")
+    kind, turn = (calls.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
     lists = "uses array<string>, errors array<string>"
-    checked = stored(checked.mapInArrow(_checked, f"conv_id {kind}, call_id string, arguments string, {lists}"))
+    checked = stored(checked.mapInArrow(_checked, f"conv_id {kind}, call_id string, turn {turn}, name string, arguments string, {lists}"))
     answers = earliest(results.select(*key, "turn", "content"), "content").select(*key, "content", F.lit(True).alias("answered"))
 
-    side = calls.select(*key, "turn", "name").withColumnsRenamed({"conv_id": "conv", "call_id": "call"})
-    same = F.col("conv").eqNullSafe(F.col("conv_id")) & F.col("call").eqNullSafe(F.col("call_id"))
-    rows = checked.join(side, same).join(answers, key, "left").join(call_steps(checked.where("call_id is not null and conv_id is not null")), key, "left")
+    linkable = checked.where(has_ids)
+    rows = linkable.join(answers, key, "left").join(call_steps(linkable), key, "left")
+    rows = rows.unionByName(checked.where(~has_ids), allowMissingColumns=True)
     status = (
         F.when(F.size("errors") > 0, "invalid")
-        .when(F.col("step").isNull() & F.col("call_id").isNotNull() & F.col("conv_id").isNotNull(), "circular")
+        .when(F.col("step").isNull() & has_ids, "circular")
         .when(F.col("answered").isNull(), "unanswered")
         .otherwise("ok")
     )
