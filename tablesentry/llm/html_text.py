@@ -21,10 +21,15 @@ from tablesentry.llm.sample_layouts import labelled_page
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "time tt u var wbr "
+    # Formulas stand within the text around them.
+    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("audio canvas head iframe math noscript object option script select style svg template textarea title video".split())
+HIDDEN = set("audio canvas head iframe noscript object option script select style svg template textarea title video".split())
+#: Elements that may stand in a head; any other one, or text, ends it.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements that an opening tag of the same group ends, if no container stands between.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _NAME = re.compile(r"[a-z]+")
@@ -47,7 +52,18 @@ class BlockParser(HTMLParser):
         self.text.clear()
         self.linked = self.in_link = 0
 
+    def end_head(self) -> None:
+        """Close a head whose end tag was left out, if nothing within it is open."""
+        while self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.hidden -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
+        if tag == "body" and any(t == "head" for t, _ in self.open):
+            self.open.clear()
+            self.hidden = 0
         if self.hidden:
             if tag not in VOID:
                 self.open.append((tag, ""))
@@ -82,6 +98,8 @@ class BlockParser(HTMLParser):
         self.hidden = sum(t in HIDDEN for t, _ in self.open)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             if self.in_link:
