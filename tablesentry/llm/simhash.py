@@ -189,14 +189,16 @@ def near_duplicates(
     ``component_id`` is the smallest id that links lead to, the row's own included.
     Equal fingerprints count as one class in the search, so copies never meet in
     pairs. Null and empty texts have fingerprint 0 and are linked like any other;
-    repeated rows each get a row; a row without an id gets the component of its
-    class (null if nobody there has an id). An empty table gives an empty result.
+    repeated rows each get a row; a row without an id links others all the same
+    (``component_id`` is null if nobody in its group has an id). An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, id_column, text_column, shingle))
     classes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     plan = plan_parts(*bit_moments(classes), distance)
-    reached = components(links(classes, plan, distance))
-    of_class = classes.join(reached, classes.first_id == reached.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
+    reached = components(links(classes.select("fingerprint", F.col("fingerprint").alias("first_id")), plan, distance))
+    of_class = classes.join(reached, classes.fingerprint == reached.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
+    least = of_class.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    of_class = stored(of_class.join(least, "component").select("fingerprint", "component_id"))
     return prints.join(of_class, "fingerprint").select("id", "fingerprint", "component_id")

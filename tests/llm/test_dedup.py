@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tablesentry.llm import simhash
 from tablesentry.llm.components import components
 from tablesentry.llm.exact_dedup import exact_duplicates
 from tablesentry.llm.simhash import fingerprint, links, near_duplicates, plan_parts
@@ -82,6 +83,14 @@ def test_near_duplicates_keep_every_row(docs):
     assert by_id[3] == by_id[1] and by_id[5] == by_id[6] == by_id[4] == 4 and by_id[13] == 11 and by_id[None] == 2
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: 0 and 63 are near only by way of 7, whose row has no id.
+    prints = spark.createDataFrame([(5, 0), (None, 7), (3, 63), (None, 2**40 - 1)], "id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: prints)
+    found = {r.fingerprint: r.component_id for r in near_duplicates(prints).collect()}
+    assert found == {0: 3, 7: 3, 63: 3, 2**40 - 1: None}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = dict(components(spark.createDataFrame(chain, "a long, b long")).collect())
