@@ -26,22 +26,37 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
+    ("LGPL", "licensed under the GNU Lesser General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL", "licensed under the GNU Affero General Public License"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("EPL", "made available under the terms of the Eclipse Public License"),
+    ("EPL", "licensed under the Eclipse Public License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("All rights reserved", "All rights reserved."),
 ]
 
 
-def with_shingles(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per five consecutive words (``at``, ``shingle``), in lower case and without punctuation."""
+def with_shingles(rows: DataFrame, text: Column, shortest: int = SHINGLE) -> DataFrame:
+    """One row per five consecutive words (``at``, ``shingle``), in lower case and without punctuation.
+
+    A shorter text is one shingle. The last ones may have as few words as ``shortest``.
+    """
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    at = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
+    at = F.sequence(F.lit(0), F.greatest(F.size("words") - shortest, F.lit(0)))
     five = lambda i: F.concat_ws(" ", *(F.get("words", i + k) for k in range(SHINGLE)))
     rows = rows.withColumn("words", words)
-    return rows.select(*(c for c in rows.columns if c != "words"), F.posexplode(F.transform(at, five)).alias("at", "shingle"))
+    found = rows.select(*(c for c in rows.columns if c != "words"), F.posexplode(F.transform(at, five)).alias("at", "shingle"))
+    return found.where("shingle <> ''")
 
 
 def bands_for(similarity: float, missed: float) -> int:
@@ -65,12 +80,12 @@ def license_matches(
 ) -> DataFrame:
     """``(id, license, containment, at_word)`` for each licence whose notice a document holds.
 
-    ``notices`` has ``(license, text)``, with at least five words per text (shorter ones match
-    nothing). ``containment`` is the share of a notice's shingles found together, at least
+    ``notices`` has ``(license, text)``; a text of under five words is one shingle of its own
+    length, and one without words matches nothing. ``containment`` is the share of a notice's shingles found together, at least
     the wanted one; ``at_word`` is where they start. A window holds at most ``2 n`` shingles and a
     notice of the class has over ``n / 2``, which bounds their similarity from below; the
     number of bands follows from that bound and from ``missed``, the chance to overlook a match.
-    Null and short texts match nothing; repeated rows each get their matches.
+    Null and empty texts match nothing; repeated rows each get their matches.
     """
     told = notices.select("license", F.xxhash64("license", "text").alias("notice"), F.coalesce("text", F.lit("")).alias("text"))
     told = with_shingles(told.distinct(), F.col("text")).groupBy("license", "notice").agg(F.collect_set("shingle").alias("wanted"))
@@ -79,7 +94,13 @@ def license_matches(
 
     bands = bands_for(containment / 2 / (2 + containment / 2), missed)
     rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
-    hits = with_shingles(rows.where(F.length("text") > 0), F.col("text")).drop("text").join(bounded_broadcast(known, known.count()), "shingle")
+    words = F.size(F.split("shingle", " "))
+    short = sorted(r.n for r in known.select(words.alias("n")).distinct().where(F.col("n") < SHINGLE).collect())
+    pieces = with_shingles(rows.where(F.length("text") > 0), F.col("text"), min(short, default=SHINGLE)).drop("text")
+    if short:
+        starts = (F.substring_index("shingle", " ", n) for n in short)
+        pieces = pieces.withColumn("shingle", F.explode(F.array("shingle", *starts)))
+    hits = pieces.join(bounded_broadcast(known, known.count()), "shingle")
     windows = hits.withColumn("window", F.explode(F.array(F.expr("at div span"), F.expr("at div span - 1"))))
     windows = windows.groupBy("row", "span", "window").agg(
         F.first("id").alias("id"), F.collect_set("shingle").alias("found"), F.min("at").alias("at")
