@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the stages in order. Each takes ``(spark, docs, folder)`` and returns
 the documents it keeps with all their columns; the last one returns the training
-mix. ``folder`` holds the other tables: ``labels`` and ``benchmark``. Documents without an id
-pass through the stages that decide by id.
+mix. ``folder`` holds the other tables: ``labels`` and ``benchmark``. Stages tell rows apart by a key
+of their own, so documents without an id or with a repeated one are treated like any other.
 """
 
 from __future__ import annotations
@@ -26,23 +26,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where(F.col("toxicity score") < TOXIC_LIMIT).drop("toxicity score")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with one more column ``key``: unique, and in the order of the ids (null last)."""
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("key", key))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each set of equal texts, and one of rows repeated under the same id."""
-    keep = exact_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    once = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one document of each set of equal texts."""
+    rows = keyed(docs)
+    keep = exact_duplicates(rows, "key").where("kept").select(F.col("id.row").alias("kept row"))
+    return rows.join(keep, F.col("key.row") == F.col("kept row"), "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    drop = stored(near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id")))
-    return docs.join(drop, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    drop = stored(near_duplicates(rows, "key").where("id.row <> component_id.row").select(F.col("id.row").alias("copy row")))
+    return rows.join(drop, F.col("key.row") == F.col("copy row"), "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contaminated(docs, halved_items(table(spark, folder, "benchmark")))
-    return docs.join(stored(found.select(F.col("id").alias("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = contaminated(rows.select(F.col("key.row").alias("row"), "text"), halved_items(table(spark, folder, "benchmark")), "row")
+    leaks = stored(found.select(F.col("id").alias("leak row")))
+    return rows.join(leaks, F.col("key.row") == F.col("leak row"), "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,9 +59,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Columns: ``doc_id, source, pass, position, words, text``.
     """
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return training_order(training_plan(sizes, cycled_schedules(docs)), texts).withColumnRenamed("id", "doc_id")
+    rows = keyed(docs)
+    # Documents without an id are dealt by their text, else all would stand in one place.
+    place = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType)).alias("place")
+    sizes = rows.select(F.col("key").alias("id"), "source", word_count(F.col("text")).alias("size"), place)
+    plan = training_plan(sizes, cycled_schedules(rows), order_column="place")
+    mix = training_order(plan, rows.select(F.col("key").alias("id"), "text"))
+    return mix.select("id.doc_id", "source", "pass", "position", "words", "text")
 
 
 STAGES = [

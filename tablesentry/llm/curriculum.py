@@ -76,7 +76,7 @@ def progress_at(weights: Column, part: Column) -> Column:
     return F.when(steps > 0, F.coalesce(found, steps.cast("double")) / steps).otherwise(part)
 
 
-def training_plan(sizes: DataFrame, schedules: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
+def training_plan(sizes: DataFrame, schedules: DataFrame, share: float = 1.5, most: float = 2.0, order_column: str = "id") -> DataFrame:
     """When and how much of each document to train on.
 
     ``sizes`` has ``(id, source, size)``, ``schedules`` has ``(source, weights)`` with one
@@ -88,9 +88,9 @@ def training_plan(sizes: DataFrame, schedules: DataFrame, share: float = 1.5, mo
     at that point gives only the words still wanted, so that the words taken from a
     source add up to its target. Null is a source like any other; empty documents and
     sources without a schedule take nothing; repeated rows each count. The order comes
-    from a hash of the id, so reruns agree.
+    from a hash of ``order_column``, so reruns agree.
     """
-    order = F.xxhash64("id", F.lit("training order"))
+    order = F.xxhash64(order_column, F.lit("training order"))
     base = stored(sizes.select("id", "source", "size", order.alias("place")))
     totals = base.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     mine = F.col("t.source").eqNullSafe(F.col("s.source"))
@@ -130,7 +130,7 @@ def training_plan(sizes: DataFrame, schedules: DataFrame, share: float = 1.5, mo
 def training_order(plan: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, source, pass, position, words, text)``, one row per document and pass, sorted by position.
 
-    ``texts`` has ``(id, text)``; a text is whole even where only some of its words are wanted.
+    ``texts`` has ``(id, text)`` with unique ids, none null; a text is whole even where only some of its words are wanted.
     """
     rows = plan.select("id", "source", F.explode("passes").alias("one")).select("id", "source", "one.*")
     rows = rows.join(texts.dropDuplicates(["id"]), "id", "left").select("id", "source", "pass", "position", "words", "text")

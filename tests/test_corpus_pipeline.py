@@ -1,0 +1,23 @@
+"""Pipeline stages on documents without an id or with a repeated one."""
+
+import tempfile
+
+import corpus_pipeline
+
+
+def test_stages_tell_rows_apart(spark):
+    words = lambda k, n=60: " ".join(f"w{k}x{i * i % 97}" for i in range(n))
+    item = words("item", 24)
+    # Made-up documents: copies, near copies and a benchmark leak, most without an id.
+    rows = [(None, words("a")), (None, words("a")), (7, words("b")), (7, words("c")), (None, words("d")), (9, words("e")), (None, words("e")), (None, f"{words('f')} {item}")]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    wanted = sorted([(None, words("a")), (7, words("b")), (7, words("c")), (None, words("d")), (9, words("e"))], key=str)
+    once = sorted([*wanted, rows[-1]], key=str)
+    assert kept(corpus_pipeline.drop_exact_copies(spark, docs, folder)) == once
+    assert kept(corpus_pipeline.drop_near_copies(spark, docs, folder)) == once
+    assert kept(corpus_pipeline.drop_leaks(spark, docs, folder)) == sorted(rows[:-1], key=str)
+    mix = corpus_pipeline.mix_sources(spark, docs, folder).where("pass = 0")
+    assert kept(mix) == sorted(rows, key=str)
