@@ -2,7 +2,7 @@
 
 Texts become latent-semantic vectors: counts of writing patterns (the shape of
 each word with the shape of the one before, and whether it repeats it), weighted
-by rarity and projected onto the main axes of a labelled sample. The sample's
+by rarity in all documents and projected onto the main axes of a labelled sample. The sample's
 vectors go to every task, which compares each document with all of them.
 """
 
@@ -59,8 +59,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 class QualityModel:
     """Rarity weights, main axes, and the vectors and labels of the sample."""
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray, neighbours: int):
-        self.rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    def __init__(self, counts: np.ndarray, labels: np.ndarray, neighbours: int, rarity: np.ndarray):
+        self.rarity = rarity
         weighted = _unit(counts * self.rarity)
         _, axes = np.linalg.eigh(weighted.T @ weighted)
         self.axes = np.ascontiguousarray(axes[:, -AXES:], dtype=np.float32)
@@ -77,6 +77,25 @@ class QualityModel:
         return (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
 
 
+def pattern_rarity(texts: DataFrame) -> np.ndarray:
+    """Weight of each writing pattern by the share of all rows of ``(text)`` that have it."""
+
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shapes: dict[str, int] = {}
+        total = np.zeros(TERMS + 1, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                total[:TERMS] += pattern_counts(text.as_py(), shapes) > 0
+            total[TERMS] += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(range(TERMS + 1), pa.int32()), pa.array(total)], ["term", "n"])
+
+    sums = texts.mapInArrow(found_in, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    found = np.zeros(TERMS + 1)
+    for r in sums:
+        found[r.term] = r.n
+    return (np.log((1 + found[TERMS]) / (1 + found[:TERMS])) + 1).astype(np.float32)
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -106,7 +125,7 @@ def fit_quality(
     kind = marked.schema["id"].dataType.simpleString()
     found = marked.mapInArrow(counts, f"id {kind}, counts binary, label int").orderBy("id", "label").collect()
     matrix = np.frombuffer(b"".join(r.counts for r in found), np.float32).reshape(-1, TERMS)
-    return QualityModel(matrix, np.array([r.label for r in found]), neighbours)
+    return QualityModel(matrix, np.array([r.label for r in found]), neighbours, pattern_rarity(texts.select("text")))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesentry.llm import decontamination, toxicity
 from tablesentry.llm.common import fold_of
 from tablesentry.llm.html_text import default_field, leaf_blocks, main_texts
-from tablesentry.llm.quality import fit_quality, quality_scores
+from tablesentry.llm.quality import fit_quality, pattern_counts, quality_scores
 from tablesentry.llm.sample_layouts import labelled_page
 from tablesentry.llm.toxicity import fit_toxicity
 
@@ -83,6 +83,16 @@ def test_quality_votes_of_neighbours(spark):
     assert _held_out_accuracy(scored, docs) > 0.95
 
 
+def test_rarity_counts_all_documents(spark):
+    # Made-up texts; only the first is labelled.
+    texts = ["some text", "LOUD 99", "LOUD 99", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = fit_quality(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int")).rarity
+    found = sum((pattern_counts(t, {}) > 0).astype(int) for t in texts)
+    assert sorted(set(found)) == [0, 1, 2]
+    assert rarity.tolist() == pytest.approx([math.log(5 / (1 + n)) + 1 for n in found])
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
