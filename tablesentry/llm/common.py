@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesentry.functions.joins import bounded_broadcast
 from tablesentry.session import shared_dir
 
 #: ASCII white space, as Python's ``bytes.split()`` has it too.
@@ -42,3 +43,21 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch |
 def fold_of(id_column: Column, folds: int = 4) -> Column:
     """Stable fold number of a row, from the CRC-32 of its id as text (null ids: fold 0)."""
     return F.coalesce(F.crc32(id_column.cast("string")) % folds, F.lit(0))
+
+
+def numbered(df: DataFrame, groups: list[str], order: list[Column], name: str, size: str = "size") -> DataFrame:
+    """``df``, stored in order, with columns ``name``, the place of each row within its group from 0, and ``size``, the group's rows.
+
+    Rows are dealt by ranges of the whole order, so a group of any size is spread over
+    many tasks. A place is the row's number within its range plus the rows of the group
+    in earlier ranges, of which there are as many as partitions. Group columns must not be null.
+    """
+    line = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    line = stored(line.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, 33).alias("part")
+    pieces = stored(line.groupBy(*groups, part).agg(F.min(name).alias("first"), F.count("*").alias("rows")))
+    earlier = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")
+    shifts = pieces.select(*groups, "part", shift.alias("shift"), F.sum("rows").over(Window.partitionBy(*groups)).alias(size))
+    shifts = bounded_broadcast(shifts, pieces.count())
+    return line.withColumn("part", part).join(shifts, [*groups, "part"]).withColumn(name, F.col(name) + F.col("shift")).drop("part", "shift")

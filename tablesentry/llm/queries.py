@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesentry.llm.common import fold_of
+from tablesentry.llm.common import fold_of, stored
 from tablesentry.llm.curriculum import training_plan, word_count
 from tablesentry.llm.decontamination import contaminated
 from tablesentry.llm.exact_dedup import exact_duplicates
 from tablesentry.llm.html_text import default_field, main_texts
 from tablesentry.llm.licenses import NOTICES, license_matches
+from tablesentry.llm.manifest import folded, merkle_manifest, row_digest, siblings_digest
 from tablesentry.llm.quality import fit_quality, quality_scores
+from tablesentry.llm.resampling import drawn, importance_weights
 from tablesentry.llm.simhash import near_duplicates
 from tablesentry.llm.toxicity import HELD_OUT, fit_toxicity
 from tablesentry.llm.warc import new_folder, read_archive, write_archive
@@ -114,3 +116,25 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry which licence notices; documents without any have no row."""
     notices = spark.createDataFrame(NOTICES, "license string, text string")
     return license_matches(table(spark, folder, "documents"), notices).withColumnRenamed("id", "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, tried out: of one in seven documents a changed copy is checked, which must fail."""
+    docs = table(spark, folder, "documents")
+    leaf = lambda n_chars: row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    rows = docs.select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("grp"), leaf(F.col("n_chars")).alias("digest"),
+        F.when(tampered, leaf(F.col("n_chars") + 1)).alias("tampered"),
+    )
+    proofs = merkle_manifest(stored(rows)).withColumn("folded_root", folded(F.coalesce("tampered", "digest"), F.col("path")))
+    return proofs.select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw 5% of the documents, favouring those that read like the benchmark's texts."""
+    weights = importance_weights(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn(weights).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
