@@ -61,3 +61,15 @@ def numbered(df: DataFrame, groups: list[str], order: list[Column], name: str, s
     shifts = pieces.select(*groups, "part", shift.alias("shift"), F.sum("rows").over(Window.partitionBy(*groups)).alias(size))
     shifts = bounded_broadcast(shifts, pieces.count())
     return line.withColumn("part", part).join(shifts, [*groups, "part"]).withColumn(name, F.col(name) + F.col("shift")).drop("part", "shift")
+
+
+def join_common(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per ``key``, where one key may hold any share of ``rows``.
+
+    Fewer than 1000 keys can hold over a thousandth of the rows each; what the table has for
+    those is sent to the rows, and only the other rows are dealt out by key.
+    """
+    limit = rows.count() // 1000
+    common = F.broadcast(stored(rows.groupBy(key).count().where(F.col("count") > limit).select(key)))
+    few = rows.join(F.broadcast(table.join(common, key, "left_semi")), key)
+    return few.unionByName(rows.join(common, key, "left_anti").join(table, key))

@@ -15,6 +15,7 @@ from tablesentry.llm.exact_dedup import exact_duplicates
 from tablesentry.llm.html_text import default_field, main_texts
 from tablesentry.llm.licenses import NOTICES, license_matches
 from tablesentry.llm.manifest import folded, merkle_manifest, row_digest, siblings_digest
+from tablesentry.llm.passages import without_repeats
 from tablesentry.llm.quality import fit_quality, quality_scores
 from tablesentry.llm.resampling import drawn, importance_weights
 from tablesentry.llm.simhash import near_duplicates
@@ -138,3 +139,9 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw 5% of the documents, favouring those that read like the benchmark's texts."""
     weights = importance_weights(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return drawn(weights).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words or more that earlier documents have."""
+    found = without_repeats(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
