@@ -138,7 +138,7 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw 5% of the documents, favouring those that read like the benchmark's texts."""
     weights = importance_weights(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    return drawn(weights).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+    return drawn(stored(weights)).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
