@@ -133,5 +133,5 @@ def training_order(plan: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` has ``(id, text)`` with unique ids, none null; a text is whole even where only some of its words are wanted.
     """
     rows = plan.select("id", "source", F.explode("passes").alias("one")).select("id", "source", "one.*")
-    rows = rows.join(texts.dropDuplicates(["id"]), "id", "left").select("id", "source", "pass", "position", "words", "text")
+    rows = rows.join(texts, "id", "left").select("id", "source", "pass", "position", "words", "text")
     return rows.repartitionByRange("position", "id").sortWithinPartitions("position", "id", "pass")

@@ -125,7 +125,7 @@ def plan_parts(count: int, moments: np.ndarray, distance: int) -> list[tuple[lis
     Work is the number of look-ups plus the number of pairs that they find. A part may
     be left out (threshold -1) if the others take up the whole distance.
     """
-    best_cost, best = float("inf"), []
+    best_cost, best, count = float("inf"), [], max(count, 1)
     for parts in range(1, distance + 2):
         table: dict[int, tuple[float, list[tuple[list[int], int]]]] = {0: (0.0, [])}
         for part in _grouped(moments, parts):

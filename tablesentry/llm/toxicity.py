@@ -10,12 +10,11 @@ the difference of the two log-likelihoods per word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,54 +25,83 @@ from tablesentry.llm.common import fold_of, stored
 ORDER, PASSAGE, DISCOUNT = 5, 6, 0.75
 #: Share of rows held out of training: those of this fold of four; another one calibrates.
 HELD_OUT, CALIBRATION = 2, 3
-#: Words remembered at once while counting or scoring, the longest of them when scoring, and
-#: characters read between two partial counts.
-MEMORY, LONG_WORD, CHARACTERS = 300_000, 64, 100_000_000
+#: Words cut into n-grams together.
+SLICE = 50_000
 #: Last character of the entry for all n-grams that labelled texts don't have after a context; words hold no spaces.
 OTHER = " "
-#: Log ratios that go to every task.
-SHARED_GRAMS = 1_000_000
-
-
-def _grams(word: str) -> list[str]:
-    """Each character of a word (and its end) after up to ``ORDER`` - 1 characters before it."""
-    marked = f"^{word}$"
-    return [marked[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(marked))]
+_FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+
+
+def _longer(codes: np.ndarray, chars: np.ndarray | np.uint64) -> np.ndarray:
+    """64-bit codes of texts that go on with one more character; the empty text has code 0."""
+    mixed = (codes ^ chars) * _FACTOR
+    return mixed ^ (mixed >> _SHIFT)
+
+
+class Grams:
+    """All n-grams of some words: each character of a word (and its end) after up to ``ORDER`` - 1 characters before it."""
+
+    def __init__(self, words: list[str]):
+        self.text = "^" + "$^".join(words) + "$"
+        chars = np.frombuffer(self.text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        inside = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        context = np.zeros(len(chars), np.uint64)
+        for back in range(ORDER - 1, 0, -1):
+            before = np.zeros(len(chars), np.uint64)
+            before[back:] = chars[:-back]
+            before[inside < back] = 0
+            context = _longer(context, before)
+        self.last = np.flatnonzero(inside)
+        self.first = self.last - np.minimum(inside[self.last], ORDER - 1)
+        self.word = np.repeat(np.arange(len(words)), lengths - 1)
+        self.codes = _longer(context, chars)[self.last]
+        self.others = _longer(context[self.last], np.uint64(ord(OTHER)))
+
+
+def _counted(words: list[str], counts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """All different n-grams of ``words``, and the sum of their words' columns of ``counts`` for each."""
+    codes, sums, places, text, length = [], [], [], [], 0
+    for i in range(0, len(words), SLICE):
+        grams = Grams(words[i : i + SLICE])
+        found, first, same = np.unique(grams.codes, return_index=True, return_inverse=True)
+        codes.append(found)
+        sums.append([np.bincount(same, weights=c[i : i + SLICE][grams.word]) for c in counts])
+        places.append(length + np.stack([grams.first[first], grams.last[first] + 1]))
+        text.append(grams.text)
+        length += len(grams.text)
+    if not words:
+        return [], np.zeros((len(counts), 0), np.int64)
+    _, first, same = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
+    total = np.stack([np.bincount(same, weights=c) for c in np.concatenate(sums, axis=1)]).astype(np.int64)
+    whole, (starts, ends) = "".join(text), np.concatenate(places, axis=1)[:, first].tolist()
+    return [whole[a:b] for a, b in zip(starts, ends, strict=True)], total
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of a batch of texts in lower case, which of them each word is, and where each text's words end."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    words = split.flatten().dictionary_encode()
+    which, names = words.indices.to_numpy(), words.dictionary.to_pylist()
+    real = np.ones(len(which), bool)
+    if "" in names:  # what stands before and after white space at the ends of a text
+        real = which != names.index("")
+    ends = np.append(0, np.cumsum(real))[np.cumsum(pc.list_value_length(split).to_numpy())]
+    return names, which[real], ends
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of ``(text, toxic)`` to partial counts per n-gram: toxic, ordinary, unlabelled."""
-    words = [Counter(), Counter(), Counter()]
-    read = 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        grams: dict[str, list[int]] = {}
-        for k, counter in enumerate(words):
-            for word, n in counter.items():
-                for gram in _grams(word):
-                    grams.setdefault(gram, [0, 0, 0])[k] += n
-                if len(grams) > 2 * MEMORY:
-                    yield from counted(grams)
-                    grams.clear()
-            counter.clear()
-        yield from counted(grams)
-
-    def counted(grams: dict[str, list[int]]) -> Iterator[pa.RecordBatch]:
-        keys = list(grams)
-        for i in range(0, len(keys), 50_000):
-            some = keys[i : i + 50_000]
-            counts = np.array([grams[g] for g in some], dtype=np.int64).T
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()), *map(pa.array, counts)], ["gram", "t", "o", "u"])
-
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-            whole = text.as_py() or ""
-            words[{1: 0, 0: 1}.get(toxic.as_py(), 2)].update(whole.lower().split())
-            read += len(whole)
-            if sum(map(len, words)) > MEMORY or read > CHARACTERS:
-                yield from flush()
-                read = 0
-    yield from flush()
+        names, which, ends = split_words(batch.column(0))
+        kind = np.array([{1: 0, 0: 1}.get(t, 2) for t in batch.column(1).to_pylist()], dtype=int)
+        kind = np.repeat(kind, np.diff(ends, prepend=0))
+        counts = np.stack([np.bincount(which[kind == k], minlength=len(names)) for k in range(3)])
+        used = np.flatnonzero(counts.any(axis=0))
+        keys, total = _counted([names[i] for i in used.tolist()], counts[:, used])
+        for i in range(0, len(keys), 50_000):
+            some = slice(i, i + 50_000)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[some], pa.string()), *(pa.array(c[some]) for c in total)], ["gram", "t", "o", "u"])
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -115,16 +143,36 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(seen.union(other))
 
 
-def word_ratio(word: str, ratios: dict[str, float]) -> float:
-    """Log of toxic over ordinary chance of a word."""
-    total = 0.0
-    for gram in _grams(word):
-        ratio = ratios.get(gram)
-        total += ratios.get(gram[:-1] + OTHER, 0.0) if ratio is None else ratio
-    return total
-
-
-def passage_features(scores: list[float] | np.ndarray) -> tuple[float, float]:
+class RatioTable:
+    """Log ratios by the code of their n-gram, in two sorted arrays of 8 bytes an entry each."""
+
+    def __init__(self, grams: list[str], ratios: np.ndarray):
+        codes = np.zeros(len(grams), np.uint64)
+        for chars in np.array(grams, dtype=f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER).T.astype(np.uint64):
+            codes = np.where(chars > 0, _longer(codes, chars), codes)
+        order = np.argsort(codes)
+        self.codes, self.ratios = codes[order], np.asarray(ratios, dtype=float)[order]
+
+    def _find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each code, 0 where there is none, and whether there is one."""
+        if not len(self.codes):
+            return np.zeros(len(codes)), np.zeros(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[at] == codes
+        return np.where(known, self.ratios[at], 0.0), known
+
+    def of_words(self, words: list[str]) -> list[float]:
+        """Log of toxic over ordinary chance of each word."""
+        found: list[float] = []
+        for i in range(0, len(words), SLICE):
+            grams = Grams(words[i : i + SLICE])
+            values, known = self._find(grams.codes)
+            values[~known] = self._find(grams.others[~known])[0]
+            found += np.bincount(grams.word, weights=values).tolist()
+        return found
+
+
+def passage_features(scores: np.ndarray) -> tuple[float, float]:
     """Largest passage mean and whole mean of the log ratios of a text's words."""
     if not len(scores):
         return 0.0, 0.0
@@ -133,78 +181,26 @@ def passage_features(scores: list[float] | np.ndarray) -> tuple[float, float]:
     return float((sums[span:] - sums[:-span]).max() / PASSAGE), float(sums[-1] / len(scores))
 
 
-def _word_ratios(text: str | None, ratios: dict[str, float], known: dict[str, float]) -> list[float]:
-    """Log ratio of each word of a text; ``known`` remembers words."""
-    words = (text or "").lower().split()
-    if len(known) > MEMORY:
-        known.clear()
-    scores = list(map(known.get, words))
-    if None in scores:
-        for i, value in enumerate(scores):
-            if value is None:
-                word = words[i]
-                value = known.get(word)
-                if value is None:
-                    value = word_ratio(word, ratios)
-                    if len(word) <= LONG_WORD:
-                        known[word] = value
-                scores[i] = value
-    return scores
-
-
-def _pairs(found: Iterator[tuple[float, float]]) -> pd.DataFrame:
-    return pd.DataFrame(np.array(list(found), dtype=float).reshape(-1, 2), columns=["passage", "whole"])
+def _features(texts: pa.Array, table: RatioTable) -> pa.StructArray:
+    """Passage features of a batch of texts."""
+    names, which, ends = split_words(texts)
+    scores = np.array(table.of_words(names))[which]
+    found = np.array([passage_features(part) for part in np.split(scores, ends[:-1])], dtype=float).reshape(-1, 2)
+    return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["passage", "whole"])
 
 
 def with_features(docs: DataFrame, text_column: str, column: str, ratios: DataFrame) -> DataFrame:
-    """``docs`` with one more column, the ``passage`` and ``whole`` means of its text.
-
-    A table of up to ``SHARED_GRAMS`` log ratios goes to every task; a larger one is joined to the distinct words.
-    """
-    kind = "passage double, whole double"
-    if ratios.count() > SHARED_GRAMS:
-        return _joined_features(docs, text_column, column, ratios, kind)
+    """``docs`` with one more column, the ``passage`` and ``whole`` means of its text. Every task gets all log ratios."""
     table = ratios.toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["gram"].to_pylist(), table["ratio"].to_pylist(), strict=True)))
+    shared = docs.sparkSession.sparkContext.broadcast(RatioTable(table["gram"].to_pylist(), table["ratio"].to_numpy()))
 
-    @F.pandas_udf(kind)
-    def features(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, float] = {}
-        for texts in parts:
-            yield _pairs(passage_features(_word_ratios(t, shared.value, known)) for t in texts)
+    @F.arrow_udf("passage double, whole double")
+    def features(texts: pa.Array) -> pa.Array:
+        return _features(texts, shared.value)
 
     return docs.withColumn(column, features(F.col(text_column)))
 
 
-def _joined_features(docs: DataFrame, text_column: str, column: str, ratios: DataFrame, kind: str) -> DataFrame:
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row")))
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = (text.as_py() or "").lower().split()
-                arrays = [pa.array([row] * len(found), pa.int64()), pa.array(range(len(found)), pa.int64()), pa.array(found, pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, ["row", "at", "word"])
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for word in batch.column(0).to_pylist():
-                found = _grams(word)
-                arrays = [[word] * len(found), found, [g[:-1] + OTHER for g in found]]
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.string()) for a in arrays], ["word", "gram", "other"])
-
-    @F.pandas_udf(kind)
-    def features(scores: pd.Series) -> pd.DataFrame:
-        return _pairs(passage_features(() if s is None else s) for s in scores)
-
-    spoken = stored(rows.select("row", "text").mapInArrow(words, "row bigint, at bigint, word string"))
-    pieces = spoken.select("word").distinct().mapInArrow(grams, "word string, gram string, other string")
-    pieces = pieces.join(ratios, "gram", "left").join(ratios.toDF("other", "other_ratio"), "other", "left")
-    scores = pieces.groupBy("word").agg(F.sum(F.coalesce("ratio", "other_ratio", F.lit(0.0))).alias("score"))
-    of_row = spoken.join(scores, "word").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "score")))["score"].alias("scores"))
-    return rows.join(of_row, "row", "left").select("doc.*", features("scores").alias(column))
-
-
 class ToxicityModel:
     """Fitted log ratios with a logistic curve from passage features to a score of 0 to 1."""
 
@@ -254,7 +250,10 @@ def fit_toxicity(
     chosen = usable.groupBy(F.col(id_column).alias("id"), fold.alias("fold")).agg(F.min(label_column).alias("toxic"))
     chosen = stored(chosen)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ratios = log_ratios(texts, chosen.where(f"fold <> {CALIBRATION}").drop("fold"))
+    training = chosen.where(f"fold <> {CALIBRATION}").drop("fold")
+    if training.select("toxic").distinct().count() < 2:  # one class alone tells nothing about the other
+        training = training.where("false")
+    ratios = log_ratios(texts, training)
 
     sample = chosen.where(f"fold = {CALIBRATION}").orderBy(F.xxhash64("id")).limit(labelled_rows)
     held = texts.join(bounded_broadcast(sample, labelled_rows), "id").select("text", F.col("toxic").cast("int"))

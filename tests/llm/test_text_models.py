@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -46,23 +47,43 @@ def test_toxicity_learns_inflected_words(spark):
     assert _held_out_accuracy(scored, docs) > 0.95
 
 
-def test_every_ngram_counts_in_toxicity(spark, monkeypatch):
+def _grams(word):
+    marked = f"^{word}$"
+    return [marked[max(0, i - 4) : i + 1] for i in range(1, len(marked))]
+
+
+def test_every_ngram_counts_in_toxicity(spark):
     # Made-up texts: "abx" is in no labelled one, so the weights of its contexts decide.
     docs = spark.createDataFrame([(1, "abc abc abd"), (2, "abc abe abf abg"), (3, "abx"), (4, None), (5, "abx  qq abc")], "id long, text string")
     ratios = toxicity.log_ratios(docs.select("id", "text"), spark.createDataFrame([(1, 1), (2, 0)], "id long, toxic int"))
     known = {r.gram: r.ratio for r in ratios.collect()}
-    labelled = {g for w in "abc abd abe abf abg".split() for g in toxicity._grams(w)}
+    labelled = {g for w in "abc abd abe abf abg".split() for g in _grams(w)}
     assert set(known) == labelled | {g[:-1] + " " for g in labelled}
     # After "^ab" there were 2 kinds in 3 toxic words, and 4 kinds in 4 ordinary ones.
     assert known["^ab "] == pytest.approx(math.log((2 / 3) / (4 / 4)))
-    assert toxicity.word_ratio("abx", known) == pytest.approx(known["^a"] + known["^ab"] + known["^ab "])
-    features = lambda: sorted((r.id, round(r.found.passage, 9), round(r.found.whole, 9)) for r in toxicity.with_features(docs, "text", "found", ratios).collect())
-    shared = features()
-    monkeypatch.setattr(toxicity, "SHARED_GRAMS", 0)
-    assert features() == shared
-
-
-def test_long_words_are_counted_whole(monkeypatch):
+    table = toxicity.RatioTable(list(known), np.array(list(known.values())))
+    words = ["abx", "abc", "", "é\U0001f600"]
+    # The rule in plain Python: an n-gram's own ratio, else that of its context.
+    wanted = [sum(known.get(g, known.get(g[:-1] + " ", 0.0)) for g in _grams(w)) for w in words]
+    assert table.of_words(words) == pytest.approx(wanted)
+    assert wanted[0] == pytest.approx(known["^a"] + known["^ab"] + known["^ab "])
+    found = {r.id: r.found for r in toxicity.with_features(docs, "text", "found", ratios).collect()}
+    assert found[3].whole == pytest.approx(wanted[0]) and found[3].passage == pytest.approx(wanted[0] / 6)
+    assert found[4].whole == 0.0 and found[1].whole != found[2].whole
+
+
+def test_ngram_counts_match_a_plain_count():
+    texts = ["One two  two", None, "", " ONE\n", "ábc two\u2003x"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [1, 0, 0, None, 0]})
+    wanted = {}
+    for text, column in zip(texts, (0, 1, 1, 2, 1), strict=True):
+        for gram in (g for w in (text or "").lower().split() for g in _grams(w)):
+            wanted.setdefault(gram, [0, 0, 0])[column] += 1
+    found = pa.Table.from_batches(toxicity._count_grams(iter([batch]))).to_pylist()
+    assert {r["gram"]: [r["t"], r["o"], r["u"]] for r in found} == wanted
+
+
+def test_long_words_are_counted_whole():
     long = "ab" * 500 + "xyz"
     batch = pa.RecordBatch.from_pydict({"text": [f"{long} xyz", None, long], "toxic": [1, 0, None]})
     once = toxicity._count_grams(iter([batch]))
@@ -70,9 +91,6 @@ def test_long_words_are_counted_whole(monkeypatch):
     whole = totals(once)
     counts = {r["gram"]: (r["t_sum"], r["u_sum"]) for r in whole}
     assert counts["^xyz$"] == (1, 0) and counts["bxyz$"] == (1, 1)
-    monkeypatch.setattr(toxicity, "MEMORY", 2)
-    monkeypatch.setattr(toxicity, "CHARACTERS", 10)
-    assert totals(toxicity._count_grams(iter([batch]))) == whole
 
 
 def test_quality_votes_of_neighbours(spark):
