@@ -2,8 +2,12 @@
 
 ``STAGES`` lists the stages in order. Each takes ``(spark, docs, folder)`` and returns
 the documents it keeps with all their columns; the last one returns the training
-mix. ``folder`` holds the other tables: ``labels`` and ``benchmark``. Stages tell rows apart by a key
-of their own, so documents without an id or with a repeated one are treated like any other.
+mix. ``docs`` is read from Parquet, and ``folder`` holds the other tables: ``labels`` and ``benchmark``.
+
+A stage decides by texts and ids only, and tells rows apart by their place in the files. So whole
+documents are neither copied nor shuffled to find what to drop, and those without an id or with a repeated one are treated
+like any other. Null and empty texts are equal to one another: the first copy stage keeps one of them. They are never toxic and hold no
+benchmark item; the mix takes no words from them, so they have no row there. An empty table gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -27,31 +31,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with one more column ``key``: unique, and in the order of the ids (null last)."""
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn("key", key))
+    """``(key, doc)``: each row of ``docs`` as one column beside a unique key in the order of the ids (null last)."""
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    return docs.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *place).alias("key"), F.struct("*").alias("doc"))
+
+
+def without(rows: DataFrame, drop: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is not in the only column of ``drop``."""
+    gone = stored(drop.toDF("gone").select("gone.file", "gone.row"))
+    same = (F.col("key.file") == F.col("file")) & (F.col("key.row") == F.col("row"))
+    return rows.join(gone, same, "left_anti").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each set of equal texts."""
     rows = keyed(docs)
-    keep = exact_duplicates(rows, "key").where("kept").select(F.col("id.row").alias("kept row"))
-    return rows.join(keep, F.col("key.row") == F.col("kept row"), "left_semi").select(docs.columns)
+    return without(rows, exact_duplicates(rows.select("key", "doc.text"), "key").where("not kept").select("id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     rows = keyed(docs)
-    drop = stored(near_duplicates(rows, "key").where("id.row <> component_id.row").select(F.col("id.row").alias("copy row")))
-    return rows.join(drop, F.col("key.row") == F.col("copy row"), "left_anti").select(docs.columns)
+    return without(rows, near_duplicates(rows.select("key", "doc.text"), "key").where("id <> component_id").select("id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     rows = keyed(docs)
-    found = contaminated(rows.select(F.col("key.row").alias("row"), "text"), halved_items(table(spark, folder, "benchmark")), "row")
-    leaks = stored(found.select(F.col("id").alias("leak row")))
-    return rows.join(leaks, F.col("key.row") == F.col("leak row"), "left_anti").select(docs.columns)
+    return without(rows, contaminated(rows.select("key", "doc.text"), halved_items(table(spark, folder, "benchmark")), "key").select("id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,10 +68,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     rows = keyed(docs)
     # Documents without an id are dealt by their text, else all would stand in one place.
-    place = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType)).alias("place")
-    sizes = rows.select(F.col("key").alias("id"), "source", word_count(F.col("text")).alias("size"), place)
-    plan = training_plan(sizes, cycled_schedules(rows), order_column="place")
-    mix = training_order(plan, rows.select(F.col("key").alias("id"), "text"))
+    place = F.coalesce("doc.doc_id", F.xxhash64("doc.text").cast(docs.schema["doc_id"].dataType)).alias("place")
+    sizes = rows.select(F.col("key").alias("id"), "doc.source", word_count(F.col("doc.text")).alias("size"), place)
+    plan = training_plan(sizes, cycled_schedules(docs), order_column="place")
+    mix = training_order(plan, rows.select(F.col("key").alias("id"), "doc.text"))
     return mix.select("id.doc_id", "source", "pass", "position", "words", "text")
 
 
