@@ -23,12 +23,18 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
 
     Returns the rows with the new ``grp`` (null: alone), ``ended``, and the
     ``rest`` that is still to compare. A group is named after its smallest ``uid``.
-    Counts are combined before the shuffle, and the join deals out heavy groups.
+    Counts are combined before the shuffle. A group with over a thousandth of the shared rows is
+    dealt out over several tasks; fewer than 1000 groups can be that large.
     """
     at = rows.withColumn("digit", F.substring("rest", 1, width)).withColumn("ended", F.octet_length("rest") <= width)
     key = ["grp", "digit", "ended"]
-    shared = at.groupBy(*key).agg(F.min("uid").alias("next"), F.count("*").alias("n")).where("n > 1").drop("n")
-    split = at.join(shared, key, "left").drop("digit", "grp").withColumnRenamed("next", "grp")
+    shared = stored(at.groupBy(*key).agg(F.min("uid").alias("next"), F.count("*").alias("n")).where("n > 1"))
+    share = max((shared.agg(F.sum("n")).first()[0] or 0) // 1000, 1)
+    tasks = 1 + F.floor(F.col("n") / share)
+    large = F.broadcast(shared.where(tasks > 1).select(*key, tasks.alias("tasks")))
+    dealt = at.join(large, key, "left").withColumn("task", F.pmod("uid", F.coalesce("tasks", F.lit(1)))).drop("tasks")
+    named = shared.select(*key, "next", F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1)).alias("task"))
+    split = dealt.join(named, [*key, "task"], "left").drop("digit", "grp", "task").withColumnRenamed("next", "grp")
     open_rest = F.when(F.col("grp").isNotNull() & ~F.col("ended"), F.expr(f"substring(rest, {width + 1})"))
     return stored(split.withColumn("rest", open_rest))
 
