@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,10 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES, BUNDLE_BYTES = 256 << 10, 1 << 30
 #: Smallest payload whose repetition is stored as a revisit.
 LEAST_REVISIT = 1000
+#: Uncompressed bytes of records that one task reads back.
+READ_BYTES = 32 << 20
+#: Characters that can't stand in a header field; they are percent-encoded.
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 INDEX = "id string, bundle string, frame int, offset int, length int"
 
 
@@ -50,7 +55,7 @@ def record(key: str, url: str | None, payload: bytes, sha1: str, refers_to: str
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: {_uri(key)}",
         f"WARC-Date: {date}",
-        f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
+        f"WARC-Target-URI: {_CONTROL.sub(lambda c: quote(c[0]), url or '')}",
         "Content-Type: application/http; msgtype=response",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"Content-Length: {len(block)}",
@@ -171,7 +176,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str, url_column: str
 def read_archive(index: DataFrame) -> DataFrame:
     """``(id, url, record_type, refers_to, payload_bytes, payload_digest, payload)`` of every indexed record.
 
-    Size and digest of a response are those of the bytes read; a revisit has no payload of
+    URLs come back as they were, but for control characters (null: empty). Size and digest of a response are those of the bytes read; a revisit has no payload of
     its own and gives what its record states about the full one.
     """
 
@@ -190,13 +195,15 @@ def read_archive(index: DataFrame) -> DataFrame:
                     size = int(http["Content-Length"])
                     digest = base64.b32decode(fields["WARC-Payload-Digest"].partition(":")[2]).hex()
                 to = to and unquote(to[len("<urn:x-record:") : -1])
-                out.append((key, unquote(fields["WARC-Target-URI"]), kind, to, size, digest, payload if kind == "response" else None))
+                out.append((key, fields["WARC-Target-URI"], kind, to, size, digest, payload if kind == "response" else None))
             if out:
                 types = [*[pa.string()] * 4, pa.int64(), pa.string(), pa.binary()]
                 arrays = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
-    spread = index.repartition("bundle", F.expr("frame div 16")).sortWithinPartitions("bundle", "frame", "offset")
+    # The index is tiny next to the records, so its own size would put them all into one task.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    spread = index.repartition(tasks, "bundle", F.expr("frame div 16")).sortWithinPartitions("bundle", "frame", "offset")
     return spread.mapInArrow(
         read, "id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
     )

@@ -13,14 +13,14 @@ from tablesentry.llm.warc import new_folder, read_archive, write_archive
 
 def test_archive_round_trip(spark):
     big = "<p>é</p>" * 200
-    rows = [(1, "http://a/ü", big), (2, None, big), (3, "http://c", ""), (4, "http://d", None), (5, "e", "short"), (6, "f", "short"), (7, "g", "x\r\n\r\n" * 200_000), (None, "h", big)]
+    rows = [(1, "http://a/ü x%20y?q=%2Fb", big), (2, None, big), (3, "http://c", ""), (4, "http://d", None), (5, "e", "short"), (6, "f", "short"), (7, "g", "x\r\n\r\n" * 200_000), (None, "h", big)]
     pages = spark.createDataFrame(rows, "page long, url string, body string")
     index = write_archive(pages, new_folder(pages), "page", "url", "body", "2026-01-01T00:00:00Z")
     found = {r.id: r for r in read_archive(index).collect()}
     assert len(found) == len(rows)
-    for page, _, body in rows:
+    for page, url, body in rows:
         record = found[str(page or "")]
-        assert record.payload_bytes == len((body or "").encode())
+        assert record.payload_bytes == len((body or "").encode()) and record.url == (url or "")
         if page in (1, None):
             assert (record.record_type, record.refers_to, record.payload) == ("revisit", "2", None)
             assert record.payload_digest == found["2"].payload_digest
