@@ -32,7 +32,8 @@ HIDDEN = set("audio canvas head iframe noscript object option script select styl
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements that an opening tag of the same group ends, if no container stands between.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
-_NAME = re.compile(r"[a-z]+")
+#: A class name without a number at its end.
+_NAME = re.compile(r"([^\s\d]\S*?)[-_\d]*(?=\s|$)")
 
 
 class BlockParser(HTMLParser):
@@ -41,14 +42,15 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[tuple[str, str], ...]]] = []
-        self.open: list[tuple[str, str]] = []
+        #: Tag, class names, and whether the element hides what it holds.
+        self.open: list[tuple[str, str, bool]] = []
         self.text: list[str] = []
         self.linked = self.in_link = self.hidden = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, tuple(self.open)))
+            self.blocks.append((text, self.linked, tuple((tag, names) for tag, names, _ in self.open)))
         self.text.clear()
         self.linked = self.in_link = 0
 
@@ -61,12 +63,12 @@ class BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
-        if tag == "body" and any(t == "head" for t, _ in self.open):
+        if tag == "body" and any(t == "head" for t, *_ in self.open):
             self.open.clear()
             self.hidden = 0
         if self.hidden:
             if tag not in VOID:
-                self.open.append((tag, ""))
+                self.open.append((tag, "", tag in HIDDEN))
                 self.hidden += tag in HIDDEN
             return
         if tag in INLINE:
@@ -83,19 +85,20 @@ class BlockParser(HTMLParser):
         while self.open and self.open[-1][0] in ends:
             self.open.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.open.append((tag, names.lower()))
-        self.hidden += tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        hides = tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        self.open.append((tag, names.lower(), hides))
+        self.hidden += hides
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = 0
-        if tag in INLINE or not any(t == tag for t, _ in self.open):
+        if tag in INLINE or not any(t == tag for t, *_ in self.open):
             return
         self.end_block()
         while self.open:
             if self.open.pop()[0] == tag:
                 break
-        self.hidden = sum(t in HIDDEN for t, _ in self.open)
+        self.hidden = sum(hides for *_, hides in self.open)
 
     def handle_data(self, data: str) -> None:
         if self.hidden and data.strip():
@@ -118,7 +121,7 @@ def leaf_blocks(html: str | None) -> list[tuple[str, int, tuple[tuple[str, str],
 def features(block: tuple[str, int, tuple[tuple[str, str], ...]]) -> list[str]:
     """Names of what holds for a block: tags and class names above it, and traits of its text."""
     text, linked, above = block
-    found = {f"tag {tag}" for tag, _ in above} | {f"name {n}" for _, names in above for n in _NAME.findall(names)}
+    found = {f"tag {tag}" for tag, _ in above} | {f"name {n}" for _, names in above for n in _NAME.findall(names.replace("_", "-"))}
     found |= {"always", f"own {above[-1][0] if above else ''}", f"words {min(text.count(' ') + 1, 64).bit_length()}"}
     found.add(f"links {min(3, 4 * linked // max(len(text), 1))}")
     found.add(f"end {text[-1] in '.!?:;”»'}")

@@ -14,6 +14,7 @@ ASIDE_NAMES = [
     "ad", "ads", "advert", "advertisement", "author-bio", "banner", "breadcrumb", "comments", "comment-list", "comment", "consent",
     "cookie-notice", "cookies", "disclaimer", "discussion", "footer", "footer-links", "header", "legal", "login", "masthead", "menu",
     "modal", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "recommended", "related", "replies",
+    "main-menu", "main-nav", "nav", "page-footer", "page-header", "post-comments", "related-posts", "share-buttons", "site-footer", "site-header", "site-nav", "social-share",
     "search", "share", "sidebar", "signup", "social", "sponsored", "subscribe", "tags", "teaser", "toolbar", "topbar", "widget",
 ]
 NEUTRAL_NAMES = ["box", "clearfix", "col", "container", "grid", "inner", "row", "section", "wrapper"]
@@ -44,7 +45,8 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
                 text += f" <a href='/{word()}'>{words(1, 3)}</a> {sentence(2, 9)}"
             if rng.random() < 0.2:
                 text = text.rstrip(".?!")
-            out.append(block(rng.choice(["p"] * 8 + ["blockquote", "div", "div", "h2", "h3", "pre"]), text, main))
+            tag = rng.choice(["p"] * 8 + ["blockquote", "div", "div", "h2", "h3", "pre"])
+            out.append(block(tag, text, main))
         if main and rng.random() < 0.2:
             out.append(f"<ul>{''.join(block('li', sentence(2, 15), True) for _ in range(rng.randint(2, 5)))}</ul>")
         if main and rng.random() < 0.15:
@@ -83,7 +85,8 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     top = page_end("header") + asides(3)
     title = block("h1", words(2, 12).capitalize(), True) if rng.random() < 0.8 else ""
-    body = title + prose(True, 1, 6) + (aside() if rng.random() < 0.3 else "") + prose(True, 0, 8) + (aside() if rng.random() < 0.3 else "")
+    # Adverts, comments and the like may stand between any two paragraphs.
+    body = title + "".join(prose(True, 1, rng.choice([1, 1, 3, 8])) + (aside() if rng.random() < 0.6 else "") for _ in range(rng.randint(1, 4)))
     style = rng.randrange(4)
     if style == 0:
         body = f"<article>{body}</article>"
