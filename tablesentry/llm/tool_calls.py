@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesentry.functions.joins import bounded_broadcast
 from tablesentry.llm.common import stored
 
+#: Uses of other calls that one conversation may have to be put in order within one task.
+TASK_USES = 100_000
 _KINDS = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
@@ -40,6 +44,8 @@ def violations(value: object, schema: dict, path: str = "") -> Iterator[str]:
     if isinstance(value, dict) and set(value) == {"$result"}:
         return
     kind = schema.get("type")
+    if kind == "integer" and isinstance(value, float) and value.is_integer():
+        value = int(value)
     if kind in _KINDS and (not isinstance(value, _KINDS[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
         yield f"{path or 'arguments'}: not of type {kind}"
         return
@@ -78,6 +84,7 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 value = json.loads(arguments or "{}")
                 text, uses = canonical(value), sorted(references(value))
+                text.encode()  # half of a surrogate pair is no text
                 errors = ["unknown tool"] if schema is None else list(violations(value, json.loads(schema)))
             except (ValueError, RecursionError):
                 text, uses, errors = None, [], ["arguments: not valid JSON"]
@@ -90,18 +97,28 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, ["conv_id", "call_id", "turn", "name", "arguments", "uses", "errors"])
 
 
-def call_steps(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, step)``: 1 for calls that use no other, else one more than the latest call used.
-
-    ``calls`` has ``(conv_id, call_id, uses)``. Each round places the calls whose used calls
-    are all placed, so the rounds follow the longest chain of uses. Ids that no call has
-    don't count; calls in a circle, or behind one, get no row.
-    """
-    needs = calls.select("conv_id", "call_id", F.explode("uses").alias("used"))
-    there = calls.select("conv_id", F.col("call_id").alias("used"))
-    needs = stored(needs.join(there, ["conv_id", "used"]).distinct())
-    first = calls.select("conv_id", "call_id").join(needs, ["conv_id", "call_id"], "left_anti")
-    placed = stored(first.withColumn("step", F.lit(1)))
+def steps_of(uses: list[tuple[str, str]]) -> dict[str, int]:
+    """Step of every call that uses others, from ``(call, used)`` pairs; calls in a circle or behind one are left out."""
+    users, waiting = defaultdict(list), Counter()
+    for call, used in uses:
+        users[used].append(call)
+        waiting[call] += 1
+    steps = {used: 1 for used in users if used not in waiting}
+    ready = list(steps)
+    for used in ready:  # grows while it is read
+        for call in users[used]:
+            steps[call] = max(steps.get(call, 0), steps[used] + 1)
+            waiting[call] -= 1
+            if not waiting[call]:
+                ready.append(call)
+    return {call: steps[call] for call in ready if call in waiting}
+
+
+def _steps_by_round(calls: DataFrame, needs: DataFrame) -> DataFrame:
+    """Steps of the calls in ``needs``; each round places those whose used calls are all placed."""
+    placed = calls.select("conv_id", "call_id").join(needs.select("conv_id").distinct(), "conv_id", "left_semi")
+    placed = stored(placed.join(needs, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(1)))
+    found = placed.where("false")
     while not needs.isEmpty():
         steps = placed.select("conv_id", F.col("call_id").alias("used"), "step")
         by_call = needs.join(steps, ["conv_id", "used"], "left").groupBy("conv_id", "call_id")
@@ -110,8 +127,35 @@ def call_steps(calls: DataFrame) -> DataFrame:
         if ready.isEmpty():
             break
         needs = stored(needs.join(ready, ["conv_id", "call_id"], "left_anti"))
-        placed = placed.union(ready)
-    return placed
+        placed, found = placed.union(ready), found.union(ready)
+    return found
+
+
+def call_steps(calls: DataFrame, task_uses: int = TASK_USES) -> DataFrame:
+    """``(conv_id, call_id, step)``: 1 for calls that use no other, else one more than the latest call used.
+
+    ``calls`` has ``(conv_id, call_id, uses)``. A conversation is put in order at once; only those with over
+    ``task_uses`` uses take rounds over the whole table, as many as their longest chain has links. Ids that no call has
+    don't count; calls in a circle, or behind one, get no row.
+    """
+    needs = calls.select("conv_id", "call_id", F.explode("uses").alias("used"))
+    there = calls.select("conv_id", F.col("call_id").alias("used"))
+    needs = stored(needs.join(there, ["conv_id", "used"]).distinct())
+    first = calls.select("conv_id", "call_id").join(needs, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(1))
+    large = stored(needs.groupBy("conv_id").count().where(F.col("count") > task_uses).select("conv_id"))
+    held = bounded_broadcast(large, large.count())
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [steps_of([(u["call_id"], u["used"]) for u in uses]) for uses in batch.column(1).to_pylist()]
+            conv = batch.column(0).take(pa.array([i for i, steps in enumerate(found) for _ in steps], pa.int64()))
+            call, step = pa.array([c for steps in found for c in steps], pa.string()), pa.array([n for steps in found for n in steps.values()], pa.int32())
+            yield pa.RecordBatch.from_arrays([conv, call, step], ["conv_id", "call_id", "step"])
+
+    uses = needs.join(held, "conv_id", "left_anti").groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "used")).alias("uses"))
+    kind = calls.schema["conv_id"].dataType.simpleString()
+    placed = first.union(uses.mapInArrow(order, f"conv_id {kind}, call_id string, step int"))
+    return placed if large.isEmpty() else placed.union(_steps_by_round(calls, stored(needs.join(held, "conv_id", "left_semi"))))
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
