@@ -138,7 +138,7 @@ class ItemIndex:
         bound[stretch[first]] = np.add.reduceat(self.block_max[term], first, axis=0)
         best: dict[int, tuple[float, float, float]] = {}
         for start in np.flatnonzero((bound[:-1] + bound[1:]).max(axis=1) >= threshold - 1e-4).tolist():
-            query = sorted(set(term[(stretch == start) | (stretch == start + 1)].tolist()))
+            query = sorted(set(term[slice(*np.searchsorted(stretch, (start, start + 2)))].tolist()))
             hits = self.search(query, threshold - 1e-9)
             passage = words_of(" ".join(raw[start * self.span : (start + 2) * self.span])) if hits else []
             for item, score in hits:
