@@ -25,8 +25,8 @@ from tablesentry.llm.common import fold_of, stored
 ORDER, PASSAGE, DISCOUNT = 5, 6, 0.75
 #: Share of rows held out of training: those of this fold of four; another one calibrates.
 HELD_OUT, CALIBRATION = 2, 3
-#: Words cut into n-grams together.
-SLICE = 50_000
+#: Words cut into n-grams together, and bytes of texts split into words together.
+SLICE, PART_BYTES = 50_000, 16 << 20
 #: Last character of the entry for all n-grams that labelled texts don't have after a context; words hold no spaces.
 OTHER = " "
 _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
@@ -78,6 +78,12 @@ def _counted(words: list[str], counts: np.ndarray) -> tuple[list[str], np.ndarra
     return [whole[a:b] for a, b in zip(starts, ends, strict=True)], total
 
 
+def _parts(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Stretches of rows of about ``PART_BYTES`` each."""
+    step = max(len(rows) * PART_BYTES // max(rows.nbytes, PART_BYTES), 1)
+    return (rows.slice(i, step) for i in range(0, max(len(rows), 1), step))
+
+
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different words of a batch of texts in lower case, which of them each word is, and where each text's words end."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
@@ -92,7 +98,7 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of ``(text, toxic)`` to partial counts per n-gram: toxic, ordinary, unlabelled."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in _parts(whole)):
         names, which, ends = split_words(batch.column(0))
         kind = np.array([{1: 0, 0: 1}.get(t, 2) for t in batch.column(1).to_pylist()], dtype=int)
         kind = np.repeat(kind, np.diff(ends, prepend=0))
@@ -185,7 +191,7 @@ def _features(texts: pa.Array, table: RatioTable) -> pa.StructArray:
     """Passage features of a batch of texts."""
     names, which, ends = split_words(texts)
     scores = np.array(table.of_words(names))[which]
-    found = np.array([passage_features(part) for part in np.split(scores, ends[:-1])], dtype=float).reshape(-1, 2)
+    found = np.array([passage_features(part) for part in np.split(scores, ends)[:-1]], dtype=float).reshape(-1, 2)
     return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["passage", "whole"])
 
 
@@ -196,7 +202,7 @@ def with_features(docs: DataFrame, text_column: str, column: str, ratios: DataFr
 
     @F.arrow_udf("passage double, whole double")
     def features(texts: pa.Array) -> pa.Array:
-        return _features(texts, shared.value)
+        return pa.concat_arrays([_features(part, shared.value) for part in _parts(texts)])
 
     return docs.withColumn(column, features(F.col(text_column)))
 
