@@ -539,23 +539,54 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     return checked
 
 
-def monitor_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Check each valid request's table with its own lookback and bound; audit runs with findings."""
-    state = _state(spark, root, "monitor_requests")
+def _served_requests(
+    spark: SparkSession, root: str, scope: str, channels: tuple[str, ...], model, senders: dict | None
+) -> tuple[mon.MonitorState, DataFrame, DataFrame]:
+    """Check all valid requests, then explain, alert and audit those with findings, each once; returns state, requests and runs.
+
+    The audit row comes last, so a rerun after a stop still writes and sends the alerts that are missing.
+    """
+    state = _state(spark, root, scope)
     wh = warehouse(root)
     raw = wh.read_named(spark, "monitor_requests")
     shared_dir(spark)
     # One row per request, read by every per-request rule: validate once and keep the result.
     checked = parse_requests(raw).join(raw.select("request_id", "received_at"), "request_id").checkpoint(eager=True)
-    valid = checked.where("valid")
     tables = req.request_tables(wh.existing(spark))
-    runs = req.serve_requests(spark, valid, tables)
-    runs = runs.checkpoint(eager=True)
+    runs = req.serve_requests(spark, checked.where("valid"), tables).checkpoint(eager=True)
+    explained = mon.explain_runs(runs, req.REQ_KEYS, model, state.replies)
+    state.outbox.append_new(req.request_alerts(explained, channels), ["request_id", "channel"])
+    if senders:
+        mon.deliver_alerts(spark, state, senders, key=["request_id"])
     audit_log.ensure_audit_table(state.audit, wh.read_named(spark, "dq_audit_log"))
-    audit_log.append_audit_records(state.audit, req.request_audit_records(runs))
+    audit_log.append_audit_records(state.audit, req.request_audit_records(explained))
+    return state, checked, runs
+
+
+def monitor_requests(
+    spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS, model=None, senders: dict | None = None
+) -> DataFrame:
+    """Check each valid request's table with its own lookback and bound; explain, alert and audit runs with findings.
+
+    ``model`` writes explanations from a prompt, and ``senders`` deliver the alerts of their channel; both are
+    called once per request, also over reruns.
+    """
+    _, checked, runs = _served_requests(spark, root, "monitor_requests", channels, model, senders)
     return req.request_results(checked, runs)
 
 
+def request_alerts(
+    spark: SparkSession, root: str, channels: tuple[str, ...] = DEFAULT_CHANNELS, model=None, senders: dict | None = None
+) -> DataFrame:
+    """The alerts of all requested checks with findings, one per request and channel, with what became of them."""
+    state, _, _ = _served_requests(spark, root, "request_alerts", channels, model, senders)
+    outbox = state.outbox.read(spark)
+    if state.deliveries.exists(spark):
+        outbox = alerts.apply_deliveries(outbox, state.deliveries.read(spark), ["request_id"])
+    counts = ["anomaly_count", "critical_count"]
+    return outbox.select("request_id", "channel", "dataset", "table_name", "run_id", *counts, "subject", "payload", "delivered")
+
+
 # --- audit history ---------------------------------------------------------------------
 # ``written_by`` names the monitoring job whose own log is read instead of the stored one.
 

@@ -255,15 +255,21 @@ def write_side_effects(runs: DataFrame, cfg: CheckConfig, state: MonitorState, s
     append_audit_records(state.audit, audit_records(runs, cfg))
 
 
-def deliver_alerts(spark: SparkSession, state: MonitorState, senders: dict, run_id: str | None = None) -> None:
-    """Send the outbox rows that have no recorded outcome yet and record each outcome.
+def deliver_alerts(
+    spark: SparkSession,
+    state: MonitorState,
+    senders: dict,
+    run_id: str | None = None,
+    key: Sequence[str] = (*KEYS, "run_id", "created_at"),
+) -> None:
+    """Send the outbox rows that have no recorded outcome yet and record each outcome under ``key`` and channel.
 
     Outcomes are appended with the time they were recorded; the outbox view
     takes the latest outcome per row. A rerun sends only rows still pending.
     """
     if not senders or not state.outbox.exists(spark):
         return
-    key = [*KEYS, "run_id", "created_at"]
+    key = list(key)
     outbox = state.outbox.read(spark)
     if run_id is not None:
         outbox = outbox.where(F.col("run_id") == F.lit(run_id))

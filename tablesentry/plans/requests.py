@@ -22,12 +22,13 @@ from ..config import (
 )
 from ..functions.joins import bounded_broadcast
 from ..functions.times import iso_text, run_id_of, utc_date
+from ..operators.alerts import outbox_rows
 from ..operators.checks import iqr_anomalies, null_rate_anomalies
 from ..operators.findings import critical_count, details_json, number_findings, run_rows
 from ..operators.profile import profile_many
 from ..operators.volume import day_counts, volume_drift
 from ..sources.warehouse import union_all
-from .monitor import CheckedTable, explain_runs
+from .monitor import CheckedTable
 
 REQ_KEYS = ["request_id", "dataset", "table_name"]
 TABLE_KEYS = ["dataset", "table_name"]
@@ -147,9 +148,15 @@ def request_results(validated: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def request_audit_records(runs: DataFrame) -> DataFrame:
-    """Audit rows of checked requests with findings, stamped with each request's time."""
-    explained = explain_runs(runs, REQ_KEYS)
+def request_alerts(explained: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """One alert per request with findings and channel; requests that share a run id keep alerts of their own."""
+    counts = {"anomaly_count": F.size("findings").cast("long"), "critical_count": critical_count().cast("long")}
+    rows = explained.withColumns({**counts, "llm_explanation": F.col("explanation")})
+    return outbox_rows(rows, [*REQ_KEYS, "run_id", *counts], channels)
+
+
+def request_audit_records(explained: DataFrame) -> DataFrame:
+    """Audit rows of explained requests with findings, stamped with each request's time."""
     return explained.where(F.size("findings") > 0).select(
         "run_id",
         "dataset",

@@ -5,7 +5,7 @@ exactly), ``lookback_days`` (optional, default 7; an integer, an
 integer-valued number or a string holding an integer, within 1..90) and
 ``null_rate_threshold`` (optional, default 0.05; a number or numeric string
 within 0..1). An explicit JSON null is invalid for every field; unknown
-fields are ignored. Parsing uses Spark's VARIANT type, so JSON types are
+fields are ignored, and of a repeated field the last value counts. Parsing uses Spark's VARIANT type, so JSON types are
 checked exactly, row by row inside the executors.
 """
 
