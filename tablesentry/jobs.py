@@ -71,8 +71,9 @@ def _state(spark: SparkSession, root: str, scope: str) -> mon.MonitorState:
 def _registered(spark: SparkSession, root: str, use_date_cols: bool = True) -> tuple[list, list[mon.CheckedTable]]:
     """Resolved registry entries and the existing tables to check, each once."""
     wh = warehouse(root)
-    opened = wh.existing(spark)
-    entries = registry.resolve_registry(spark, wh.read_named(spark, "monitored_tables"), wh, opened)
+    listed = wh.read_named(spark, "monitored_tables")
+    opened = registry.open_registered(spark, listed, wh)
+    entries = registry.resolve_registry(spark, listed, wh, opened)
     tables = []
     for e in entries:
         if e.table_exists:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
-from .warehouse import Warehouse
+from .warehouse import Warehouse, catalog_table
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,16 @@ def registry_tables(registry: DataFrame, stored: DataFrame, stored_count: int) -
     )
 
 
+def open_registered(spark: SparkSession, registry: DataFrame, warehouse: Warehouse) -> dict[tuple[str, str], DataFrame]:
+    """The stored monitored tables, and those that the registry names and only the session's catalog has."""
+    opened = warehouse.existing(spark)
+    for row in registry.select("dataset", "table_name").distinct().collect():
+        key = row.dataset, row.table_name
+        if key not in opened and (df := catalog_table(spark, *key)) is not None:
+            opened[key] = df
+    return opened
+
+
 def resolve_registry(
     spark: SparkSession, registry: DataFrame, warehouse: Warehouse, opened: dict | None = None
 ) -> list[RegisteredTable]:
@@ -63,7 +73,8 @@ def resolve_registry(
     monitored tables, never by data volume.
     """
     stored = stored_columns(spark, warehouse, opened)
-    rows = registry_tables(registry, stored, len(warehouse.qualified_names())).orderBy("dataset", "table_name").collect()
+    count = len(warehouse.qualified_names() if opened is None else opened)
+    rows = registry_tables(registry, stored, count).orderBy("dataset", "table_name").collect()
     return [
         RegisteredTable(r.dataset, r.table_name, r.date_col, bool(r.table_exists), bool(r.date_col_usable)) for r in rows
     ]

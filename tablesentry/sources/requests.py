@@ -30,6 +30,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The body is parsed once; each field is then read from the parsed value
     and checked in its own projection, so no expression repeats the parse.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As the only element of an array: text or a second value after the object makes it invalid.
     one = requests.select("request_id", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("v"), "body")
     alone = F.variant_get("v", "$[1]", "variant").isNull() & F.col("body").rlike(r"\}\s*$")

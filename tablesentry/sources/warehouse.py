@@ -77,6 +77,12 @@ class Warehouse:
         return names
 
 
+def catalog_table(spark: SparkSession, dataset: str, table_name: str) -> DataFrame | None:
+    """A table of the session's catalog, or None when it has no such table."""
+    name = ".".join(f"`{part.replace('`', '``')}`" for part in (dataset, table_name))
+    return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
 def scan_table(warehouse: Warehouse, spark: SparkSession, dataset: str, table_name: str) -> DataFrame:
     """Every stored row and column of a table, exactly as stored.
 
@@ -84,8 +90,8 @@ def scan_table(warehouse: Warehouse, spark: SparkSession, dataset: str, table_na
     ``dataset`` is the database.
     """
     df = warehouse.read(spark, dataset, table_name)
-    if df is None and spark.catalog.tableExists(f"`{dataset}`.`{table_name}`"):
-        df = spark.table(f"`{dataset}`.`{table_name}`")
+    if df is None:
+        df = catalog_table(spark, dataset, table_name)
     if df is None:
         raise LookupError(f"no stored table {dataset}.{table_name}")
     return df
