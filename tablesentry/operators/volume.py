@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import MIN_VOLUME_DAYS, VOLUME_DROP_RATIO, VOLUME_SPIKE_RATIO
+from ..functions.joins import bounded_broadcast
 from ..functions.times import instant_literal, utc_date
 from ..functions.values import quoted
+from ..session import shared_dir
 
 
 def _day_of(df: DataFrame, date_col: str) -> tuple[Column, bool]:
@@ -181,17 +183,18 @@ def volume_spike_causes(
     """Whether each day with a volume spike grew or had rows loaded repeatedly.
 
     A day that is still a spike when equal rows count once grew; otherwise copies caused it.
-    One grouping by the whole row gives both counts of a day.
+    Plain counts find the spikes; only their days and the days before that they are compared with have their rows compared.
     """
     day, _ = _day_of(df, date_col)
-    copies = df.where(quoted(date_col).isNotNull()).groupBy(*[quoted(c) for c in df.columns]).agg(F.count("*").alias("copies"))
-    counts = copies.groupBy(day.alias("dt")).agg(F.sum("copies").alias("stored"), F.count("*").alias("distinct_rows"))
-    stored = day_ratios(counts.select("dt", F.col("stored").alias("day_rows")), as_of, lookback_days)
-    distinct = day_ratios(counts.select("dt", F.col("distinct_rows").alias("day_rows")), as_of, lookback_days)
+    ratios = day_ratios(day_counts(df, date_col, as_of), as_of, lookback_days)
+    shared_dir(df.sparkSession)
+    stored = ratios.where(F.col("ratio") > F.lit(float(spike))).select("dt", "day_rows", "ratio").checkpoint()
+    needed = stored.select(F.explode(F.sequence(F.date_sub("dt", lookback_days), "dt")).alias("needed_day")).distinct()
+    rows = df.join(bounded_broadcast(needed, needed.count()), day == F.col("needed_day"), "left_semi")
+    counts = rows.distinct().groupBy(day.alias("dt")).agg(F.count("*").alias("day_rows"))
+    distinct = day_ratios(counts, as_of, lookback_days)
     grew = F.col("distinct_ratio") > F.lit(float(spike))
     return (
-        stored.where(F.col("ratio") > F.lit(float(spike)))
-        .select("dt", "day_rows", "ratio")
-        .join(distinct.select("dt", F.col("day_rows").alias("distinct_rows"), F.col("ratio").alias("distinct_ratio")), "dt")
+        stored.join(distinct.select("dt", F.col("day_rows").alias("distinct_rows"), F.col("ratio").alias("distinct_ratio")), "dt")
         .withColumn("cause", F.when(grew, F.lit("growth")).otherwise(F.lit("duplication")))
     )

@@ -26,7 +26,6 @@ from ..operators.findings import critical_count, details_json, number_findings,
 from ..operators.profile import column_null_rates_by, number_profiles_by_day
 from ..operators.schema_diff import schema_findings_daily
 from ..operators.volume import day_counts, volume_drift_daily
-from ..sources.audit_log import AUDIT_SCHEMA
 from ..sources.warehouse import union_all
 from .monitor import CheckedTable
 
@@ -41,13 +40,10 @@ def _sweep_time(day_col: str = "dt"):
     )
 
 
-def backfill_audit(
-    spark: SparkSession, tables: Sequence[CheckedTable], snapshots: DataFrame, start: date, end: date, cfg: CheckConfig
-) -> DataFrame:
-    """Audit rows for every (table, day) from ``start`` to ``end`` with findings."""
-    dated = [t for t in tables if t.date_col]
-    if not dated:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
+def _dated_findings(
+    dated: Sequence[CheckedTable], start: date, end: date, cfg: CheckConfig
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Missing-value, outlier and volume findings of every day of the tables with a date column."""
     in_span = (F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(end))
     rates = union_all(
         column_null_rates_by(t.df, utc_date(F.col(t.date_col)), "dt")
@@ -84,6 +80,16 @@ def backfill_audit(
     )
     by_day = number_profiles_by_day([(t.dataset, t.table_name, t.df, t.date_col) for t in dated], start, end)
     outliers = iqr_anomalies(by_day, cfg.iqr_fence, keys=DAY_KEYS)
+    return nulls, outliers, volume
+
+
+def backfill_audit(
+    spark: SparkSession, tables: Sequence[CheckedTable], snapshots: DataFrame, start: date, end: date, cfg: CheckConfig
+) -> DataFrame:
+    """Audit rows for every (table, day) from ``start`` to ``end`` with findings."""
+    in_span = (F.col("dt") >= F.lit(start)) & (F.col("dt") <= F.lit(end))
+    dated = [t for t in tables if t.date_col]
+    nulls, outliers, volume = _dated_findings(dated, start, end, cfg) if dated else (None, None, None)
     added, removed = (found.where(in_span) for found in schema_findings_daily(snapshots))
     findings = number_findings(DAY_KEYS, F.lit(None).cast("string"), nulls, outliers, volume, added, removed)
     # Every day of the span is checked, days without rows too.

@@ -5,6 +5,7 @@ import tempfile
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesentry import jobs
 from tablesentry.operators.schema_diff import SNAPSHOT_COLUMNS
@@ -105,3 +106,14 @@ def test_backfill_applies_every_rule_to_each_day(spark):
     found = {r.created_at[:10]: [f["type"] for f in json.loads(r.anomaly_details)] for r in audit.collect()}
     # Each day is checked on the next morning.
     assert found == {"2026-03-04": ["iqr_outlier"], "2026-03-05": ["schema_change"], "2026-03-06": ["volume_drift"]}
+
+
+def test_backfill_checks_schemas_of_tables_without_dates(spark):
+    # Made-up captures: a column appears on the second day.
+    capture = lambda day, names: [("d", "t", f"2026-03-0{day} 01:00:00", i + 1, n, "bigint", "NULLABLE") for i, n in enumerate(names)]
+    rows = capture(1, ["a"]) + capture(2, ["a", "b"])
+    snapshots = spark.createDataFrame(rows, "dataset string, table_name string, at string, ordinal int, column_name string, data_type string, mode string")
+    snapshots = snapshots.withColumn("captured_at", F.to_timestamp("at")).drop("at")
+    table = CheckedTable("d", "t", spark.range(3), None)
+    audit = backfill_audit(spark, [table], snapshots, date(2026, 3, 1), date(2026, 3, 4), jobs.SWEEP).collect()
+    assert [(r.created_at[:10], r.anomaly_count) for r in audit] == [("2026-03-03", 1)]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import math
+import statistics
 from decimal import Decimal
 
 import numpy as np
@@ -106,20 +107,20 @@ def test_tables_profiled_together_match_alone(spark):
     assert {r.row_count for r in labels} == {2}
 
 
-def _pandas_profile(values: list[float | None]) -> dict:
-    s = pd.Series(values, dtype="float64")
-    clean = s.dropna()
-    out = {"null_rate": round(float(s.isna().mean()), 4) if len(s) else None, "cardinality": int(clean.nunique())}
-    if len(clean):
-        out.update(
-            mean=round(float(clean.mean()), 4),
-            std=round(float(clean.std()), 4) if len(clean) > 1 else None,
-            min_val=round(float(clean.min()), 4),
-            max_val=round(float(clean.max()), 4),
-            p25=round(float(clean.quantile(0.25)), 4),
-            p75=round(float(clean.quantile(0.75)), 4),
-        )
-    return out
+def _plain_profile(values: list[float | None]) -> dict:
+    """The statistics by their definitions, over sorted plain numbers."""
+    known = sorted(v for v in values if v is not None)
+    stats = {"null_rate": 1 - len(known) / len(values) if values else None, "cardinality": len(set(known))}
+    if not known:
+        return stats
+
+    def quantile(share: float) -> float:
+        below, part = divmod(share * (len(known) - 1), 1)
+        nearest = known[int(below) : int(below) + 2]
+        return nearest[0] + part * (nearest[-1] - nearest[0])
+
+    spread = statistics.stdev(known) if len(known) > 1 else None
+    return stats | {"mean": statistics.fmean(known), "std": spread, "min_val": known[0], "max_val": known[-1], "p25": quantile(0.25), "p75": quantile(0.75)}
 
 
 _cell = st.one_of(st.none(), st.integers(-50, 50).map(float), st.floats(-1e4, 1e4, allow_nan=False))
@@ -127,11 +128,11 @@ _cell = st.one_of(st.none(), st.integers(-50, 50).map(float), st.floats(-1e4, 1e
 
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(_cell, _cell, _cell, _cell), min_size=1, max_size=80))
-def test_profile_matches_pandas(spark, rows):
+def test_profile_matches_the_definitions(spark, rows):
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     got_rows = {r.column_name: r for r in profile_columns(df).collect()}
     for i, name in enumerate("abcd"):
-        expected = _pandas_profile([r[i] for r in rows])
+        expected = _plain_profile([r[i] for r in rows])
         for key, want in expected.items():
             got = getattr(got_rows[name], key)
             if want is None or (isinstance(want, float) and math.isnan(want)):

@@ -24,6 +24,8 @@ BODIES = [
     (18, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"} and more'),
     (19, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"}{"table":"x"}'),
     (20, ' {"project_id":"p","dataset":"ecommerce","table":"shop_orders"}\n'),
+    (22, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders","note":1,"note":2}'),
+    (23, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders","lookback_days":500,"lookback_days":5}'),
     (21, '{"project_id":"p","dataset":"ecommerce","table":"shop_orders"}, {}'),
 ]
 
@@ -32,9 +34,10 @@ def test_validation(spark):
     df = spark.createDataFrame(BODIES, "request_id long, body string")
     got = {r.request_id: r for r in validate_requests(df).collect()}
     valid = {k for k, r in got.items() if r.valid}
-    assert valid == {1, 2, 3, 4, 9, 12, 20}
+    assert valid == {1, 2, 3, 4, 9, 12, 20, 22, 23}
     assert (got[1].lookback_days, got[1].null_rate_threshold) == (7, 0.05)
     assert (got[2].lookback_days, got[2].null_rate_threshold) == (14, 0.2)
+    assert got[23].lookback_days == 5
     assert got[3].lookback_days == 3 and got[4].lookback_days == 7 and got[9].null_rate_threshold == 0.1
     assert got[12].table_name == " Shop_Orders "
     for k in (5, 6, 7, 13, 17):
