@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
 from .functions.times import instant_literal, utc_date
-from .operators import alerts, approx, checks, explain, history, profile, schema_diff, volume
+from .operators import alerts, approx, checks, explain, history, incremental, profile, schema_diff, volume
 from .plans import cycle
 from .plans import monitor as mon
 from .plans import requests as req
@@ -240,6 +240,33 @@ def profile_append(spark: SparkSession, root: str, run_time: datetime = SWEEP.ru
 # --- rules ---------------------------------------------------------------------------
 
 
+def profile_incremental(spark: SparkSession, root: str, loaded_at: str = "ingested_at") -> DataFrame:
+    """Profile of the orders after each daily load, from one stored summary per load.
+
+    A run counts the rows of each load date, which reads one column, and summarises only those dates that have no summary
+    or another number of rows than it tells of.
+    """
+    orders = _primary(spark, root)
+    store = _state(spark, root, "profile_incremental").load_summaries
+    day = utc_date(F.col(loaded_at))
+    shared_dir(spark)
+    loads = orders.groupBy(day.alias("load_date")).agg(F.count("*").alias("load_rows")).checkpoint()
+    newest = lambda rows: rows.join(rows.groupBy("load_date").agg(F.max("built").alias("built")), ["load_date", "built"])
+    known, build = None, 0
+    if store.exists(spark):
+        known = newest(store.read(spark))
+        build = store.read(spark).agg(F.max("built")).first()[0] + 1
+    due = loads if known is None else loads.join(known.select("load_date", "load_rows").distinct(), ["load_date", "load_rows"], "left_anti")
+    dates = sorted(r.load_date for r in due.collect())
+    if dates:
+        start, end = (instant_literal(datetime(d.year, d.month, d.day, tzinfo=UTC)) for d in (dates[0], dates[-1]))
+        span = (F.col(loaded_at) >= start) & (F.col(loaded_at) < end + F.expr("INTERVAL 1 DAY"))
+        fresh = incremental.load_summaries(orders.where(span & day.isin(dates)), day)
+        store.append(fresh.withColumn("built", F.lit(build)))
+    stored = newest(store.read(spark)).join(loads.select("load_date"), "load_date", "left_semi")
+    return incremental.running_profiles(stored)
+
+
 def null_flags(spark: SparkSession, root: str, bound: float = SWEEP.null_warning) -> DataFrame:
     """Orders columns whose missing share is above the warning bound, with a message."""
     return checks.null_flags(profile.scan_statistics(_primary(spark, root)), bound)

@@ -36,7 +36,7 @@ def _key(col: Column, dtype) -> Column:
     return txt
 
 
-def _sketch_input(col: Column, dtype) -> Column:
+def sketch_input(col: Column, dtype) -> Column:
     """The key as a long or a string, the input types of the HLL sketch."""
     plan = key_plan(dtype)
     key = _key(col, dtype)
@@ -58,7 +58,7 @@ def cardinality_approx(df: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
             for c in columns
         ],
         *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(quoted(c.name), c.dtype), lg_k)).alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(quoted(c.name), c.dtype), lg_k)).alias(
                 f"__d{c.ordinal}"
             )
             for c in columns

@@ -82,6 +82,10 @@ class MonitorState:
     def profiles(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/profile_history", partition_by=("dataset", "table_name"))
 
+    @property
+    def load_summaries(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/load_summaries")
+
     @property
     def night_starts(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/night_starts")
