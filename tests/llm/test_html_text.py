@@ -1,4 +1,4 @@
-"""Text blocks of pages that leave out tags or hold formulas."""
+"""Text blocks and main text of small made-up pages."""
 
 import itertools
 import random
