@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
 from .functions.times import instant_literal, utc_date
-from .operators import alerts, approx, checks, explain, history, incremental, profile, schema_diff, volume
+from .operators import alerts, approx, checks, explain, history, incremental, levels, profile, schema_diff, volume
 from .plans import cycle
 from .plans import monitor as mon
 from .plans import requests as req
@@ -325,28 +325,32 @@ def volume_drift_daily(
     return volume.volume_drift_daily(counts, as_of, lookback_days)
 
 
+def _registered_day_counts(spark: SparkSession, root: str, until: date) -> DataFrame:
+    """``(dataset, table_name, dt, day_rows)`` of every registered table with a usable date column."""
+    _, tables = _registered(spark, root)
+    counts = [
+        volume.day_counts(t.df, t.date_col, until).select(
+            F.lit(t.dataset).alias("dataset"), F.lit(t.table_name).alias("table_name"), "dt", "day_rows"
+        )
+        for t in tables
+        if t.date_col
+    ]
+    return union_all(counts) if counts else spark.createDataFrame([], "dataset string, table_name string, dt date, day_rows bigint")
+
+
 def volume_drift_all_tables(
     spark: SparkSession, root: str, as_of: date = DRIFT_AS_OF, lookback_days: int = 7
 ) -> DataFrame:
     """Day-by-day volume drift of every registered table with a usable date column."""
-    _, tables = _registered(spark, root)
-    dated = [t for t in tables if t.date_col]
-    empty = spark.createDataFrame(
-        [],
-        "dataset string, table_name string, dt date, day_rows bigint, baseline_days int, baseline_mean double, "
-        "ratio double, severity string, threshold double",
-    )
-    if not dated:
-        return empty
-    counts = union_all(
-        volume.day_counts(t.df, t.date_col, as_of).select(
-            F.lit(t.dataset).alias("dataset"), F.lit(t.table_name).alias("table_name"), "dt", "day_rows"
-        )
-        for t in dated
-    )
+    counts = _registered_day_counts(spark, root, as_of)
     return volume.volume_drift_daily(counts, as_of, lookback_days, keys=["dataset", "table_name"])
 
 
+def volume_change_points(spark: SparkSession, root: str, until: date = DRIFT_AS_OF) -> DataFrame:
+    """Days on which a registered table's daily volume moved to a lasting new level."""
+    return levels.volume_change_points(_registered_day_counts(spark, root, until), until)
+
+
 def volume_spike_causes(
     spark: SparkSession, root: str, as_of: date = DRIFT_AS_OF, lookback_days: int = 7, date_col: str = "created_at"
 ) -> DataFrame:
@@ -676,6 +680,11 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     return history.profile_drift(warehouse(root).read_named(spark, "column_profiles"))
 
 
+def history_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Column statistics of earlier runs that broke with the column's own history, such as a changed unit."""
+    return history.history_anomalies(warehouse(root).read_named(spark, "column_profiles"))
+
+
 def explain_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-layout explanation of every audit run."""
     return explain.explain_rules(_runs(spark, root), _run_keys())

@@ -194,3 +194,35 @@ def profile_drift(profiles: DataFrame) -> DataFrame:
             (F.col("null_rate") - F.col("prev_null_rate")).alias("null_rate_change"),
         )
     )
+
+
+def _median(ordered: Column) -> Column:
+    """Median of a sorted array; the mean of the middle two when their number is even."""
+    size = F.size(ordered)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def history_anomalies(profiles: DataFrame, lookback_runs: int = 10, min_values: int = 5, spreads: float = 6.0) -> DataFrame:
+    """Missing shares and means that break with the column's own recent runs, one row per value.
+
+    A value is compared with the median of the same statistic in the table's ``lookback_runs`` runs before, in units of
+    the median distance from it. So one odd run neither hides the next one nor makes it look odd. Changes below 0.05 of the missing share
+    or 5% of the mean are never reported. Later runs don't change a verdict.
+    """
+    table = ["dataset", "table_name"]
+    stats = profiles.select(*table, "run_id", "profiled_at", "column_name", "null_rate", "mean").distinct()
+    runs = stats.groupBy(*table, "run_id").agg(F.max("profiled_at").alias("at"))
+    runs = runs.select(*table, "run_id", F.row_number().over(Window.partitionBy(*table).orderBy("at", "run_id")).alias("nth"))
+    judged = F.inline(F.array(*(F.struct(F.lit(c).alias("statistic"), F.col(c).alias("value")) for c in ("null_rate", "mean"))))
+    values = stats.join(runs, [*table, "run_id"]).select(*table, "run_id", "nth", "column_name", judged).where("value is not null and not isnan(value)")
+    earlier = Window.partitionBy(*table, "column_name", "statistic").orderBy("nth").rangeBetween(-lookback_runs, -1)
+    known = values.withColumn("history", F.array_sort(F.collect_list("value").over(earlier))).where(F.size("history") >= min_values)
+    centred = known.withColumn("centre", _median(F.col("history")))
+    distances = F.array_sort(F.transform("history", lambda v: F.abs(v - F.col("centre"))))
+    distance = F.abs(F.col("value") - F.col("centre"))
+    least = F.when(F.col("statistic") == "null_rate", 0.05).otherwise(0.05 * F.abs("centre"))
+    return (
+        centred.withColumn("spread", _median(distances))
+        .where((distance > spreads * F.col("spread")) & (distance > least))
+        .select(*table, "run_id", "column_name", "statistic", "value", "centre", "spread")
+    )

@@ -72,6 +72,11 @@ class RunningTable:
         rows, slot = self._slots(spark, None)
         return rows.where(F.col("slot") == F.lit(slot)).drop("batch_id", "slot")
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The result that ``batch_id`` starts from, also when that batch is replayed."""
+        rows, slot = self._slots(spark, batch_id)
+        return rows.where(F.col("slot") == F.lit(slot)).drop("batch_id", "slot")
+
     def update(self, spark: SparkSession, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``merge(result of the batch before)`` as the result after this batch."""
         rows, slot = self._slots(spark, batch_id)
