@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
 from .functions.times import instant_literal, utc_date
-from .operators import alerts, approx, checks, explain, history, incremental, levels, profile, schema_diff, volume
+from .operators import alerts, approx, causes, checks, explain, history, incremental, levels, linkage, profile, schema_diff, volume
 from .plans import cycle
 from .plans import monitor as mon
 from .plans import requests as req
 from .plans.catalog import check_catalog
+from .plans.publish import LoadGate
 from .session import shared_dir
 from .sources import audit_log, registry
 from .sources.requests import validate_requests as parse_requests
@@ -685,6 +686,28 @@ def history_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return history.history_anomalies(warehouse(root).read_named(spark, "column_profiles"))
 
 
+def finding_root_cause(spark: SparkSession, root: str) -> DataFrame:
+    """For each monitored column with many missing values, the segment of rows that best explains them."""
+    found = [
+        causes.missing_value_causes(df).select(F.lit(name).alias("table_name"), "*") for (_, name), df in warehouse(root).existing(spark).items()
+    ]
+    return union_all(found)
+
+
+def publish_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each day's load of orders that passes its checks and hold back the others; the verdict per load."""
+    required = ("customer_id", "email", "status", "amount", "created_at")
+    gate = LoadGate(_state(spark, root, "publish_loads").root, "ingested_at", required)
+    return gate.run(_primary(spark, root)).drop("reason")
+
+
+def customer_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customer accounts that probably belong to one person."""
+    shared_dir(spark)
+    customers = warehouse(root).read_named(spark, "shop_customers")
+    return linkage.duplicate_accounts(customers, "customer_id", "email", "full_name", "country")
+
+
 def explain_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-layout explanation of every audit run."""
     return explain.explain_rules(_runs(spark, root), _run_keys())

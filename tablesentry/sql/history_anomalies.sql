@@ -17,7 +17,7 @@ c AS (
          AND a.statistic = b.statistic AND b.nth BETWEEN a.nth - 10 AND a.nth - 1
     GROUP BY ALL HAVING count(*) >= 5
 ),
-d AS (SELECT *, list_median(list_transform(history, x -> abs(x - centre))) AS spread FROM c)
+d AS (SELECT *, list_median(list_transform(history, lambda x: abs(x - centre))) AS spread FROM c)
 SELECT dataset, table_name, run_id, column_name, statistic, value, centre, spread
 FROM d
 WHERE abs(value - centre) > 6 * spread
