@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_CHANNELS, SAMPLE_CAP, SAMPLE_FRACTION, CheckConfig
 from .functions.times import instant_literal, utc_date
-from .operators import alerts, approx, causes, checks, explain, history, incremental, levels, linkage, profile, schema_diff, volume
+from .operators import alerts, approx, causes, checks, distribution, explain, history, incremental, levels, linkage, profile, renames, schema_diff, volume
 from .plans import cycle
 from .plans import monitor as mon
 from .plans import requests as req
@@ -352,6 +352,14 @@ def volume_change_points(spark: SparkSession, root: str, until: date = DRIFT_AS_
     return levels.volume_change_points(_registered_day_counts(spark, root, until), until)
 
 
+def distribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each numeric column of the registered tables shifted from week to week, also where its mean stayed."""
+    shared_dir(spark)
+    _, tables = _registered(spark, root)
+    weekly = [distribution.weekly_values(t.df, t.dataset, t.table_name, t.date_col) for t in tables if t.date_col]
+    return distribution.distribution_drift([w for w in weekly if w is not None])
+
+
 def volume_spike_causes(
     spark: SparkSession, root: str, as_of: date = DRIFT_AS_OF, lookback_days: int = 7, date_col: str = "created_at"
 ) -> DataFrame:
@@ -400,6 +408,14 @@ def schema_history_changes(spark: SparkSession, root: str) -> DataFrame:
     return schema_diff.schema_history_changes(warehouse(root).read_named(spark, "schema_snapshots"))
 
 
+def column_renames(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
+    """Columns that got another name, over all stored captures and the registered tables' current schemas."""
+    columns = ["dataset", "table_name", "captured_at", "ordinal", "column_name", "data_type", "mode"]
+    current = _registered_schemas(spark, root).withColumn("captured_at", instant_literal(run_time))
+    stored = warehouse(root).read_named(spark, "schema_snapshots")
+    return renames.column_renames(stored.select(*columns).unionByName(current.select(*columns)))
+
+
 def schema_snapshot_append(spark: SparkSession, root: str, run_time: datetime = SWEEP.run_time) -> DataFrame:
     """Store each registered table's current schema as a capture at the run time (once per run)."""
     state = _state(spark, root, "schema_snapshot_append")
