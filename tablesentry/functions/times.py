@@ -91,11 +91,3 @@ def instant_literal(value: datetime | date | str) -> Column:
     delta = dt - datetime(1970, 1, 1, tzinfo=timezone.utc)
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     return F.timestamp_micros(F.lit(micros).cast("long"))
-
-
-def run_id_text(run_time: datetime | date | str) -> str:
-    return "qc_" + as_utc(run_time).strftime("%Y%m%d_%H%M%S")
-
-
-def iso_run_time(run_time: datetime | date | str) -> str:
-    return as_utc(run_time).isoformat()
