@@ -76,11 +76,11 @@ class MonitorState:
 
     @property
     def snapshots(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/schema_snapshots", partition_by=("dataset", "table_name"))
+        return VersionedTable(f"{self.root}/schema_snapshots")
 
     @property
     def profiles(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/profile_history", partition_by=("dataset", "table_name"))
+        return VersionedTable(f"{self.root}/profile_history")
 
     @property
     def load_summaries(self) -> VersionedTable:

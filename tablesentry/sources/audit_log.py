@@ -67,8 +67,12 @@ def dedup_audit(audit: DataFrame) -> DataFrame:
 
 
 def audit_table(root: str) -> VersionedTable:
-    """The audit log as a versioned table partitioned by dataset and table."""
-    return VersionedTable(root, partition_by=("dataset", "table_name"))
+    """The audit log as a versioned table.
+
+    It has no folder per monitored table: a log of thousands of tables would be as many tiny
+    files from every task that writes to it.
+    """
+    return VersionedTable(root)
 
 
 def ensure_audit_table(table: VersionedTable, seed: DataFrame) -> None:

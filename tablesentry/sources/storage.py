@@ -95,15 +95,23 @@ class VersionedTable:
         writer.parquet(path)
         return path
 
+    def _partitions_of(self, spark: SparkSession, path: str) -> list[str]:
+        """The columns that the version at ``path`` is partitioned by, as its folders name them."""
+        fs, folder = _fs(spark, path)
+        columns = []
+        while folder := next((s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()), None):
+            columns.append(folder.getName().split("=")[0])
+        return columns or list(self.partition_by)
+
     def append(self, df: DataFrame) -> None:
-        """Append ``df`` to the current version (creating the first one if needed)."""
+        """Append ``df`` to the current version, in that version's layout (creating the first one if needed)."""
         path = self.current_path(df.sparkSession)
         if path is None:
             self.replace(df)
             return
         writer = df.write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if columns := self._partitions_of(df.sparkSession, path):
+            writer = writer.partitionBy(*columns)
         writer.parquet(path)
 
     def append_new(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
