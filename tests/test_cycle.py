@@ -117,3 +117,18 @@ def test_backfill_checks_schemas_of_tables_without_dates(spark):
     table = CheckedTable("d", "t", spark.range(3), None)
     audit = backfill_audit(spark, [table], snapshots, date(2026, 3, 1), date(2026, 3, 4), jobs.SWEEP).collect()
     assert [(r.created_at[:10], r.anomaly_count) for r in audit] == [("2026-03-03", 1)]
+
+
+def test_nights_over_the_history_of_many_tables_keep_it_in_few_files(spark):
+    state = MonitorState(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state")
+    # Made-up history: one clean run of each of 200 tables, and one capture of each.
+    names = spark.range(0, 200, 1, 4).selectExpr("'shop' dataset", "concat('t', id) table_name")
+    audit = names.selectExpr(
+        "'qc_1' run_id", "*", "0L anomaly_count", "0L critical_count", "'[]' anomaly_details", "'' llm_explanation",
+        "'2026-12-01T06:30:00+00:00' created_at",
+    )
+    captures = names.selectExpr("*", "timestamp'2026-12-01' captured_at", "1 ordinal", "'id' column_name", "'int' data_type", "'NULLABLE' mode")
+    cycle.start_state(spark, state, audit, captures)
+    report = cycle.run_night(spark, [CheckedTable("shop", "t7", spark.createDataFrame([(1,)], "id int"))], FIRST, state).first()
+    assert report.previous_run_id == "qc_1" and report.baseline_at is not None
+    assert len(state.audit.read(spark).inputFiles()) < 20 and len(state.snapshots.read(spark).inputFiles()) < 20
