@@ -1,10 +1,13 @@
 """Exact duplicates by radix partitioning, most significant bytes first.
 
-All texts start in one group. Each round cuts the next stretch of bytes off the
+Texts start in a group per length. Each round cuts the next stretch of bytes off the
 texts of a group and splits it by those bytes; a text alone in its group is
 unique and leaves, a group whose texts have ended holds equal texts. Stretches
 grow from round to round, so the number of rounds follows the logarithm of the
 longest repeated text. Texts are compared byte by byte; no digest decides.
+
+Nearly all texts that stand alone are told by a bitmap before a round's shuffle, so that only
+texts in question are moved and stored.
 """
 
 from __future__ import annotations
@@ -17,6 +20,19 @@ from tablesentry.llm.common import WHITE_SPACE, stored
 #: Bytes compared in the first round, and how much longer each next stretch is.
 FIRST_BYTES, GROWTH = 64, 16
 
+#: Bits that mark the groups of several texts in a round: 16 MB, whatever the number of groups.
+MARK_BITS = 2**27
+
+
+def _maybe_shared(at: DataFrame, shared: DataFrame, key: list[str]) -> DataFrame:
+    """``at`` with ``maybe``: false only for rows whose ``key`` is not in ``shared``."""
+    slot = 1 + F.pmod(F.xxhash64(*key), F.lit(MARK_BITS))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = shared.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return at.withColumn("bucket", bucket).join(F.broadcast(marks), "bucket", "left").withColumn("maybe", maybe).drop("bucket", "marks")
+
 
 def _split(rows: DataFrame, width: int) -> DataFrame:
     """One round over ``rows`` (``uid, grp, rest``, other columns kept).
@@ -26,17 +42,24 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     Counts are combined before the shuffle. A group with over a thousandth of the shared rows is
     dealt out over several tasks; fewer than 1000 groups can be that large.
     """
-    at = rows.withColumn("digit", F.substring("rest", 1, width)).withColumn("ended", F.octet_length("rest") <= width)
+    at = rows.withColumns({
+        "digit": F.substring("rest", 1, width), "ended": F.octet_length("rest") <= width, "rest": F.expr(f"substring(rest, {width + 1})")
+    })
     key = ["grp", "digit", "ended"]
     shared = stored(at.groupBy(*key).agg(F.min("uid").alias("next"), F.count("*").alias("n")).where("n > 1"))
     share = max((shared.agg(F.sum("n")).first()[0] or 0) // 1000, 1)
     tasks = 1 + F.floor(F.col("n") / share)
     large = F.broadcast(shared.where(tasks > 1).select(*key, tasks.alias("tasks")))
-    dealt = at.join(large, key, "left").withColumn("task", F.pmod("uid", F.coalesce("tasks", F.lit(1)))).drop("tasks")
+    # Rows that are surely alone go on without their text, each under a key of its own.
+    maybe = F.col("maybe")
+    lean = _maybe_shared(at, shared, key).withColumns({
+        "grp": F.when(maybe, F.col("grp")).otherwise(-1 - F.col("uid")), "digit": F.when(maybe, F.col("digit")).otherwise(F.lit(b"")),
+        "rest": F.when(maybe, F.col("rest")),
+    }).drop("maybe")
+    dealt = lean.join(large, key, "left").withColumn("task", F.pmod("uid", F.coalesce("tasks", F.lit(1)))).drop("tasks")
     named = shared.select(*key, "next", F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1)).alias("task"))
     split = dealt.join(named, [*key, "task"], "left").drop("digit", "grp", "task").withColumnRenamed("next", "grp")
-    open_rest = F.when(F.col("grp").isNotNull() & ~F.col("ended"), F.expr(f"substring(rest, {width + 1})"))
-    return stored(split.withColumn("rest", open_rest))
+    return stored(split.withColumn("rest", F.when(F.col("grp").isNotNull() & ~F.col("ended"), F.col("rest"))))
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -52,7 +75,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     text = F.coalesce(F.col(text_column), F.lit(""))
     bare = F.regexp_replace(text, f"{WHITE_SPACE}+", "")
     rows = docs.select(F.col(id_column).alias("id"), F.length(text).alias("n_chars"), bare.cast("binary").alias("rest"))
-    rows = rows.withColumns({"uid": F.monotonically_increasing_id(), "grp": F.lit(0).cast("bigint"), "sha": F.sha2("rest", 256)})
+    length = F.octet_length("rest").cast("bigint")
+    rows = rows.withColumns({"uid": F.monotonically_increasing_id(), "grp": length, "sha": F.sha2("rest", 256)})
 
     width = FIRST_BYTES
     first = part = _split(rows, width)

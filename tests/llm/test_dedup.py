@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tablesentry.llm import simhash
+from tablesentry.llm import exact_dedup, simhash
 from tablesentry.llm.components import components
 from tablesentry.llm.exact_dedup import exact_duplicates
 from tablesentry.llm.simhash import fingerprint, links, near_duplicates, plan_parts
@@ -42,6 +42,23 @@ def _best(groups, text):
     return min(groups[bare])[2], len(groups[bare]), hashlib.sha256(bare.encode()).hexdigest()
 
 
+def test_texts_that_stand_alone_are_not_moved(spark, monkeypatch):
+    # Made-up texts: 300 of their own, and two pairs of copies.
+    texts = [f"{i:03} " + "x" * 2000 for i in range(300)] + ["y" * 2000, "z" * 2000] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = []
+    maybe_shared = exact_dedup._maybe_shared
+
+    def seen(*args):
+        marked.append(maybe_shared(*args))
+        return marked[-1]
+
+    monkeypatch.setattr(exact_dedup, "_maybe_shared", seen)
+    found = exact_duplicates(rows).where("group_size > 1")
+    assert sorted((r.id, r.keep_id) for r in found.collect()) == [(300, 300), (301, 301), (302, 300), (303, 301)]
+    assert [m.where("maybe").count() for m in marked] == [4] * len(marked)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_duplicates(none).count() == 0
