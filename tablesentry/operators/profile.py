@@ -6,9 +6,9 @@ Three relations feed a profile, and a job reads only those that it needs:
 2. *Number statistics*: the numeric columns as ``(cid, num)`` rows, where ``cid`` numbers the
    columns of all profiled tables. Count, mean, standard deviation, extrema and a
    quantile sketch are partial aggregates. Exact quartiles follow by narrowing: the
-   sketch bounds each wanted rank by two values, a further scan counts what lies below and
-   between them, until few enough values remain to rank. Values are never
-   sorted or shuffled as a whole, and no task holds all values of a column.
+   sketch bounds each wanted rank by two values, and a second scan counts what lies below them
+   and ranks what lies between. Only columns of some 200 million values need more scans, until few
+   enough remain to rank. Values are never sorted or shuffled as a whole, and no task holds all values of a column.
 3. *Value frequencies*: every value as a ``(cid, num, lng, txt)`` key (see
    ``functions.values``), counted with one ``groupBy``. Spark combines map-side before the
    shuffle, so a value holding a third of all rows ships as one row per input partition.
@@ -48,7 +48,10 @@ from ..sources.warehouse import union_all
 
 # Values left between two bounds before they are ranked; more are narrowed by another scan.
 RANKED_VALUES = 200_000
-# The sketch gives this many evenly spaced quantiles; its error is a tenth of one step.
+# Size of the first scan's sketch, and how far from a wanted quantile its bounds lie, as a share of
+# all values. That is seven standard deviations of the sketch's error; a miss is noticed and mended.
+SKETCH_K, SKETCH_MARGIN = 16384, 0.0005
+# Further scans sketch this many evenly spaced quantiles; their error is a tenth of one step.
 SKETCH_STEPS = 200
 
 PROFILE_COLUMNS = [
@@ -201,6 +204,12 @@ def number_values(df: DataFrame, columns: Sequence[ColumnInfo]) -> list[DataFram
     ]
 
 
+def _bounds(value: Column, probs: Sequence[float]) -> Column:
+    """Sketched quantiles just below and just above each of ``probs``, in one array."""
+    around = [F.lit(min(max(q + side, 0.0), 1.0)) for q in probs for side in (-SKETCH_MARGIN, SKETCH_MARGIN)]
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, SKETCH_K), F.array(*around))
+
+
 def _sketch(value: Column) -> Column:
     steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
     return F.percentile_approx(value, steps, 10 * SKETCH_STEPS)
@@ -208,14 +217,14 @@ def _sketch(value: Column) -> Column:
 
 @dataclass
 class _Bracket:
-    """Two values that enclose the wanted ranks of one column, and the rows below the lower one."""
+    """Two values that enclose the wanted ranks of one column, and about how many values lie between them."""
 
     cid: int
     index: int
     position: float
     lo: float
     hi: float
-    below: int = 0
+    between: float
 
     def narrowed(self, sketch: Sequence[float], skipped: int, between: int) -> None:
         """Move the bounds to the sketched quantiles around the wanted ranks, one step to spare each way.
@@ -231,63 +240,69 @@ class _Bracket:
 
 
 def _with_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    rows = [(b.cid, b.index, b.lo, b.hi) for b in brackets]
-    bounds = values.sparkSession.createDataFrame(rows, "cid int, q int, lo double, hi double")
+    rows = [(b.cid, b.index, b.lo, b.hi, math.floor(b.position), math.ceil(b.position)) for b in brackets]
+    bounds = values.sparkSession.createDataFrame(rows, "cid int, q int, lo double, hi double, first long, last long")
     return values.join(bounded_broadcast(bounds, len(rows)), "cid")
 
 
-def exact_quantiles(
-    values: DataFrame, summaries: Sequence, probs: Sequence[float], ranked_values: int = RANKED_VALUES
-) -> dict[tuple[int, int], float]:
-    """Exact linearly interpolated quantiles: ``(cid, index in probs) -> value``.
-
-    ``summaries`` has ``cid, n, min_x, max_x, sketch`` per column. For ``n`` values the
-    q-quantile sits at 1-based position ``1 + q(n-1)``, between the values of the ranks on either
-    side. Each scan cuts the values in question to about a fiftieth; once at most ``ranked_values``
-    lie strictly between the bounds, they are counted by value and ranked.
-    """
-    brackets, wide = [], []
-    for s in summaries:
-        for i, q in enumerate(probs):
-            b = _Bracket(s.cid, i, 1.0 + float(q) * (s.n - 1), s.min_x, s.max_x)
-            brackets.append(b)
-            if s.n > ranked_values:
-                b.narrowed(s.sketch, 0, s.n)
-                wide.append(b)
+def _narrow(values: DataFrame, wide: Sequence[_Bracket], ranked_values: int) -> None:
+    """Move the bounds of ``wide`` until at most ``ranked_values`` lie between; each scan leaves about a fiftieth."""
     while wide:
         num, inside = F.col("num"), (F.col("num") > F.col("lo")) & (F.col("num") < F.col("hi"))
         counted = _with_brackets(values, wide).groupBy("cid", "q").agg(
-            F.count_if(num < F.col("lo")).alias("below"),
-            F.count_if(num == F.col("lo")).alias("at_lo"),
+            F.count_if(num <= F.col("lo")).alias("skipped"),
             F.count_if(inside).alias("between"),
             _sketch(F.when(inside, num)).alias("sketch"),
         )
         found = {(r.cid, r.q): r for r in counted.collect()}
-        still = []
+        wide = [b for b in wide if found[(b.cid, b.index)].between > ranked_values]
         for b in wide:
             r = found[(b.cid, b.index)]
-            b.below = r.below
-            if r.between > ranked_values:
-                b.narrowed(r.sketch, r.below + r.at_lo, r.between)
-                still.append(b)
-        wide = still
-    if not brackets:
-        return {}
-    by_value = (
-        _with_brackets(values, brackets).where("num between lo and hi").groupBy("cid", "q", "num").agg(F.count("*").alias("cnt"))
-    )
-    ends = values.sparkSession.createDataFrame(
-        [(b.cid, b.index, math.floor(b.position) - b.below, math.ceil(b.position) - b.below) for b in brackets],
-        "cid int, q int, first long, last long",
-    )
+            b.narrowed(r.sketch, r.skipped, r.between)
+
+
+def _at_ranks(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[tuple[int, int], tuple[float | None, float | None]]:
+    """The values at the ranks on either side of each position; None for a rank outside the bounds."""
+    # Values below the bounds are counted together, under a null that sorts first.
+    held = F.when(F.col("num") >= F.col("lo"), F.col("num")).alias("num")
+    ends = ["first", "last"]
+    by_value = _with_brackets(values, brackets).where("num <= hi").groupBy("cid", "q", *ends, held).agg(F.count("*").alias("cnt"))
     up_to = F.sum("cnt").over(Window.partitionBy("cid", "q").orderBy("num"))
-    placed = by_value.withColumn("up_to", up_to).join(bounded_broadcast(ends, len(brackets)), ["cid", "q"])
-    hits = placed.groupBy("cid", "q").agg(
-        F.min(F.when(F.col("up_to") >= F.col("first"), F.col("num"))).alias("a"),
-        F.min(F.when(F.col("up_to") >= F.col("last"), F.col("num"))).alias("b"),
+    hits = by_value.withColumn("up_to", up_to).groupBy("cid", "q").agg(
+        *[F.min_by("num", F.when(F.col("up_to") >= F.col(end), F.col("up_to"))).alias(end) for end in ends]
     )
-    ranked = {(r.cid, r.q): (r.a, r.b) for r in hits.collect()}
-    return {(b.cid, b.index): _lerp(*ranked[(b.cid, b.index)], b.position % 1) for b in brackets}
+    return {(r.cid, r.q): (r["first"], r["last"]) for r in hits.collect()}
+
+
+def exact_quantiles(
+    values: DataFrame, summaries: Sequence, probs: Sequence[float], ranked_values: int = RANKED_VALUES
+) -> dict[tuple[int, int], float]:
+    """Exact linearly interpolated quantiles: ``(cid, index in probs) -> value``.
+
+    ``summaries`` has ``cid, n, min_x, max_x, bounds`` per column. For ``n`` values the
+    q-quantile sits at 1-based position ``1 + q(n-1)``, between the values of the ranks on either
+    side. Once about ``ranked_values`` lie between the bounds, they are counted by value and ranked.
+    """
+    whole = {s.cid: (s.min_x, s.max_x, s.n) for s in summaries}
+    brackets = []
+    for s in summaries:
+        for i, q in enumerate(probs):
+            span = (*s.bounds[2 * i : 2 * i + 2], 2 * SKETCH_MARGIN * s.n) if s.n > ranked_values else whole[s.cid]
+            brackets.append(_Bracket(s.cid, i, 1.0 + float(q) * (s.n - 1), *span))
+    found = {}
+    while brackets:
+        _narrow(values, [b for b in brackets if b.between > ranked_values], ranked_values)
+        at = _at_ranks(values, brackets)
+        missed = []
+        for b in brackets:
+            ends = at.get((b.cid, b.index), (None, None))
+            if None in ends:
+                b.lo, b.hi, b.between = whole[b.cid]
+                missed.append(b)
+            else:
+                found[(b.cid, b.index)] = _lerp(*ends, b.position % 1)
+        brackets = missed
+    return found
 
 
 def _lerp(a: float, b: float, t: float) -> float:
@@ -303,17 +318,18 @@ def number_statistics(
     if values:
         numbers = union_all(values)
         x = F.col("num")
-        # Only columns with many values need their sketch on the driver.
-        sketch = [F.when(F.count(x) > ranked_values, _sketch(x)).alias("sketch")] if quartiles else []
+        # Only columns with many values need bounds.
+        probs = [0.25, 0.75]
+        bounds = [F.when(F.count(x) > ranked_values, _bounds(x, probs)).alias("bounds")] if quartiles else []
         summaries = numbers.groupBy("cid").agg(
             F.count(x).alias("n"),
             F.avg(x).alias("mean_x"),
             F.stddev_samp(x).alias("std_x"),
             F.min(x).alias("min_x"),
             F.max(x).alias("max_x"),
-            *sketch,
+            *bounds,
         ).collect()
-        found = exact_quantiles(numbers, summaries, [0.25, 0.75], ranked_values) if quartiles else {}
+        found = exact_quantiles(numbers, summaries, probs, ranked_values) if quartiles else {}
         rows = [
             (s.cid, s.mean_x, s.std_x, s.min_x, s.max_x, found.get((s.cid, 0)), found.get((s.cid, 1))) for s in summaries
         ]
