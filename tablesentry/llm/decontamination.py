@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesentry.llm.common import releasing
+
 #: BM25 constants, items per index block, words per shingle of the overlap check.
 K1, B, BLOCK, SHINGLE = 1.2, 0.75, 4, 5
 #: Raw words whose terms are remembered at once.
@@ -191,7 +193,7 @@ def contaminated(
                     arrays = [pa.array(c, t) for c, t in zip(columns, [*types, *[pa.float64()] * 3], strict=True)]
                     yield pa.RecordBatch.from_arrays(arrays, ["id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-        return rows.mapInArrow(find, schema)
+        return rows.mapInArrow(releasing(find), schema)
 
     out = search(0)
     for part in range(1, parts):

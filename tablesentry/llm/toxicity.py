@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesentry.functions.joins import bounded_broadcast
-from tablesentry.llm.common import fold_of, stored
+from tablesentry.llm.common import fold_of, release_memory, releasing, stored
 
 #: Characters per n-gram, words per passage, and the discount of the counts.
 ORDER, PASSAGE, DISCOUNT = 5, 6, 0.75
 #: Share of rows held out of training: those of this fold of four; another one calibrates.
 HELD_OUT, CALIBRATION = 2, 3
-#: Words cut into n-grams together, and bytes of texts split into words together.
-SLICE, PART_BYTES = 50_000, 16 << 20
+#: Words cut into n-grams together, and bytes of texts split into words together; they bound what a task holds besides its batch.
+SLICE, PART_BYTES = 25_000, 4 << 20
 #: Last character of the entry for all n-grams that labelled texts don't have after a context; words hold no spaces.
 OTHER = " "
 _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
@@ -119,7 +119,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the context with ``OTHER`` as its last character.
     """
     marked = docs.join(bounded_broadcast(labels, labels.count()), "id", "left").select("text", F.col("toxic").cast("int"))
-    partial = marked.mapInArrow(_count_grams, "gram string, t bigint, o bigint, u bigint")
+    partial = marked.mapInArrow(releasing(_count_grams), "gram string, t bigint, o bigint, u bigint")
     grams = stored(partial.groupBy("gram").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.sum("u").alias("u")))
 
     # Shared lower order: in how many contexts a character has followed the shorter context.
@@ -202,7 +202,9 @@ def with_features(docs: DataFrame, text_column: str, column: str, ratios: DataFr
 
     @F.arrow_udf("passage double, whole double")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_features(part, shared.value) for part in _parts(texts)])
+        found = pa.concat_arrays([_features(part, shared.value) for part in _parts(texts)])
+        release_memory()
+        return found
 
     return docs.withColumn(column, features(F.col(text_column)))
 

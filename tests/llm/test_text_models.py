@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def _grams(word):
     return [marked[max(0, i - 4) : i + 1] for i in range(1, len(marked))]
 
 
+def test_counting_ngrams_of_a_large_batch_takes_little_memory():
+    # Made-up texts of 12 MB, with numbers for words so that most of them differ.
+    texts = pa.array([" ".join(map(str, range(i, i + 8000))) for i in range(10**6, 10**6 + 190 * 8000, 8000)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.nulls(len(texts), pa.int32())], ["text", "toxic"])
+    tracemalloc.start()
+    try:
+        ends = sum(pc.sum(pc.if_else(pc.ends_with(part["gram"], "$"), part["u"], 0)).as_py() for part in toxicity._count_grams(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ends == 190 * 8000
+    assert peak < 220 << 20
+
+
 def test_every_ngram_counts_in_toxicity(spark):
     # Made-up texts: "abx" is in no labelled one, so the weights of its contexts decide.
     docs = spark.createDataFrame([(1, "abc abc abd"), (2, "abc abe abf abg"), (3, "abx"), (4, None), (5, "abx  qq abc")], "id long, text string")
