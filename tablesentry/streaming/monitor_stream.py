@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import CheckConfig
+from ..functions.values import is_numeric, missing, quoted
 from ..plans.monitor import CheckedTable, MonitorState, run_checks, write_side_effects
 
 
@@ -33,6 +34,18 @@ class BatchMonitor:
     def checkpoint(self) -> str:
         return f"{self.state.root}/stream_progress"
 
+    def checked_values(self, source: DataFrame) -> DataFrame:
+        """All rows and columns of ``source`` with just what a check reads: numbers, load times, and elsewhere whether there is a value.
+
+        So long texts and nested values are neither copied out of the load files nor kept with the batch.
+        """
+        return source.select(
+            *[
+                quoted(f.name) if is_numeric(f.dataType) or f.name == self.load_col else F.when(~missing(quoted(f.name), f.dataType), True).alias(f.name)
+                for f in source.schema.fields
+            ]
+        )
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Every column is profiled on its own: keep the batch instead of reading it again for each.
         batch = batch.persist()
@@ -52,6 +65,6 @@ class BatchMonitor:
         write_side_effects(runs, cfg, self.state, None)
 
     def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
-        writer = source.writeStream.foreachBatch(self.handle_batch).option("checkpointLocation", self.checkpoint)
+        writer = self.checked_values(source).writeStream.foreachBatch(self.handle_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
         return writer.start()
